@@ -10,6 +10,9 @@ from tripgrid.plans.sql_common import (
     LANDED_BRONZE_SQL, VALID_LINE_SQL, coord_sql, period_sql, point_ok_sql, raw_coord_sql,
     text_ok_sql, time_sql,
 )
+from tripgrid.schemas import RAW_FIELDS
+from tripgrid.session import scratch_path
+from tripgrid.sources import sinks
 from tripgrid.sources.tables import TripTables
 
 # Lag, in days, beyond which a landed trip counts as late.
@@ -65,8 +68,18 @@ _REASONS_SQL = (
 )
 
 
-def validate_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.validate_lines(TripTables(spark, folder).lines())
+def validate_trip_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Validity and failed fields of every landed line.
+
+    Invalid lines, with their raw fields and reasons, are written to the
+    quarantine table at ``quarantine`` (a fresh location by default).
+    """
+    lines = TripTables(spark, folder).lines()
+    rejected = ops.with_reasons(lines).filter(~F.col("valid")).select(
+        "upload_id", "line_no", *RAW_FIELDS, "reasons"
+    )
+    sinks.replace_upload_partitions(rejected, quarantine or scratch_path(spark, "quarantine"))
+    return ops.validate_lines(lines)
 
 
 VALIDATE_TRIP_LINES_SQL = f"""
