@@ -91,6 +91,11 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return reader.jdbc(url, table, properties=dict(properties or {}))
 
 
+def quote_identifier(spark: SparkSession, url: str, name: str) -> str:
+    """``name`` quoted the way Spark's JDBC dialect for ``url`` quotes the columns it creates."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(name)
+
+
 def read_bronze_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                      num_partitions: int = 8) -> DataFrame:
     """Stored trips from a database table, read in parallel ``upload_id`` ranges.
@@ -99,8 +104,9 @@ def read_bronze_jdbc(spark: SparkSession, url: str, table: str, properties: dict
     exactly once whatever the bounds.
     """
     props = dict(properties or {})
+    key = quote_identifier(spark, url, "upload_id")
     bounds = spark.read.jdbc(
-        url, f"(SELECT MIN(upload_id) AS lo, MAX(upload_id) AS hi FROM {table}) b", properties=props
+        url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b", properties=props
     ).first()
     lo, hi = bounds[0], bounds[1]
     if lo is None:
