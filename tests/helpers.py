@@ -8,7 +8,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["trips_bronze", "trip_lines", "uploads", "dim_number_of_week", "bounding_boxes"]
 

@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from tests.helpers import data_dir, duckdb_result
 from tripgrid.operators import analytics, spatial

@@ -63,7 +63,7 @@ def test_silver_sums_to_bronze_and_batches_add_up(spark):
 
 def test_snapshot_refuses_to_overwrite(spark):
     target = tempfile.mkdtemp(prefix="tripgrid-test-") + "/snap"
-    trips = ingestion.derive_trips(ingestion.with_reasons(lines(spark, [(1, 1, *GOOD)]))).select(*sinks.BRONZE_COLUMNS)
+    trips = ingestion.to_bronze(lines(spark, [(1, 1, *GOOD)]))
     assert sinks.write_snapshot(trips, target).count() == 1
     with pytest.raises(Exception):
         sinks.write_snapshot(trips, target)
@@ -73,7 +73,7 @@ def test_snapshot_refuses_to_overwrite(spark):
 def test_merge_adds_once_per_upload(spark):
     path = tempfile.mkdtemp(prefix="tripgrid-test-") + "/totals"
     df = lines(spark, [(1, 1, *GOOD), (1, 2, *GOOD)])
-    seed = ingestion.derive_trips(ingestion.with_reasons(df)).select(*sinks.BRONZE_COLUMNS)
+    seed = ingestion.to_bronze(df)
     ingestion.write_totals(ingestion.reports.similar_trips(seed), path)
     once = ingestion.merge_silver_batch(spark, path, df, 1).collect()
     twice = ingestion.merge_silver_batch(spark, path, df, 1).collect()

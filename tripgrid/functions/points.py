@@ -21,9 +21,8 @@ _INF = float("inf")
 
 
 def _part(text: Column, group: int) -> Column:
-    """Number text of one axis, or NULL when the point is malformed."""
-    text = F.coalesce(text, F.lit(""))
-    return F.when(text.rlike(POINT_PATTERN), F.regexp_extract(text, POINT_PATTERN, group))
+    """Number text of one axis; empty (which casts to NULL) when the point is malformed."""
+    return F.regexp_extract(F.coalesce(text, F.lit("")), POINT_PATTERN, group)
 
 
 def _finite(number_text: Column) -> Column:

@@ -19,17 +19,17 @@ def parse_trip_time(text: Column) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` of an exact ``dd/MM/yyyy HH:mm`` text, else NULL.
 
     Every field must have its full width, the hour must be 00-23, the minute
-    00-59 and the date must exist (``30/02`` does not).
+    00-59 and the date must exist (``30/02`` does not).  One pattern test
+    guards fixed-position substrings, so each text is scanned once.
     """
     text = F.coalesce(text, F.lit(""))
-    matched = text.rlike(TIME_PATTERN)
 
-    def field(i: int) -> Column:
-        return F.regexp_extract(text, TIME_PATTERN, i).cast("int")
+    def field(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
 
-    hour, minute = field(4), field(5)
-    stamp = F.try_make_timestamp_ntz(field(3), field(2), field(1), hour, minute, F.lit(0))
-    return F.when(matched & (hour <= 23) & (minute <= 59), stamp)
+    hour, minute = field(12, 2), field(15, 2)
+    stamp = F.try_make_timestamp_ntz(field(7, 4), field(4, 2), field(1, 2), hour, minute, F.lit(0))
+    return F.when(text.rlike(TIME_PATTERN) & (hour <= 23) & (minute <= 59), stamp)
 
 
 def period_of_day(ts: Column) -> Column:

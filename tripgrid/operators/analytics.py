@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tripgrid.functions.points import snap, snapped_point
 from tripgrid.operators import weeks
-from tripgrid.operators.joins import bounded_broadcast
 from tripgrid.operators.reports import first_per_group
 from tripgrid.schemas import COORDINATES
 
@@ -255,5 +254,4 @@ __all__ = [
     "region_name_variants", "approx_distinct_cells_by_region", "sampled_weekly_average_by_region",
     "weekly_change_by_region", "anomalous_weeks_by_region", "forecast_weekly_trips_by_region",
     "region_by_origin_cell", "infer_missing_regions", "busy_cell_hotspots", "cluster_trip_origins",
-    "bounded_broadcast",
 ]

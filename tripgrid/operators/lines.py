@@ -2,40 +2,103 @@
 
 Lines carry ``upload_id`` and ``line_no`` as lineage; every operator keeps
 them so results can be traced back to a file and line.
+
+Parsing runs in staged projections: each point is matched against its
+pattern once (the numbers are then cut out with plain string functions),
+each number is cast once, and validity flags and typed columns are derived from those
+working columns.  Catalyst keeps the stages apart (it does not inline a
+costly expression that is used more than once), so no regular expression
+is evaluated twice for the same field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from tripgrid.functions.points import point_latitude, point_longitude, snapped_point
+from tripgrid.functions.points import POINT_PATTERN, snap_text
 from tripgrid.functions.times import parse_trip_time, period_of_day
-from tripgrid.functions.validation import REASON_ORDER, line_reasons
-from tripgrid.schemas import BRONZE_COLUMNS
+from tripgrid.functions.validation import REASON_ORDER, text_is_valid
+from tripgrid.schemas import BRONZE_COLUMNS, COORDINATES
 
 LINEAGE = ["upload_id", "line_no"]
 
+# Working columns: number text, parsed double and validity of each point.
+_POINTS = {"origin_coord": "_o", "destination_coord": "_d"}
+_WORK = [f"{p}{suffix}" for p in _POINTS.values()
+         for suffix in ("_m", "_lon_t", "_lat_t", "_lon", "_lat", "_ok")] + ["_ts", "_region_ok", "_datasource_ok"]
+TYPED = [*COORDINATES, "trip_datetime", "period_of_day"]
+
+
+def _finite(value: Column) -> Column:
+    return F.coalesce(F.abs(value) < F.lit(float("inf")), F.lit(False))
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Lines with working columns: number texts, doubles and validity flags."""
+    matched = [F.coalesce(F.col(field), F.lit("")).rlike(POINT_PATTERN).alias(f"{p}_m")
+               for field, p in _POINTS.items()]
+    stage0 = lines.select("*", *matched)
+    texts = []
+    for field, p in _POINTS.items():
+        # Inside a matched point: "POINT (" is 7 characters and ")" closes it.
+        inner = F.when(F.col(f"{p}_m"), F.expr(f"substring({field}, 8, length({field}) - 8)"))
+        texts += [F.substring_index(inner, " ", 1).alias(f"{p}_lon_t"),
+                  F.substring_index(inner, " ", -1).alias(f"{p}_lat_t")]
+    stage1 = stage0.select("*", *texts, parse_trip_time(F.col("datetime")).alias("_ts"))
+    numbers = [F.col(f"{p}_{axis}_t").try_cast("double").alias(f"{p}_{axis}")
+               for p in _POINTS.values() for axis in ("lon", "lat")]
+    stage2 = stage1.select("*", *numbers)
+    flags = [(_finite(F.col(f"{p}_lon")) & _finite(F.col(f"{p}_lat"))).alias(f"{p}_ok") for p in _POINTS.values()]
+    return stage2.select(
+        "*", *flags,
+        text_is_valid(F.col("region")).alias("_region_ok"),
+        text_is_valid(F.col("datasource")).alias("_datasource_ok"),
+    )
 
-def parse_points(lines: DataFrame) -> DataFrame:
-    """Four unrounded coordinates per line; a malformed point gives NULLs for both axes."""
-    o, d = F.col("origin_coord"), F.col("destination_coord")
-    return lines.select(
-        *LINEAGE,
-        point_latitude(o).alias("origin_latitude"), point_longitude(o).alias("origin_longitude"),
-        point_latitude(d).alias("destiny_latitude"), point_longitude(d).alias("destiny_longitude"),
+
+def _field_ok() -> dict[str, Column]:
+    return {
+        "region": F.col("_region_ok"), "datasource": F.col("_datasource_ok"),
+        "origin_coord": F.col("_o_ok"), "destination_coord": F.col("_d_ok"),
+        "datetime": F.col("_ts").isNotNull(),
+    }
+
+
+def _typed_columns(snapped: bool = True) -> list[Column]:
+    cols = []
+    for p, (lat_name, lon_name) in zip(_POINTS.values(), [COORDINATES[0:2], COORDINATES[2:4]]):
+        ok = F.col(f"{p}_ok")
+        if snapped:
+            lat, lon = snap_text(F.col(f"{p}_lat_t")), snap_text(F.col(f"{p}_lon_t"))
+        else:
+            lat, lon = F.col(f"{p}_lat"), F.col(f"{p}_lon")
+        cols += [F.when(ok, lat).alias(lat_name), F.when(ok, lon).alias(lon_name)]
+    return cols
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Lines with ``reasons``, ``valid`` and the typed trip columns, working columns dropped.
+
+    ``reasons`` lists the failed fields in reporting order (empty when valid);
+    typed columns are NULL where their field does not parse.
+    """
+    ok = _field_ok()
+    reasons = F.array_compact(F.array(*[F.when(~ok[name], F.lit(name)) for name in REASON_ORDER]))
+    staged = parsed_lines(lines).select(
+        "*", reasons.alias("reasons"), *_typed_columns(),
+        F.col("_ts").alias("trip_datetime"), period_of_day(F.col("_ts")).alias("period_of_day"),
     )
+    return staged.withColumn("valid", F.size("reasons") == 0).drop(*_WORK)
 
 
-def _snapped_columns() -> list:
-    o_lat, o_lon = snapped_point(F.col("origin_coord"))
-    d_lat, d_lon = snapped_point(F.col("destination_coord"))
-    return [o_lat.alias("origin_latitude"), o_lon.alias("origin_longitude"),
-            d_lat.alias("destiny_latitude"), d_lon.alias("destiny_longitude")]
+def parse_points(lines: DataFrame) -> DataFrame:
+    """Four unrounded coordinates per line; a malformed point gives NULLs for both axes."""
+    return parsed_lines(lines).select(*LINEAGE, *_typed_columns(snapped=False))
 
 
 def snap_points(lines: DataFrame) -> DataFrame:
     """Coordinates snapped to the 0.1 degree grid from the digits as written."""
-    return lines.select(*LINEAGE, *_snapped_columns())
+    return parsed_lines(lines).select(*LINEAGE, *_typed_columns())
 
 
 def parse_trip_times(lines: DataFrame) -> DataFrame:
@@ -48,22 +111,36 @@ def label_period_of_day(lines: DataFrame) -> DataFrame:
 
 def with_reasons(lines: DataFrame) -> DataFrame:
     """Lines with ``reasons`` (failed fields, in reporting order) and ``valid``."""
-    return lines.withColumn("reasons", line_reasons()).withColumn("valid", F.size("reasons") == 0)
+    return checked_lines(lines).drop(*TYPED)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     return with_reasons(lines).select(*LINEAGE, "valid", "reasons")
 
 
-def derive_trips(lines: DataFrame) -> DataFrame:
-    """Typed trip columns for every line (NULLs where a field does not parse)."""
-    ts = parse_trip_time(F.col("datetime"))
-    return lines.select(
-        "*",
-        *_snapped_columns(),
-        ts.alias("trip_datetime"),
-        period_of_day(ts).alias("period_of_day"),
-    )
+def rows_where(df: DataFrame, flag: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows of ``df`` whose boolean column ``flag`` is true.
+
+    A plain ``filter`` would be pushed below the parsing projections, and
+    Catalyst would then evaluate every pattern match and cast once in the
+    filter and again in the projection.  Each row is instead packed into an
+    array of one or zero elements and expanded, which keeps a single
+    evaluation per row.
+    """
+    packed = F.slice(F.array(F.struct(*[F.col(c) for c in columns])), F.lit(1), F.col(flag).cast("int"))
+    return df.select(F.inline(packed))
+
+
+def valid_trips(lines: DataFrame) -> DataFrame:
+    """Typed trip columns of the valid lines, with every other input column kept."""
+    checked = checked_lines(lines)
+    return rows_where(checked, "valid", [c for c in checked.columns if c not in ("reasons", "valid")])
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Invalid lines with their raw fields and ``reasons``."""
+    checked = with_reasons(lines).withColumn("_invalid", ~F.col("valid"))
+    return rows_where(checked, "_invalid", [c for c in lines.columns] + ["reasons"])
 
 
 def to_bronze(lines: DataFrame, keep_line_no: bool = False) -> DataFrame:
@@ -72,31 +149,21 @@ def to_bronze(lines: DataFrame, keep_line_no: bool = False) -> DataFrame:
     Region and datasource are kept exactly as written; coordinates are snapped
     from their written digits, times are wall-clock.
     """
-    valid = with_reasons(lines).filter(F.col("valid"))
-    typed = derive_trips(valid.drop("reasons", "valid"))
     cols = ["upload_id", "line_no", *BRONZE_COLUMNS[:-1]] if keep_line_no else BRONZE_COLUMNS
-    return typed.select(*cols)
-
-
-def split_valid(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(bronze rows of valid lines, rejected lines with their reasons)."""
-    checked = with_reasons(lines)
-    good = derive_trips(checked.filter(F.col("valid")).drop("reasons", "valid")).select(*BRONZE_COLUMNS)
-    bad = checked.filter(~F.col("valid")).drop("valid")
-    return good, bad
+    return valid_trips(lines).select(*cols)
 
 
 def quarantine_summary(lines: DataFrame) -> DataFrame:
     """Rejected lines per upload and failed field; a line failing two fields counts twice."""
-    failed = with_reasons(lines).filter(~F.col("valid"))
+    # A valid line has no reasons, so exploding them needs no filter.
     return (
-        failed.select("upload_id", F.explode("reasons").alias("reason"))
+        with_reasons(lines).select("upload_id", F.explode("reasons").alias("reason"))
         .groupBy("upload_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
     )
 
 
 __all__ = [
-    "LINEAGE", "REASON_ORDER", "parse_points", "snap_points", "parse_trip_times",
-    "label_period_of_day", "with_reasons", "validate_lines", "derive_trips", "to_bronze",
-    "split_valid", "quarantine_summary",
+    "LINEAGE", "TYPED", "parsed_lines", "checked_lines", "parse_points", "snap_points", "parse_trip_times",
+    "label_period_of_day", "with_reasons", "validate_lines", "rows_where", "valid_trips", "rejected_lines",
+    "to_bronze", "quarantine_summary",
 ]

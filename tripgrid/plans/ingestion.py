@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripgrid.operators import reports, weeks
 from tripgrid.operators.joins import bounded_broadcast
-from tripgrid.operators.lines import derive_trips, with_reasons
+from tripgrid.operators.lines import checked_lines, to_bronze
 from tripgrid.operators.uploads import latest_landed_upload
 from tripgrid.schemas import BRONZE_COLUMNS, RAW_FIELDS
 from tripgrid.plans.sql_common import LANDED_BRONZE_SQL, VALID_LINE_SQL, snap_sql
@@ -49,7 +49,7 @@ class TripStore:
 
 def _checked(lines: DataFrame) -> DataFrame:
     """Lines with validity, reasons and typed trip columns, persisted for reuse."""
-    return derive_trips(with_reasons(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    return checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _quarantine_rows(checked: DataFrame) -> DataFrame:
@@ -148,15 +148,14 @@ def rebuild_silver(trips: DataFrame, silver_path: str) -> DataFrame:
 
 def append_silver(lines: DataFrame, silver_path: str) -> DataFrame:
     """Append each landed upload's similar-trip counts to the silver table."""
-    checked = with_reasons(lines).filter(F.col("valid"))
-    trips = derive_trips(checked).select(*BRONZE_COLUMNS)
+    trips = to_bronze(lines)
     sinks.append_partitioned(reports.similar_trips(trips, per_upload=True), silver_path)
     return sinks.read_silver(lines.sparkSession, silver_path)
 
 
 def append_bronze(lines: DataFrame, bronze_path: str) -> DataFrame:
     """Append the valid lines of every landed upload to bronze, without deduplication."""
-    trips = derive_trips(with_reasons(lines).filter(F.col("valid"))).select(*BRONZE_COLUMNS)
+    trips = to_bronze(lines)
     sinks.append_partitioned(trips, bronze_path)
     return sinks.read_bronze(lines.sparkSession, bronze_path)
 
@@ -187,7 +186,7 @@ def merge_silver_batch(spark: SparkSession, totals_path: str, batch_lines: DataF
         return current
     version = _latest_version(spark, totals_path)
     batch = batch_lines.filter(F.col("upload_id") == F.lit(upload_id))
-    trips = derive_trips(with_reasons(batch).filter(F.col("valid"))).select(*BRONZE_COLUMNS)
+    trips = to_bronze(batch)
     counts = reports.similar_trips(trips).withColumnRenamed("number_of_trips", "_add")
     keys = reports.SILVER_KEYS
     merged = current.join(counts, keys, "full_outer").select(
@@ -244,7 +243,7 @@ def write_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     tables = TripTables(spark, folder)
     upload_id = _latest_upload_id(tables)
     batch = tables.lines().filter(F.col("upload_id") == F.lit(upload_id))
-    rows = derive_trips(with_reasons(batch).filter(F.col("valid"))).select(*BRONZE_COLUMNS)
+    rows = to_bronze(batch)
     return sinks.write_snapshot(rows, f"{scratch_path(spark, 'snapshot')}/upload_id={upload_id}")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.operators import lines as ops
 from tripgrid.operators import uploads as audits
@@ -75,9 +75,7 @@ def validate_trip_lines(spark: SparkSession, folder: str, quarantine: str | None
     quarantine table at ``quarantine`` (a fresh location by default).
     """
     lines = TripTables(spark, folder).lines()
-    rejected = ops.with_reasons(lines).filter(~F.col("valid")).select(
-        "upload_id", "line_no", *RAW_FIELDS, "reasons"
-    )
+    rejected = ops.rejected_lines(lines).select("upload_id", "line_no", *RAW_FIELDS, "reasons")
     sinks.replace_upload_partitions(rejected, quarantine or scratch_path(spark, "quarantine"))
     return ops.validate_lines(lines)
 

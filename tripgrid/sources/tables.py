@@ -19,6 +19,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class TripTables:
     """The five trip tables of one folder."""
 
@@ -34,8 +42,14 @@ class TripTables:
         return self._read("trips_bronze").select(*BRONZE_COLUMNS)
 
     def lines(self) -> DataFrame:
-        """Raw lines of the files still in the landing folder, all text."""
-        return self._read("trip_lines").select("upload_id", "line_no", *RAW_FIELDS)
+        """Raw lines of the files still in the landing folder, all text.
+
+        Parsing lines is CPU work per row.  When the scan yields fewer splits
+        than the cluster has task slots (a small table stored as one row
+        group), the lines are spread evenly over the slots first; a large
+        table already has more splits than slots and is left alone.
+        """
+        return spread(self._read("trip_lines").select("upload_id", "line_no", *RAW_FIELDS))
 
     def uploads(self) -> DataFrame:
         return self._read("uploads")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripgrid.operators import reports, weeks
-from tripgrid.operators.lines import derive_trips, with_reasons
+from tripgrid.operators.lines import checked_lines, to_bronze
 from tripgrid.plans.ingestion import TripStore, ingest_batch
-from tripgrid.schemas import BRONZE_COLUMNS, RAW_SCHEMA, SILVER_KEYS
+from tripgrid.schemas import RAW_SCHEMA, SILVER_KEYS
 from tripgrid.sources import landing
 from tripgrid.streaming import totals
 
@@ -50,7 +50,7 @@ def batch_lines(batch: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def _valid_trips(lines: DataFrame) -> DataFrame:
-    return derive_trips(with_reasons(lines).filter(F.col("valid"))).select(*BRONZE_COLUMNS)
+    return to_bronze(lines)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -153,7 +153,7 @@ def hourly_window_counts_stream(spark: SparkSession, landing_dir: str, totals_pa
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.csv(landing_dir)
-    trips = derive_trips(with_reasons(raw).filter(F.col("valid"))).select("region", "trip_datetime")
+    trips = checked_lines(raw).filter(F.col("valid")).select("region", "trip_datetime")
     ts = F.col("trip_datetime")
     # Watermarks need an instant; the wall-clock time read as UTC is one.
     instant = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
