@@ -60,6 +60,19 @@ def _bronze_rows(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("valid")).select(*BRONZE_COLUMNS)
 
 
+def _write_batch(checked: DataFrame, store: TripStore, quarantine: bool) -> None:
+    """Quarantine (optionally), bronze and silver writes of a persisted, checked batch.
+
+    Silver is counted from the same persisted rows that bronze receives, so
+    the freshly written partitions are not listed and read back.
+    """
+    if quarantine:
+        sinks.replace_upload_partitions(_quarantine_rows(checked), store.quarantine)
+    rows = _bronze_rows(checked)
+    sinks.replace_upload_partitions(rows, store.bronze)
+    sinks.replace_upload_partitions(reports.similar_trips(rows, per_upload=True), store.silver)
+
+
 def ingest_batch(lines: DataFrame, store: TripStore, on_invalid: str = "quarantine") -> DataFrame:
     """Ingest every upload present in ``lines`` and return their bronze rows as stored.
 
@@ -70,24 +83,18 @@ def ingest_batch(lines: DataFrame, store: TripStore, on_invalid: str = "quaranti
     if on_invalid not in ("fail", "quarantine"):
         raise ValueError("on_invalid must be 'fail' or 'quarantine'")
     spark = lines.sparkSession
-    checked = _checked(lines)
+    persisted = _checked(lines)
     try:
+        checked = persisted
         if on_invalid == "fail":
-            rejected = checked.filter(~F.col("valid")).select("upload_id").distinct()
-            checked_ok = checked.join(rejected, "upload_id", "left_anti")
-        else:
-            sinks.replace_upload_partitions(_quarantine_rows(checked), store.quarantine)
-            checked_ok = checked
-        bronze_rows = _bronze_rows(checked_ok)
-        sinks.replace_upload_partitions(bronze_rows, store.bronze)
-        written = sinks.read_bronze(spark, store.bronze).join(
-            bounded_broadcast(bronze_rows.select("upload_id").distinct()), "upload_id", "left_semi"
-        ).select(*BRONZE_COLUMNS)
-        silver = reports.similar_trips(written, per_upload=True)
-        sinks.replace_upload_partitions(silver, store.silver)
-        return written
+            rejected = persisted.filter(~F.col("valid")).select("upload_id").distinct()
+            checked = persisted.join(rejected, "upload_id", "left_anti")
+        _write_batch(checked, store, quarantine=on_invalid == "quarantine")
+        uploads = bounded_broadcast(checked.filter(F.col("valid")).select("upload_id").distinct())
+        written = sinks.read_bronze(spark, store.bronze).join(uploads, "upload_id", "left_semi")
+        return written.select(*BRONZE_COLUMNS)
     finally:
-        checked.unpersist()
+        persisted.unpersist()
 
 
 def ingest_upload(lines: DataFrame, upload_id: int, store: TripStore, on_invalid: str = "fail") -> DataFrame:
@@ -105,16 +112,13 @@ def ingest_upload(lines: DataFrame, upload_id: int, store: TripStore, on_invalid
     try:
         if on_invalid == "fail" and checked.filter(~F.col("valid")).limit(1).count() > 0:
             raise InvalidUploadError(f"upload {upload_id} has invalid lines; nothing was written")
-        if on_invalid == "quarantine":
-            sinks.replace_upload_partitions(_quarantine_rows(checked), store.quarantine)
-        rows = _bronze_rows(checked)
-        sinks.replace_upload_partitions(rows, store.bronze)
+        _write_batch(checked, store, quarantine=on_invalid == "quarantine")
         if store.snapshots:
-            (rows.write.mode("overwrite").parquet(f"{store.snapshots.rstrip('/')}/upload_id={upload_id}"))
+            _bronze_rows(checked).write.mode("overwrite").parquet(
+                f"{store.snapshots.rstrip('/')}/upload_id={upload_id}"
+            )
         spark = lines.sparkSession
-        written = sinks.read_bronze(spark, store.bronze).filter(F.col("upload_id") == F.lit(upload_id))
-        sinks.replace_upload_partitions(reports.similar_trips(written, per_upload=True), store.silver)
-        return written
+        return sinks.read_bronze(spark, store.bronze).filter(F.col("upload_id") == F.lit(upload_id))
     finally:
         checked.unpersist()
 

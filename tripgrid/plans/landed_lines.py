@@ -12,7 +12,6 @@ from tripgrid.plans.sql_common import (
 )
 from tripgrid.schemas import RAW_FIELDS
 from tripgrid.session import scratch_path
-from tripgrid.sources import sinks
 from tripgrid.sources.tables import TripTables
 
 # Lag, in days, beyond which a landed trip counts as late.
@@ -71,12 +70,13 @@ _REASONS_SQL = (
 def validate_trip_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Validity and failed fields of every landed line.
 
-    Invalid lines, with their raw fields and reasons, are written to the
-    quarantine table at ``quarantine`` (a fresh location by default).
+    Invalid lines, with their raw fields and reasons, replace the quarantine
+    table at ``quarantine`` (a fresh location by default).  The job covers the
+    whole landing folder, so the table is rewritten as a whole.
     """
     lines = TripTables(spark, folder).lines()
     rejected = ops.rejected_lines(lines).select("upload_id", "line_no", *RAW_FIELDS, "reasons")
-    sinks.replace_upload_partitions(rejected, quarantine or scratch_path(spark, "quarantine"))
+    rejected.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "quarantine"))
     return ops.validate_lines(lines)
 
 

@@ -34,15 +34,25 @@ def write_snapshot(trips: DataFrame, path: str) -> DataFrame:
     return trips.sparkSession.read.schema(BRONZE_SCHEMA).parquet(path)
 
 
+def by_upload(df: DataFrame) -> DataFrame:
+    """Group rows by upload before a partitioned write.
+
+    The rebalance hint lets adaptive execution give each upload's rows to few
+    tasks (so an upload becomes few files, not one per task), split an upload
+    holding a large share of rows over several tasks, and merge small ones.
+    """
+    return df.hint("rebalance", "upload_id")
+
+
 def replace_upload_partitions(df: DataFrame, path: str) -> None:
     """Write ``df`` into the table at ``path``, replacing only the uploads it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_upload(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("upload_id").parquet(path))
 
 
 def append_partitioned(df: DataFrame, path: str) -> None:
     """Append ``df`` to the upload-partitioned table at ``path`` (no deduplication)."""
-    df.write.mode("append").partitionBy("upload_id").parquet(path)
+    by_upload(df).write.mode("append").partitionBy("upload_id").parquet(path)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
