@@ -1,9 +1,9 @@
 """Reports over the stored trip table (and the reporting calendar).
 
-These include the four reports the original application ran against its
-database: the weekly average in a bounding box, the weekly average per
-region, the latest datasource of the busiest regions, and the regions where a
-datasource appears.
+The four core reports are the weekly average number of trips in a bounding
+box, the weekly average per region, the latest datasource of the busiest
+regions, and the regions where a datasource appears; the other jobs are
+views around them.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from tripgrid.operators.joins import bounded_broadcast
 from tripgrid.plans.sql_common import CALENDAR_DAYS_SQL, snap_sql, weekly_average_sql
 from tripgrid.sources.tables import TripTables
 
-# Corners of the shipped example box: (lat1, lon1) and (lat2, lon2).
+# Default box for the box reports, as two opposite corners (lat1, lon1) and (lat2, lon2).
 DEFAULT_BOX = (50.0, 14.5, 53.5, 9.8)
-# Datasource of the shipped "regions for a datasource" example.
+# Default datasource for the datasource reports.
 DEFAULT_DATASOURCE = "cheap_mobile"
 # Number of busiest regions in the top-region reports.
 DEFAULT_TOP_K = 2
