@@ -19,3 +19,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when a known upper bound on its rows is small enough.
+
+    For tables whose size follows from metadata (one row per input file or
+    split), so no rows need to be read to decide.
+    """
+    return F.broadcast(df) if row_bound <= max_rows else df

@@ -30,6 +30,7 @@ from tripgrid.schemas import BRONZE_COLUMNS, RAW_FIELDS
 from tripgrid.plans.sql_common import LANDED_BRONZE_SQL, VALID_LINE_SQL, snap_sql
 from tripgrid.session import scratch_path
 from tripgrid.sources import sinks
+from tripgrid.sources.landing import read_landed_lines
 from tripgrid.sources.tables import TripTables
 
 
@@ -123,6 +124,17 @@ def ingest_upload(lines: DataFrame, upload_id: int, store: TripStore, on_invalid
         checked.unpersist()
 
 
+def ingest_files(spark: SparkSession, path: str, uploads: DataFrame, store: TripStore,
+                 on_invalid: str = "fail", sep: str = ";") -> DataFrame:
+    """Ingest landed files straight from ``path`` (a file or a folder of files).
+
+    Each file is read with its fields bound by its own header and tied to its
+    upload through ``uploads.file_name``; then it is ingested as
+    :func:`ingest_batch` does.  The files are never removed.
+    """
+    return ingest_batch(read_landed_lines(spark, path, uploads, sep), store, on_invalid)
+
+
 def backfill(lines: DataFrame, store: TripStore) -> DataFrame:
     """Ingest every landed upload, quarantining bad lines; return the whole bronze table.
 

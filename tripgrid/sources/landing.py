@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
-from tripgrid.operators.joins import bounded_broadcast
+from tripgrid.operators.joins import bounded_broadcast, broadcast_within
 from tripgrid.schemas import RAW_FIELDS
 
 # Positional columns read from every landed file.
@@ -51,12 +51,20 @@ def with_file_columns(raw: DataFrame) -> DataFrame:
     )
 
 
+def split_bound(positional: DataFrame) -> int:
+    """Upper bound on (file, split) pairs, from the file listing alone: no rows are read."""
+    return len(positional.inputFiles()) + positional.rdd.getNumPartitions()
+
+
 def number_lines(positional: DataFrame) -> DataFrame:
     """Add ``line_index``: 0 for the first line of a file (its header), then 1, 2, ...
 
     ``positional`` must come straight from :func:`with_file_columns`, so that
-    the row counter follows the file order inside each split.
+    the row counter follows the file order inside each split.  The per-split
+    table has one row per (file, split), so it is broadcast by a bound taken
+    from the file listing.
     """
+    bound = split_bound(positional)
     blocks = positional.groupBy("file_path", "block_start").agg(
         F.min("_row").alias("_first_row"), F.count("*").alias("_rows")
     )
@@ -65,7 +73,7 @@ def number_lines(positional: DataFrame) -> DataFrame:
     )
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     numbered = positional.join(
-        bounded_broadcast(blocks.select("file_path", "block_start", "_first_row", "_offset")),
+        broadcast_within(blocks.select("file_path", "block_start", "_first_row", "_offset"), bound),
         ["file_path", "block_start"],
     )
     index = F.col("_offset") + F.col("_row") - F.col("_first_row")
@@ -76,16 +84,19 @@ def _position(header: Column, name: str) -> Column:
     return F.array_position(header, F.lit(name)).cast("int")
 
 
-def bind_by_header(numbered: DataFrame, fields: list[str] = RAW_FIELDS) -> DataFrame:
+def bind_by_header(numbered: DataFrame, fields: list[str] = RAW_FIELDS, files: int | None = None) -> DataFrame:
     """Fields bound by each file's header names; header lines are dropped.
 
     Raises an error during execution if a file's header lacks one of ``fields``.
+    ``files`` bounds the number of files (one header row each); if unknown,
+    the header table is counted before being broadcast.
     """
     headers = numbered.filter(F.col("line_index") == 0).select(
         "file_path", F.array(*[F.col(c) for c in POSITIONAL]).alias("_header")
     )
     positions = headers.select("file_path", *[_position(F.col("_header"), f).alias(f"_pos_{f}") for f in fields])
-    data = numbered.filter(F.col("line_index") > 0).join(bounded_broadcast(positions), "file_path", "left")
+    small = bounded_broadcast(positions) if files is None else broadcast_within(positions, files)
+    data = numbered.filter(F.col("line_index") > 0).join(small, "file_path", "left")
     values = F.array(*[F.col(c) for c in POSITIONAL])
     bound = []
     for f in fields:
@@ -101,7 +112,8 @@ def read_landed_lines(spark: SparkSession, path: str, uploads: DataFrame, sep: s
     Returns ``upload_id``, ``line_no`` (1-based data line) and the five fields
     as text.  ``uploads`` maps ``file_name`` to ``upload_id``.
     """
-    lines = bind_by_header(number_lines(read_positional(spark, path, sep)))
+    positional = read_positional(spark, path, sep)
+    lines = bind_by_header(number_lines(positional), files=len(positional.inputFiles()))
     return attach_upload_ids(lines, uploads)
 
 

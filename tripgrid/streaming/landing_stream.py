@@ -46,7 +46,8 @@ def batch_lines(batch: DataFrame, uploads: DataFrame) -> DataFrame:
     the same batch as its lines.
     """
     counted = batch.withColumn("_row", F.monotonically_increasing_id())
-    return landing.attach_upload_ids(landing.bind_by_header(landing.number_lines(counted)), uploads)
+    lines = landing.bind_by_header(landing.number_lines(counted), files=len(counted.inputFiles()))
+    return landing.attach_upload_ids(lines, uploads)
 
 
 def _valid_trips(lines: DataFrame) -> DataFrame:
