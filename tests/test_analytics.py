@@ -109,3 +109,21 @@ def test_box_prefilter_never_drops_an_edge_trip(spark):
             for lat in (49.95, 49.949, 53.549, 53.55)]
     kept = spatial.filter_box(bronze(spark, rows), 50.0, 14.5, 53.5, 9.8).select("origin_latitude").collect()
     assert sorted(r[0] for r in kept) == [49.95, 53.549]
+
+
+def test_lag_percentiles_are_within_one_percent_of_the_exact_rank(spark):
+    import math
+
+    from tripgrid.plans import landed_lines
+
+    folder = data_dir("sf0.01")
+    got = {r.datasource: r for r in landed_lines.approx_lag_percentiles_by_datasource(spark, folder).collect()}
+    _, rows = duckdb_result(folder, f"select datasource, list(lag_minutes order by lag_minutes) from ({landed_lines._LAGS_SQL}) group by 1")
+    assert len(rows) == len(got)
+    for datasource, lags in rows:
+        n = len(lags)
+        assert got[datasource].n == n
+        for q, value in [(0.5, got[datasource].p50), (0.9, got[datasource].p90), (0.99, got[datasource].p99)]:
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(lags) if v == value]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n

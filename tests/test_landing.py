@@ -106,3 +106,26 @@ def test_streaming_totals_equal_batch_counts(spark):
     landing_stream.silver_totals_stream(spark, watched, up, silver, f"{root}/ck2",
                                         max_files_per_trigger=1).awaitTermination()
     assert {r.region: r.number_of_trips for r in totals.read_latest(spark, silver).collect()} == {"A": 4, "B": 1}
+
+
+def test_hourly_window_counts_drop_only_trips_behind_the_watermark(spark):
+    # Spark filters late rows against the watermark of the previous micro-batch,
+    # so the late trip arrives in the third file, one file per micro-batch.
+    root = tempfile.mkdtemp(prefix="tripgrid-test-")
+    watched = f"{root}/landing"
+    os.makedirs(watched)
+    files = {
+        "first.csv": ["A;POINT (1 2);POINT (3 4);10/04/2024 10:05;x", "B;POINT (1 2);POINT (3 4);10/04/2024 11:00;x"],
+        "second.csv": ["A;POINT (1 2);POINT (3 4);10/04/2024 10:55;x"],
+        "third.csv": ["A;POINT (1 2);POINT (3 4);01/01/2024 10:00;late", "A;POINT (1 2);POINT (3 4);10/04/2024 10:30;x",
+                      "A;POINT (1 2);POINT (3 4);05/04/2024 09:00;x"],
+    }
+    for i, (name, rows) in enumerate(files.items()):
+        write(watched, name, HEADER, rows)
+        os.utime(f"{watched}/{name}", (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    path = f"{root}/hourly"
+    landing_stream.hourly_window_counts_stream(spark, watched, path, f"{root}/ck", watermark="30 days",
+                                               max_files_per_trigger=1).awaitTermination()
+    got = {(r.region, r.hour_start.isoformat()): r.trips for r in totals.read_latest(spark, path).collect()}
+    assert got == {("A", "2024-04-10T10:00:00"): 3, ("B", "2024-04-10T11:00:00"): 1,
+                   ("A", "2024-04-05T09:00:00"): 1}

@@ -146,7 +146,9 @@ def hourly_window_counts_stream(spark: SparkSession, landing_dir: str, totals_pa
     Spark check every file's header against it and fail on a mismatch rather
     than bind shifted columns.  The watermark bounds the aggregation state:
     trips more than ``watermark`` older than the newest trip seen are dropped
-    as too late.  Updated windows are upserted into a totals table.
+    as too late (Spark compares a micro-batch's rows with the watermark
+    reached by the previous micro-batch).  Updated windows are upserted into
+    a totals table.
     """
     reader = (spark.readStream.schema(RAW_SCHEMA).option("header", "true").option("enforceSchema", "false")
               .option("sep", ";").option("ignoreLeadingWhiteSpace", "false")
