@@ -162,8 +162,16 @@ def quarantine_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def invalid_lines_by_datasource(lines: DataFrame) -> DataFrame:
+    """Landed and invalid lines per exact datasource text (NULL is its own group)."""
+    counts = with_reasons(lines).groupBy("datasource").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(~F.col("valid"), F.lit(1))).alias("invalid_lines")
+    )
+    return counts.withColumn("invalid_share", F.col("invalid_lines") / F.col("lines"))
+
+
 __all__ = [
     "LINEAGE", "TYPED", "parsed_lines", "checked_lines", "parse_points", "snap_points", "parse_trip_times",
     "label_period_of_day", "with_reasons", "validate_lines", "rows_where", "valid_trips", "rejected_lines",
-    "to_bronze", "quarantine_summary",
+    "to_bronze", "quarantine_summary", "invalid_lines_by_datasource",
 ]

@@ -10,7 +10,7 @@ share of all lines costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tripgrid.functions.points import snap
 from tripgrid.functions.times import epoch_minutes_utc, instant_epoch_minutes
@@ -150,8 +150,11 @@ def approx_lag_percentiles(lines: DataFrame, uploads: DataFrame, accuracy: int =
 
 
 def latest_landed_upload(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The most recently arrived upload that has landed lines (one ``upload_id`` row)."""
+    """The most recently arrived upload that has landed lines (one ``upload_id`` row).
+
+    A top-1 ordering: each partition keeps its own latest row and only those
+    are compared, instead of ordering every upload in one task.
+    """
     landed = lines.select("upload_id").distinct()
-    arrivals = uploads.select("upload_id", "uploaded_at").join(landed, "upload_id")
-    w = Window.orderBy(F.desc("uploaded_at"), F.desc("upload_id"))
-    return arrivals.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select("upload_id")
+    arrivals = uploads.select("upload_id", "uploaded_at").join(landed, "upload_id", "left_semi")
+    return arrivals.orderBy(F.desc("uploaded_at"), F.desc("upload_id")).limit(1).select("upload_id")

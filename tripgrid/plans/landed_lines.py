@@ -96,6 +96,18 @@ from (select upload_id, unnest({_REASONS_SQL}) as reason from trip_lines) group
 """
 
 
+def invalid_lines_by_datasource(spark: SparkSession, folder: str) -> DataFrame:
+    """Which feeds send bad lines: landed and invalid lines per datasource text."""
+    return ops.invalid_lines_by_datasource(TripTables(spark, folder).lines())
+
+
+INVALID_LINES_BY_DATASOURCE_SQL = f"""
+select datasource, count(*) as lines, count(*) filter (not {VALID_LINE_SQL}) as invalid_lines,
+       (count(*) filter (not {VALID_LINE_SQL})) / count(*) as invalid_share
+from trip_lines group by datasource
+"""
+
+
 def to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return ops.to_bronze(TripTables(spark, folder).lines(), keep_line_no=True)
 

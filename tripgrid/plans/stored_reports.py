@@ -332,6 +332,16 @@ def weekly_average_by_region(spark: SparkSession, folder: str) -> DataFrame:
 WEEKLY_AVERAGE_BY_REGION_SQL = weekly_average_sql("select * from trips_bronze", "region")
 
 
+def weekly_average_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly average number of trips per period of day, over the weeks each period had trips."""
+    tables = TripTables(spark, folder)
+    counts = weeks.weekly_counts(tables.bronze(), tables.calendar(), ["period_of_day"])
+    return weeks.weekly_average(counts, ["period_of_day"])
+
+
+WEEKLY_AVERAGE_BY_PERIOD_SQL = weekly_average_sql("select * from trips_bronze", "period_of_day")
+
+
 def weekly_average_by_region_folded(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly average per region, with regions equal when they differ only in case or trailing spaces."""
     tables = TripTables(spark, folder)
