@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
 from tripgrid.operators import reports, spatial, weeks
-from tripgrid.operators.lines import rejected_lines, snap_points, valid_trips
+from tripgrid.operators.lines import rejected_lines, snap_points, split_lines, valid_trips
 from tripgrid.plans import ingestion
 from tripgrid.sources import sinks
 from tripgrid.sources.tables import TripTables
@@ -36,6 +36,8 @@ def test_valid_and_rejected_lines_partition_the_input(spark):
     rejected = rejected_lines(lines).select("upload_id", "line_no")
     assert valid.count() + rejected.count() == lines.count()
     assert valid.join(rejected, ["upload_id", "line_no"]).count() == 0
+    trips, bad = split_lines(lines)
+    assert trips.count() == valid.count() and bad.count() == rejected.count()
 
 
 def test_top_regions_and_latest_trip_break_ties(spark):

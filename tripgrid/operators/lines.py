@@ -153,6 +153,20 @@ def to_bronze(lines: DataFrame, keep_line_no: bool = False) -> DataFrame:
     return valid_trips(lines).select(*cols)
 
 
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(stored trip rows of the valid lines, rejected lines with their reasons).
+
+    Both come from the same checked lines; persist ``lines`` first when both
+    halves are written, so the input is read and parsed once.  Together they
+    hold every input line exactly once.
+    """
+    checked = checked_lines(lines)
+    valid = rows_where(checked, "valid", BRONZE_COLUMNS)
+    checked = checked.withColumn("_invalid", ~F.col("valid"))
+    rejected = rows_where(checked, "_invalid", [*lines.columns, "reasons"])
+    return valid, rejected
+
+
 def quarantine_summary(lines: DataFrame) -> DataFrame:
     """Rejected lines per upload and failed field; a line failing two fields counts twice."""
     # A valid line has no reasons, so exploding them needs no filter.
@@ -173,5 +187,5 @@ def invalid_lines_by_datasource(lines: DataFrame) -> DataFrame:
 __all__ = [
     "LINEAGE", "TYPED", "parsed_lines", "checked_lines", "parse_points", "snap_points", "parse_trip_times",
     "label_period_of_day", "with_reasons", "validate_lines", "rows_where", "valid_trips", "rejected_lines",
-    "to_bronze", "quarantine_summary", "invalid_lines_by_datasource",
+    "to_bronze", "split_lines", "quarantine_summary", "invalid_lines_by_datasource",
 ]
