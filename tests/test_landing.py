@@ -121,11 +121,23 @@ def test_hourly_window_counts_drop_only_trips_behind_the_watermark(spark):
                       "A;POINT (1 2);POINT (3 4);05/04/2024 09:00;x"],
     }
     for i, (name, rows) in enumerate(files.items()):
-        write(watched, name, HEADER, rows)
+        header = HEADER if i != 1 else "datasource;datetime;region;destination_coord;origin_coord"
+        if i == 1:
+            rows = [";".join(reversed_fields(r)) for r in rows]
+        write(watched, name, header, rows)
         os.utime(f"{watched}/{name}", (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    store = TripStore(bronze=f"{root}/bronze", silver=f"{root}/silver", quarantine=f"{root}/quarantine")
+    log = f"{root}/log"
+    landing_stream.ingest_landing_stream(spark, watched, uploads(spark, list(files)), store, f"{root}/ck0",
+                                         max_files_per_trigger=1, trip_log=log).awaitTermination()
     path = f"{root}/hourly"
-    landing_stream.hourly_window_counts_stream(spark, watched, path, f"{root}/ck", watermark="30 days",
+    landing_stream.hourly_window_counts_stream(spark, log, path, f"{root}/ck", watermark="30 days",
                                                max_files_per_trigger=1).awaitTermination()
     got = {(r.region, r.hour_start.isoformat()): r.trips for r in totals.read_latest(spark, path).collect()}
     assert got == {("A", "2024-04-10T10:00:00"): 3, ("B", "2024-04-10T11:00:00"): 1,
                    ("A", "2024-04-05T09:00:00"): 1}
+
+
+def reversed_fields(row):
+    region, origin, destination, when, source = row.split(";")
+    return [source, when, region, destination, origin]

@@ -10,10 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tripgrid.operators import reports, weeks
 from tripgrid.operators.lines import checked_lines, to_bronze
 from tripgrid.plans.ingestion import TripStore, ingest_batch
-from tripgrid.schemas import RAW_SCHEMA, SILVER_KEYS
+from tripgrid.schemas import BRONZE_SCHEMA, SILVER_KEYS
 from tripgrid.sources import landing
 from tripgrid.streaming import totals
 
+# The trip log holds stored trip rows, as bronze does.
+TRIP_LOG_SCHEMA = BRONZE_SCHEMA
+
 
 def landed_files_stream(spark: SparkSession, landing_dir: str, sep: str = ";",
                         max_files_per_trigger: int | None = None, clean_source: str = "off",
@@ -63,21 +66,43 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
+def append_to_trip_log(trips: DataFrame, log_path: str, batch_id: int) -> None:
+    """Add one micro-batch's trips to an append-only log at ``<log>/batch=<id>``.
+
+    A batch directory is written once: when a replayed micro-batch finds its
+    directory already committed (``_SUCCESS`` present) it writes nothing, so
+    a stream reading the log sees every trip exactly once.  A log belongs to
+    one stream checkpoint, whose batch ids it uses.
+    """
+    target = f"{log_path.rstrip('/')}/batch={batch_id}"
+    jvm = trips.sparkSession.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
+    fs = marker.getFileSystem(trips.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marker):
+        trips.write.mode("overwrite").parquet(target)
+
+
 def ingest_landing_stream(spark: SparkSession, landing_dir: str, uploads: DataFrame, store: TripStore,
                           checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-                          clean_source: str = "off", archive_dir: str | None = None) -> StreamingQuery:
+                          clean_source: str = "off", archive_dir: str | None = None,
+                          trip_log: str | None = None) -> StreamingQuery:
     """Start the landing stream into ``store`` (bronze, silver and quarantine).
 
     Each micro-batch validates its lines, diverts invalid ones to quarantine
     and replaces its uploads' bronze and silver partitions, so a retried
-    micro-batch writes its uploads exactly once.  ``available_now`` processes
-    what has landed and stops; otherwise the stream polls every 30 seconds.
+    micro-batch writes its uploads exactly once.  With ``trip_log`` the valid
+    trips are also appended to an append-only log that downstream streams
+    (such as :func:`hourly_window_counts_stream`) read.  ``available_now``
+    processes what has landed and stops; otherwise the stream polls every 30
+    seconds.
     """
     stream = landed_files_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger,
                                  clean_source=clean_source, archive_dir=archive_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch_lines(batch, uploads), store, on_invalid="quarantine")
+        written = ingest_batch(batch_lines(batch, uploads), store, on_invalid="quarantine")
+        if trip_log:
+            append_to_trip_log(written, trip_log, batch_id)
 
     return _start(stream, handle, checkpoint, available_now, None)
 
@@ -137,26 +162,22 @@ def latest_datasource_stream(spark: SparkSession, landing_dir: str, uploads: Dat
     return maintain_totals(spark, landing_dir, uploads, totals_path, checkpoint, contribution, _latest_merge, **kwargs)
 
 
-def hourly_window_counts_stream(spark: SparkSession, landing_dir: str, totals_path: str, checkpoint: str,
+def hourly_window_counts_stream(spark: SparkSession, trip_log: str, totals_path: str, checkpoint: str,
                                 watermark: str = "30 days", available_now: bool = True,
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Hourly trips per region over event time, as a stateful streaming aggregation.
 
-    Files are read with the declared raw schema; ``enforceSchema=false`` makes
-    Spark check every file's header against it and fail on a mismatch rather
-    than bind shifted columns.  The watermark bounds the aggregation state:
-    trips more than ``watermark`` older than the newest trip seen are dropped
-    as too late (Spark compares a micro-batch's rows with the watermark
-    reached by the previous micro-batch).  Updated windows are upserted into
-    a totals table.
+    Reads the append-only trip log written by :func:`ingest_landing_stream`
+    (fields already bound by each file's header and validated).  The
+    watermark bounds the aggregation state: trips more than ``watermark``
+    older than the newest trip seen are dropped as too late (Spark compares a
+    micro-batch's rows with the watermark reached by the previous
+    micro-batch).  Updated windows are upserted into a totals table.
     """
-    reader = (spark.readStream.schema(RAW_SCHEMA).option("header", "true").option("enforceSchema", "false")
-              .option("sep", ";").option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
+    reader = spark.readStream.schema(TRIP_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.csv(landing_dir)
-    trips = checked_lines(raw).filter(F.col("valid")).select("region", "trip_datetime")
+    trips = reader.parquet(trip_log)
     ts = F.col("trip_datetime")
     # Watermarks need an instant; the wall-clock time read as UTC is one.
     instant = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
@@ -179,5 +200,5 @@ def hourly_window_counts_stream(spark: SparkSession, landing_dir: str, totals_pa
 
 __all__ = [
     "landed_files_stream", "batch_lines", "ingest_landing_stream", "maintain_totals", "silver_totals_stream",
-    "weekly_counts_stream", "latest_datasource_stream", "hourly_window_counts_stream",
+    "weekly_counts_stream", "latest_datasource_stream", "hourly_window_counts_stream", "append_to_trip_log",
 ]
