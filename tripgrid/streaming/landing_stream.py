@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripgrid.operators import reports, weeks
-from tripgrid.operators.lines import checked_lines, to_bronze
+from tripgrid.operators.lines import to_bronze
 from tripgrid.plans.ingestion import TripStore, ingest_batch
 from tripgrid.schemas import BRONZE_SCHEMA, SILVER_KEYS
 from tripgrid.sources import landing
