@@ -14,6 +14,11 @@ def test_week_join_is_a_hash_join_not_a_nested_loop(spark):
     assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
+def test_box_report_joins_on_tiles_not_a_nested_loop(spark):
+    p = plan(stored_reports.weekly_average_per_box(spark, data_dir("sf0.001")))
+    assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
+
+
 def test_box_filter_reaches_the_parquet_scan(spark):
     p = plan(stored_reports.trips_in_box(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(origin_latitude" in p and "LessThanOrEqual(destiny_longitude" in p

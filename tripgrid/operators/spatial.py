@@ -69,19 +69,48 @@ def route_day_counts(trips: DataFrame) -> DataFrame:
     )
 
 
+# Side of the square tiles used to index boxes, in degrees.
+TILE_DEGREES = 1.0
+
+
+def _tile(value):
+    return F.floor(value / F.lit(TILE_DEGREES)).cast("int")
+
+
+def box_tiles(boxes: DataFrame) -> DataFrame:
+    """Every (box, tile) pair whose tile overlaps the box's bounds.
+
+    A box covering many tiles yields many rows, but the count depends only on
+    the box's area, never on the trips.
+    """
+    bounds = normalize_boxes(boxes).drop("box_name")
+    return bounds.select(
+        "*",
+        F.explode(F.sequence(_tile(F.col("min_lat")), _tile(F.col("max_lat")))).alias("tile_lat"),
+    ).select(
+        "*",
+        F.explode(F.sequence(_tile(F.col("min_lon")), _tile(F.col("max_lon")))).alias("tile_lon"),
+    )
+
+
 def route_days_in_boxes(trips: DataFrame, boxes: DataFrame) -> DataFrame:
     """(box_id, trip_date, n) for every box containing a pre-counted route.
 
-    Trips are first reduced to one row per route and day, so the box test (a
-    non-equi join against the small, size-checked box table) runs on counts
-    instead of raw trips.  A route may be in several boxes.
+    Trips are first reduced to one row per snapped route and day.  Instead
+    of a nested-loop join of routes against boxes, each box is expanded to
+    the grid tiles it overlaps and joined on the tile of the route's origin
+    (an equi-join against a small, size-checked table); the exact bounds are
+    then tested on the matches.  A route may be in several boxes.
     """
-    bounds = bounded_broadcast(normalize_boxes(boxes).drop("box_name"), 100_000)
-    routes = route_day_counts(trips)
+    tiles = bounded_broadcast(box_tiles(boxes))
+    routes = route_day_counts(trips).withColumns({
+        "tile_lat": _tile(F.col("origin_latitude")), "tile_lon": _tile(F.col("origin_longitude")),
+    })
+    matched = routes.join(tiles, ["tile_lat", "tile_lon"])
     inside = (
-        routes.origin_latitude.between(bounds.min_lat, bounds.max_lat)
-        & routes.destiny_latitude.between(bounds.min_lat, bounds.max_lat)
-        & routes.origin_longitude.between(bounds.min_lon, bounds.max_lon)
-        & routes.destiny_longitude.between(bounds.min_lon, bounds.max_lon)
+        F.col("origin_latitude").between(F.col("min_lat"), F.col("max_lat"))
+        & F.col("destiny_latitude").between(F.col("min_lat"), F.col("max_lat"))
+        & F.col("origin_longitude").between(F.col("min_lon"), F.col("max_lon"))
+        & F.col("destiny_longitude").between(F.col("min_lon"), F.col("max_lon"))
     )
-    return routes.join(bounds, inside).select("box_id", "trip_date", "n")
+    return matched.filter(inside).select("box_id", "trip_date", "n")
