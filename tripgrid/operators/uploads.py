@@ -1,11 +1,13 @@
 """Audits of landed uploads: lineage, completeness, copies and late trips.
 
-Copy detection compares whole uploads without pairing them up: each upload
-is reduced to a fingerprint (its line count plus two independent sums of
-64-bit row hashes, an order-independent multiset hash), and uploads sharing a
-fingerprint form one copy group.  Rows are hashed where they are read, so
-only one small row per upload crosses the shuffle, and a file holding a large
-share of all lines costs no more than any other.
+Copy detection never pairs uploads up blindly.  Each upload is reduced to a
+fingerprint (its row count plus two independent sums of 64-bit row hashes,
+an order-independent multiset hash); uploads sharing a fingerprint are
+candidate copies of the group's first upload.  Rows are hashed where they are
+read, so only one small row per upload crosses the shuffle for this step.
+Each candidate is then verified exactly against its original: their row
+contents are counted and compared key by key, NULL equal to NULL, so a hash
+collision can never make two different uploads copies.
 """
 
 from __future__ import annotations
@@ -61,10 +63,35 @@ def first_of_copy_group(prints: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def verified_copies(rows: DataFrame, candidates: DataFrame, content: dict[str, Column]) -> DataFrame:
+    """The candidate (upload_id, original_upload_id) pairs whose row multisets are equal.
+
+    ``content`` names the columns (as expressions over ``rows``) that must be
+    equal.  Rows are counted per upload and content; the original's counts are
+    matched to each of its candidates and any difference rejects the pair.
+    """
+    names = list(content)
+    counted = rows.select("upload_id", *[expr.alias(name) for name, expr in content.items()]).groupBy(
+        "upload_id", *names).agg(F.count("*").alias("n"))
+    pairs = candidates.select("upload_id", "original_upload_id")
+    copy_side = counted.join(pairs, "upload_id")
+    original_side = counted.withColumnRenamed("upload_id", "original_upload_id").withColumnRenamed("n", "n_original")
+    original_side = original_side.join(pairs, "original_upload_id")
+    a, b = copy_side.alias("a"), original_side.alias("b")
+    keys = [F.col("a.upload_id") == F.col("b.upload_id")] + [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in names]
+    compared = a.join(b, keys, "full_outer").select(
+        F.coalesce(F.col("a.upload_id"), F.col("b.upload_id")).alias("upload_id"),
+        F.coalesce(F.col("a.n"), F.lit(0)).alias("n"), F.coalesce(F.col("b.n_original"), F.lit(0)).alias("n_original"),
+    )
+    differing = compared.filter(F.col("n") != F.col("n_original")).select("upload_id").distinct()
+    return pairs.join(differing, "upload_id", "left_anti")
+
+
 def duplicate_uploads(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """Landed uploads that repeat an earlier landed upload line for line."""
-    cols = [F.col("line_no"), *[F.col(c) for c in RAW_FIELDS]]
-    return first_of_copy_group(fingerprints(lines, "upload_id", cols), uploads)
+    content = {"line_no": F.col("line_no"), **{c: F.col(c) for c in RAW_FIELDS}}
+    candidates = first_of_copy_group(fingerprints(lines, "upload_id", list(content.values())), uploads)
+    return verified_copies(lines, candidates, content)
 
 
 def dedupe_reuploaded_trips(trips: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -73,10 +100,12 @@ def dedupe_reuploaded_trips(trips: DataFrame, uploads: DataFrame) -> DataFrame:
     Stored rows are compared as multisets per upload, coordinates on the
     grid so that 32-bit and exact storage of the same file agree.
     """
-    cols = [F.col("region"), F.col("datasource"), *[snap(F.col(c)) for c in COORDINATES],
-            F.col("trip_datetime"), F.col("period_of_day")]
-    copies = first_of_copy_group(fingerprints(trips, "upload_id", cols), uploads)
-    return trips.join(copies.select("upload_id"), "upload_id", "left_anti").select(*trips.columns)
+    content = {"region": F.col("region"), "datasource": F.col("datasource"),
+               **{c: snap(F.col(c)) for c in COORDINATES},
+               "trip_datetime": F.col("trip_datetime"), "period_of_day": F.col("period_of_day")}
+    candidates = first_of_copy_group(fingerprints(trips, "upload_id", list(content.values())), uploads)
+    copies = verified_copies(trips, candidates, content)
+    return trips.join(bounded_broadcast(copies.select("upload_id")), "upload_id", "left_anti").select(*trips.columns)
 
 
 def repeated_trip_lines(lines: DataFrame) -> DataFrame:
