@@ -102,10 +102,14 @@ def test_streaming_totals_equal_batch_counts(spark):
                                             max_files_per_trigger=1).awaitTermination()
     latest = {r.region: (r.latest_trip_datetime.day, r.latest_datasource) for r in totals.read_latest(spark, path).collect()}
     assert latest == {"A": (2, "a"), "B": (5, "x")}
-    silver = f"{root}/silver"
-    landing_stream.silver_totals_stream(spark, watched, up, silver, f"{root}/ck2",
-                                        max_files_per_trigger=1).awaitTermination()
-    assert {r.region: r.number_of_trips for r in totals.read_latest(spark, silver).collect()} == {"A": 4, "B": 1}
+    store = TripStore(bronze=f"{root}/bronze", silver=f"{root}/silver", quarantine=f"{root}/quarantine")
+    log, silver = f"{root}/log", f"{root}/silver-totals"
+    landing_stream.ingest_landing_stream(spark, watched, up, store, f"{root}/ck2", max_files_per_trigger=1,
+                                         trip_log=log).awaitTermination()
+    landing_stream.silver_totals_stream(spark, log, silver, f"{root}/ck3", max_files_per_trigger=1).awaitTermination()
+    current = totals.read_changed_totals(spark, silver, ["region", "origin_latitude", "origin_longitude",
+                                                         "destiny_latitude", "destiny_longitude", "period_of_day"])
+    assert {r.region: r.number_of_trips for r in current.collect()} == {"A": 4, "B": 1}
 
 
 def test_hourly_window_counts_drop_only_trips_behind_the_watermark(spark):

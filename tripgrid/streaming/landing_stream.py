@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripgrid.operators import reports, weeks
 from tripgrid.operators.lines import to_bronze
 from tripgrid.plans.ingestion import TripStore, ingest_batch
-from tripgrid.schemas import BRONZE_SCHEMA, SILVER_KEYS
+from tripgrid.schemas import BRONZE_SCHEMA
 from tripgrid.sources import landing
 from tripgrid.streaming import totals
 
@@ -125,14 +125,29 @@ def maintain_totals(spark: SparkSession, landing_dir: str, uploads: DataFrame, t
     return _start(stream, handle, checkpoint, available_now, None)
 
 
-def silver_totals_stream(spark: SparkSession, landing_dir: str, uploads: DataFrame, totals_path: str,
-                         checkpoint: str, **kwargs) -> StreamingQuery:
-    """Silver totals per region, snapped route and period, updated per micro-batch."""
-    return maintain_totals(
-        spark, landing_dir, uploads, totals_path, checkpoint,
-        lambda trips: reports.similar_trips(trips),
-        totals.add_counts(SILVER_KEYS, "number_of_trips"), **kwargs,
-    )
+def silver_totals_stream(spark: SparkSession, trip_log: str, totals_path: str, checkpoint: str,
+                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Silver totals per region, snapped route and period, kept in the stream's state store.
+
+    Reads the append-only trip log written by :func:`ingest_landing_stream`.
+    Spark's stateful aggregation holds the running totals in the checkpoint;
+    each micro-batch emits only the totals it changed, which are upserted into
+    the totals table at ``totals_path`` (read it with
+    :func:`totals.read_changed_totals`).  The work per micro-batch follows the
+    batch, not the size of the totals.
+    """
+    reader = spark.readStream.schema(TRIP_LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    counts = reports.similar_trips(reader.parquet(trip_log))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        totals.write_changes(changed, totals_path, batch_id)
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
 def weekly_counts_stream(spark: SparkSession, landing_dir: str, uploads: DataFrame, calendar: DataFrame,

@@ -69,3 +69,18 @@ def replace_rows(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], Dat
         kept = previous.join(batch.select(*keys), keys, "left_anti")
         return kept.unionByName(batch.select(*previous.columns))
     return merge
+
+
+# -- totals kept in a stream's state store --------------------------------------
+
+def write_changes(changed: DataFrame, path: str, batch_id: int) -> None:
+    """Write the totals a micro-batch changed to ``<path>/batch=<id>`` (replaced on replay)."""
+    changed.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+
+
+def read_changed_totals(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current totals: for every key, the value written by the latest micro-batch that changed it."""
+    from tripgrid.operators.reports import first_per_group
+
+    changes = spark.read.parquet(path)
+    return first_per_group(changes, keys, [F.desc("batch")]).drop("batch")
