@@ -67,16 +67,25 @@ def verified_copies(rows: DataFrame, candidates: DataFrame, content: dict[str, C
     """The candidate (upload_id, original_upload_id) pairs whose row multisets are equal.
 
     ``content`` names the columns (as expressions over ``rows``) that must be
-    equal.  Rows are counted per upload and content; the original's counts are
-    matched to each of its candidates and any difference rejects the pair.
+    equal.  The candidate pairs (one small row per suspected copy) are
+    checkpointed once and broadcast behind a size check, so only the rows of
+    candidates and their originals are read into the comparison and no row of
+    any other upload is shuffled.  Row contents are counted per upload; the
+    original's counts are matched to each of its candidates, NULL equal to
+    NULL, and any difference rejects the pair.
     """
     names = list(content)
-    counted = rows.select("upload_id", *[expr.alias(name) for name, expr in content.items()]).groupBy(
-        "upload_id", *names).agg(F.count("*").alias("n"))
-    pairs = candidates.select("upload_id", "original_upload_id")
-    copy_side = counted.join(pairs, "upload_id")
-    original_side = counted.withColumnRenamed("upload_id", "original_upload_id").withColumnRenamed("n", "n_original")
-    original_side = original_side.join(pairs, "original_upload_id")
+    pairs = candidates.select("upload_id", "original_upload_id").checkpoint()
+    pairs_b = bounded_broadcast(pairs)
+    originals = bounded_broadcast(pairs.select(F.col("original_upload_id").alias("upload_id")).distinct())
+    projected = rows.select("upload_id", *[expr.alias(name) for name, expr in content.items()])
+    copy_side = projected.join(pairs_b, "upload_id").groupBy("upload_id", "original_upload_id", *names).agg(
+        F.count("*").alias("n"))
+    original_side = (
+        projected.join(originals, "upload_id", "left_semi")
+        .groupBy(F.col("upload_id").alias("original_upload_id"), *names).agg(F.count("*").alias("n_original"))
+        .join(pairs_b, "original_upload_id")
+    )
     a, b = copy_side.alias("a"), original_side.alias("b")
     keys = [F.col("a.upload_id") == F.col("b.upload_id")] + [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in names]
     compared = a.join(b, keys, "full_outer").select(
@@ -104,8 +113,9 @@ def dedupe_reuploaded_trips(trips: DataFrame, uploads: DataFrame) -> DataFrame:
                **{c: snap(F.col(c)) for c in COORDINATES},
                "trip_datetime": F.col("trip_datetime"), "period_of_day": F.col("period_of_day")}
     candidates = first_of_copy_group(fingerprints(trips, "upload_id", list(content.values())), uploads)
-    copies = verified_copies(trips, candidates, content)
-    return trips.join(bounded_broadcast(copies.select("upload_id")), "upload_id", "left_anti").select(*trips.columns)
+    # The verified copies are few: materialise them once for the size check and the join.
+    copies = verified_copies(trips, candidates, content).select("upload_id").checkpoint()
+    return trips.join(bounded_broadcast(copies), "upload_id", "left_anti").select(*trips.columns)
 
 
 def repeated_trip_lines(lines: DataFrame) -> DataFrame:
