@@ -97,15 +97,14 @@ def test_streaming_totals_equal_batch_counts(spark):
     for i, name in enumerate(files):
         write(watched, name, HEADER, rows[i])
     up = uploads(spark, files)
-    path = f"{root}/latest"
-    landing_stream.latest_datasource_stream(spark, watched, up, path, f"{root}/ck1",
-                                            max_files_per_trigger=1).awaitTermination()
-    latest = {r.region: (r.latest_trip_datetime.day, r.latest_datasource) for r in totals.read_latest(spark, path).collect()}
-    assert latest == {"A": (2, "a"), "B": (5, "x")}
     store = TripStore(bronze=f"{root}/bronze", silver=f"{root}/silver", quarantine=f"{root}/quarantine")
-    log, silver = f"{root}/log", f"{root}/silver-totals"
-    landing_stream.ingest_landing_stream(spark, watched, up, store, f"{root}/ck2", max_files_per_trigger=1,
+    log, silver, path = f"{root}/log", f"{root}/silver-totals", f"{root}/latest"
+    landing_stream.ingest_landing_stream(spark, watched, up, store, f"{root}/ck1", max_files_per_trigger=1,
                                          trip_log=log).awaitTermination()
+    landing_stream.latest_datasource_stream(spark, log, path, f"{root}/ck2", max_files_per_trigger=1).awaitTermination()
+    latest = {r.region: (r.latest_trip_datetime.day, r.latest_datasource)
+              for r in totals.read_changed_totals(spark, path, ["region"]).collect()}
+    assert latest == {"A": (2, "a"), "B": (5, "x")}
     landing_stream.silver_totals_stream(spark, log, silver, f"{root}/ck3", max_files_per_trigger=1).awaitTermination()
     current = totals.read_changed_totals(spark, silver, ["region", "origin_latitude", "origin_longitude",
                                                          "destiny_latitude", "destiny_longitude", "period_of_day"])
@@ -137,7 +136,8 @@ def test_hourly_window_counts_drop_only_trips_behind_the_watermark(spark):
     path = f"{root}/hourly"
     landing_stream.hourly_window_counts_stream(spark, log, path, f"{root}/ck", watermark="30 days",
                                                max_files_per_trigger=1).awaitTermination()
-    got = {(r.region, r.hour_start.isoformat()): r.trips for r in totals.read_latest(spark, path).collect()}
+    current = totals.read_changed_totals(spark, path, ["region", "hour_start"])
+    got = {(r.region, r.hour_start.isoformat()): r.trips for r in current.collect()}
     assert got == {("A", "2024-04-10T10:00:00"): 3, ("B", "2024-04-10T11:00:00"): 1,
                    ("A", "2024-04-05T09:00:00"): 1}
 

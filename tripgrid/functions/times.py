@@ -55,6 +55,12 @@ def epoch_minutes_utc(ts_ntz: Column) -> Column:
     return days * 1440 + F.hour(ts_ntz) * 60 + F.minute(ts_ntz)
 
 
+def epoch_seconds_utc(ts_ntz: Column) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of a wall-clock time read as UTC."""
+    days = F.datediff(F.to_date(ts_ntz), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts_ntz) * 3600 + F.minute(ts_ntz) * 60 + F.second(ts_ntz)
+
+
 def instant_epoch_minutes(ts: Column) -> Column:
     """Whole minutes since the epoch of an instant (``TIMESTAMP``), rounded down."""
     return F.floor(F.unix_micros(ts) / F.lit(60_000_000)).cast("long")

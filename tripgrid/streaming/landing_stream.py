@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripgrid.functions.times import epoch_seconds_utc
 from tripgrid.operators import reports, weeks
-from tripgrid.operators.lines import to_bronze
+from tripgrid.operators.joins import bounded_broadcast
 from tripgrid.plans.ingestion import TripStore, ingest_batch
 from tripgrid.schemas import BRONZE_SCHEMA
 from tripgrid.sources import landing
@@ -53,10 +54,6 @@ def batch_lines(batch: DataFrame, uploads: DataFrame) -> DataFrame:
     return landing.attach_upload_ids(lines, uploads)
 
 
-def _valid_trips(lines: DataFrame) -> DataFrame:
-    return to_bronze(lines)
-
-
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool, name: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -107,92 +104,81 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, uploads: DataFr
     return _start(stream, handle, checkpoint, available_now, None)
 
 
-def maintain_totals(spark: SparkSession, landing_dir: str, uploads: DataFrame, totals_path: str,
-                    checkpoint: str, contribution: Callable[[DataFrame], DataFrame],
-                    merge: Callable, available_now: bool = True,
-                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep a totals table up to date from landed files.
+def trip_log_stream(spark: SparkSession, trip_log: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of the trips appended to a trip log."""
+    reader = spark.readStream.schema(TRIP_LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(trip_log)
 
-    ``contribution`` turns one micro-batch's valid trips into rows to merge,
-    and ``merge`` combines them with the previous totals (see :mod:`totals`).
-    """
-    stream = landed_files_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        trips = _valid_trips(batch_lines(batch, uploads))
-        totals.upsert_version(contribution(trips), totals_path, batch_id, merge)
+def _keep_totals(aggregated: DataFrame, totals_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, writing each micro-batch's changed rows."""
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        totals.write_changes(changed, totals_path, batch_id)
 
-    return _start(stream, handle, checkpoint, available_now, None)
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
 def silver_totals_stream(spark: SparkSession, trip_log: str, totals_path: str, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Silver totals per region, snapped route and period, kept in the stream's state store.
 
-    Reads the append-only trip log written by :func:`ingest_landing_stream`.
-    Spark's stateful aggregation holds the running totals in the checkpoint;
-    each micro-batch emits only the totals it changed, which are upserted into
+    Each micro-batch emits only the totals it changed, which are upserted into
     the totals table at ``totals_path`` (read it with
     :func:`totals.read_changed_totals`).  The work per micro-batch follows the
     batch, not the size of the totals.
     """
-    reader = spark.readStream.schema(TRIP_LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = reports.similar_trips(reader.parquet(trip_log))
+    counts = reports.similar_trips(trip_log_stream(spark, trip_log, max_files_per_trigger))
+    return _keep_totals(counts, totals_path, checkpoint, available_now)
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        totals.write_changes(changed, totals_path, batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def weekly_counts_stream(spark: SparkSession, landing_dir: str, uploads: DataFrame, calendar: DataFrame,
-                         totals_path: str, checkpoint: str, **kwargs) -> StreamingQuery:
-    """Trips per region and week number (NULL week included), updated per micro-batch."""
-    return maintain_totals(
-        spark, landing_dir, uploads, totals_path, checkpoint,
-        lambda trips: weeks.weekly_counts(trips, calendar, ["region"]),
-        totals.add_counts(["region", weeks.WEEK], "trips"), **kwargs,
-    )
+def weekly_counts_stream(spark: SparkSession, trip_log: str, calendar: DataFrame, totals_path: str,
+                         checkpoint: str, available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Trips per region and week number (NULL week for dates outside the calendar).
 
-
-def _latest_merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch if previous is None else previous.unionByName(batch)
-    return reports.first_per_group(rows, ["region"], [F.desc("latest_trip_datetime"), F.asc("latest_datasource")])
+    Each trip is matched to the calendar expanded to days (a stream-static
+    join against a small, size-checked table), then counted in the state store.
+    """
+    days = bounded_broadcast(weeks.calendar_days(calendar).select("trip_date", weeks.WEEK))
+    trips = trip_log_stream(spark, trip_log, max_files_per_trigger).withColumn(
+        "trip_date", F.to_date("trip_datetime"))
+    counts = trips.join(days, "trip_date", "left").groupBy("region", weeks.WEEK).agg(F.count("*").alias("trips"))
+    return _keep_totals(counts, totals_path, checkpoint, available_now)
 
 
-def latest_datasource_stream(spark: SparkSession, landing_dir: str, uploads: DataFrame, totals_path: str,
-                             checkpoint: str, **kwargs) -> StreamingQuery:
-    """Each region's latest trip time and its smallest datasource; older late trips never replace it."""
-    def contribution(trips: DataFrame) -> DataFrame:
-        latest = reports.first_per_group(trips.select("region", "datasource", "trip_datetime"), ["region"],
-                                         [F.desc("trip_datetime"), F.asc("datasource")])
-        return latest.select("region", F.col("trip_datetime").alias("latest_trip_datetime"),
-                             F.col("datasource").alias("latest_datasource"))
+def latest_datasource_stream(spark: SparkSession, trip_log: str, totals_path: str, checkpoint: str,
+                             available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Each region's latest trip time and the smallest datasource at that time.
 
-    return maintain_totals(spark, landing_dir, uploads, totals_path, checkpoint, contribution, _latest_merge, **kwargs)
+    One aggregate per region: the datasource of the row that is smallest by
+    (negated trip time, datasource), so a late trip with an older time never
+    replaces a newer one.
+    """
+    trips = trip_log_stream(spark, trip_log, max_files_per_trigger)
+    order = F.struct((-epoch_seconds_utc(F.col("trip_datetime"))).alias("t"), F.col("datasource").alias("d"))
+    latest = trips.groupBy("region").agg(
+        F.max("trip_datetime").alias("latest_trip_datetime"),
+        F.min_by("datasource", order).alias("latest_datasource"),
+    )
+    return _keep_totals(latest, totals_path, checkpoint, available_now)
 
 
 def hourly_window_counts_stream(spark: SparkSession, trip_log: str, totals_path: str, checkpoint: str,
                                 watermark: str = "30 days", available_now: bool = True,
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Hourly trips per region over event time, as a stateful streaming aggregation.
+    """Hourly trips per region over event time, with a watermark.
 
-    Reads the append-only trip log written by :func:`ingest_landing_stream`
-    (fields already bound by each file's header and validated).  The
-    watermark bounds the aggregation state: trips more than ``watermark``
+    The watermark bounds the aggregation state: trips more than ``watermark``
     older than the newest trip seen are dropped as too late (Spark compares a
     micro-batch's rows with the watermark reached by the previous
-    micro-batch).  Updated windows are upserted into a totals table.
+    micro-batch), and windows behind it leave the state store.
     """
-    reader = spark.readStream.schema(TRIP_LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    trips = reader.parquet(trip_log)
+    trips = trip_log_stream(spark, trip_log, max_files_per_trigger)
     ts = F.col("trip_datetime")
     # Watermarks need an instant; the wall-clock time read as UTC is one.
     instant = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
@@ -203,17 +189,10 @@ def hourly_window_counts_stream(spark: SparkSession, trip_log: str, totals_path:
         .agg(F.count("*").alias("trips"))
         .select("region", "hour_start", "trips")
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        totals.upsert_version(batch, totals_path, batch_id, totals.replace_rows(["region", "hour_start"]))
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _keep_totals(counts, totals_path, checkpoint, available_now)
 
 
 __all__ = [
-    "landed_files_stream", "batch_lines", "ingest_landing_stream", "maintain_totals", "silver_totals_stream",
-    "weekly_counts_stream", "latest_datasource_stream", "hourly_window_counts_stream", "append_to_trip_log",
+    "landed_files_stream", "batch_lines", "append_to_trip_log", "ingest_landing_stream", "trip_log_stream",
+    "silver_totals_stream", "weekly_counts_stream", "latest_datasource_stream", "hourly_window_counts_stream",
 ]

@@ -1,85 +1,29 @@
-"""Tables of running totals maintained by micro-batches.
-
-A totals table keeps one version per micro-batch: ``<path>/version=<batch_id>``
-holds the complete totals after that batch.  A micro-batch reads the newest
-version *before* its own id, merges its own contribution and writes its
-version with overwrite.  A retried batch id therefore rewrites the same
-version from the same inputs, which makes the update exactly-once together
-with the stream's checkpoint.  Readers take the newest version.
+"""Totals tables fed by streaming aggregations.
+
+A streaming aggregation keeps its running totals in Spark's state store,
+inside the stream's checkpoint.  In update mode each micro-batch emits only
+the totals it changed; they are written to ``<path>/batch=<id>``, replaced
+if the micro-batch is replayed, so together with the checkpoint every change
+lands exactly once.  Readers take, for every key, the value written by the
+latest micro-batch that changed it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def version_ids(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the versions present under ``path`` (none if it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def previous_version(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    earlier = [v for v in version_ids(spark, path) if v < batch_id]
-    return earlier[-1] if earlier else None
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a totals table."""
-    newest = version_ids(spark, path)[-1]
-    return spark.read.parquet(f"{path.rstrip('/')}/version={newest}")
-
-
-def upsert_version(batch: DataFrame, path: str, batch_id: int,
-                   merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-    """Write version ``batch_id`` = ``merge(previous totals or None, batch)``."""
-    spark = batch.sparkSession
-    prev_id = previous_version(spark, path, batch_id)
-    previous = None
-    if prev_id is not None:
-        previous = spark.read.parquet(f"{path.rstrip('/')}/version={prev_id}")
-    merge(previous, batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={batch_id}")
-
-
-def add_counts(keys: list[str], value: str) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge that adds the batch's counts to the totals per key (NULL keys included)."""
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch if previous is None else previous.select(*keys, value).unionByName(batch.select(*keys, value))
-        return rows.groupBy(*keys).agg(F.sum(value).alias(value))
-    return merge
-
-
-def replace_rows(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge that replaces totals rows by the batch's rows for the same keys."""
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if previous is None:
-            return batch
-        kept = previous.join(batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(batch.select(*previous.columns))
-    return merge
-
-
-# -- totals kept in a stream's state store --------------------------------------
-
 def write_changes(changed: DataFrame, path: str, batch_id: int) -> None:
     """Write the totals a micro-batch changed to ``<path>/batch=<id>`` (replaced on replay)."""
     changed.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
 
 def read_changed_totals(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current totals: for every key, the value written by the latest micro-batch that changed it."""
+    """Current totals: for every key, the value written by the latest micro-batch that changed it.
+
+    Keys are compared NULL-safely, so a NULL key (such as the week of trips
+    outside the calendar) is one key.
+    """
     from tripgrid.operators.reports import first_per_group
 
     changes = spark.read.parquet(path)
