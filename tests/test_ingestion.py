@@ -87,7 +87,7 @@ def test_jdbc_append_and_parallel_scan_keep_every_value(spark):
             for i in range(20)]
     bronze = spark.createDataFrame(rows, sinks.BRONZE_SCHEMA)
     sinks.append_jdbc(bronze, url, "TRIPS_BRONZE", props, sinks.BRONZE_JDBC_TYPES)
-    sinks.append_jdbc(bronze.limit(1), url, "TRIPS_BRONZE", props)
+    sinks.append_jdbc(bronze.limit(1), url, "TRIPS_BRONZE", props, max_connections=1)
     back = sinks.read_bronze_jdbc(spark, url, "TRIPS_BRONZE", props, num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     got = sorted(tuple(r) for r in back.collect())

@@ -38,6 +38,13 @@ def test_fields_bind_by_header_name_and_empty_is_null(spark):
     ]
 
 
+def test_byte_order_mark_before_the_header_is_ignored(spark):
+    d = tempfile.mkdtemp(prefix="tripgrid-test-")
+    write(d, "a.csv", "\ufeff" + HEADER, ["Turin;POINT (7 45);POINT (8 46);21/05/2018 02:54;baba_car"])
+    got = landing.read_landed_lines(spark, d, uploads(spark, ["a.csv"])).collect()
+    assert [(r.region, r.datasource) for r in got] == [("Turin", "baba_car")]
+
+
 def test_missing_header_field_fails_the_read(spark):
     d = tempfile.mkdtemp(prefix="tripgrid-test-")
     write(d, "a.csv", "region;origin_coord;destination_coord;when;datasource", ["A;B;C;D;E"])

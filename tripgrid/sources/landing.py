@@ -91,9 +91,10 @@ def bind_by_header(numbered: DataFrame, fields: list[str] = RAW_FIELDS, files: i
     ``files`` bounds the number of files (one header row each); if unknown,
     the header table is counted before being broadcast.
     """
-    headers = numbered.filter(F.col("line_index") == 0).select(
-        "file_path", F.array(*[F.col(c) for c in POSITIONAL]).alias("_header")
-    )
+    # Header names are matched exactly, apart from a byte-order mark that some
+    # editors put at the very start of a file.
+    names = [F.regexp_replace(F.col(POSITIONAL[0]), "^\ufeff", ""), *[F.col(c) for c in POSITIONAL[1:]]]
+    headers = numbered.filter(F.col("line_index") == 0).select("file_path", F.array(*names).alias("_header"))
     positions = headers.select("file_path", *[_position(F.col("_header"), f).alias(f"_pos_{f}") for f in fields])
     small = bounded_broadcast(positions) if files is None else broadcast_within(positions, files)
     data = numbered.filter(F.col("line_index") > 0).join(small, "file_path", "left")

@@ -76,12 +76,18 @@ SILVER_JDBC_TYPES = "region VARCHAR(100), period_of_day VARCHAR(20)"
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                column_types: str | None = None, batch_size: int = 10_000) -> None:
+                column_types: str | None = None, batch_size: int = 10_000,
+                max_connections: int | None = None) -> None:
     """Append rows over JDBC, one connection per partition, in batches.
 
-    JDBC appends are at-least-once: a retried task may insert its rows again.
+    ``max_connections`` caps the number of concurrent connections (Spark
+    coalesces to that many partitions), so a large cluster does not overwhelm
+    the database.  JDBC appends are at-least-once: a retried task may insert
+    its rows again.
     """
     writer = df.write.mode("append").option("batchsize", batch_size)
+    if max_connections:
+        writer = writer.option("numPartitions", max_connections)
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, table, properties=dict(properties or {}))
