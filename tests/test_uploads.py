@@ -43,3 +43,10 @@ def test_line_order_matters_for_landed_copies(spark):
     swapped = [(2, 1, *ROWS[1][1:]), (2, 2, *ROWS[0][1:])]
     data = [(1, *r) for r in ROWS] + swapped
     assert audits.duplicate_uploads(lines(spark, data), uploads(spark, [1, 2])).count() == 0
+
+
+def test_upload_without_arrival_time_is_never_the_original(spark):
+    data = [(u, *r) for u in (1, 2) for r in ROWS]
+    arrivals = spark.createDataFrame([(2, dt.datetime(2024, 1, 2))], "upload_id bigint, uploaded_at timestamp")
+    got = [(r.upload_id, r.original_upload_id) for r in audits.duplicate_uploads(lines(spark, data), arrivals).collect()]
+    assert got == [(1, 2)]

@@ -49,13 +49,13 @@ def fingerprints(rows: DataFrame, key: str, cols: list[Column]) -> DataFrame:
 def first_of_copy_group(prints: DataFrame, uploads: DataFrame) -> DataFrame:
     """(upload_id, original_upload_id) for uploads that repeat an earlier upload.
 
-    Uploads are ordered by arrival time, then id; the original is the first
-    upload of its fingerprint group.
+    Uploads are ordered by arrival time, then id; an upload without a known
+    arrival time comes last.  The original is the first upload of its
+    fingerprint group.
     """
     ordered = prints.join(uploads.select("upload_id", "uploaded_at"), "upload_id", "left")
-    firsts = ordered.groupBy("rows", "h1", "h2").agg(
-        F.min(F.struct("uploaded_at", "upload_id")).alias("_first")
-    )
+    arrival_order = F.struct(F.col("uploaded_at").isNull().alias("unknown"), "uploaded_at", "upload_id")
+    firsts = ordered.groupBy("rows", "h1", "h2").agg(F.min(arrival_order).alias("_first"))
     return (
         ordered.join(firsts, ["rows", "h1", "h2"])
         .select("upload_id", F.col("_first.upload_id").alias("original_upload_id"))
