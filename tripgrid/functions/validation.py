@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from tripgrid.functions.points import point_is_valid
-from tripgrid.functions.times import parse_trip_time
 from tripgrid.schemas import MAX_TEXT_LENGTH
 
 # Field names in the order their failures are reported.
@@ -18,20 +16,3 @@ def text_is_valid(text: Column, max_length: int = MAX_TEXT_LENGTH) -> Column:
     Spaces and case are data, not errors: ``' A '`` is a valid region.
     """
     return F.coalesce((F.length(text) > 0) & (F.length(text) <= max_length), F.lit(False))
-
-
-def field_checks() -> dict[str, Column]:
-    """Validity of every raw field, keyed by field name."""
-    return {
-        "region": text_is_valid(F.col("region")),
-        "datasource": text_is_valid(F.col("datasource")),
-        "origin_coord": point_is_valid(F.col("origin_coord")),
-        "destination_coord": point_is_valid(F.col("destination_coord")),
-        "datetime": parse_trip_time(F.col("datetime")).isNotNull(),
-    }
-
-
-def line_reasons() -> Column:
-    """Names of the failed fields of a raw line, in reporting order; empty when valid."""
-    checks = field_checks()
-    return F.array_compact(F.array(*[F.when(~checks[name], F.lit(name)) for name in REASON_ORDER]))
