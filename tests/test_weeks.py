@@ -77,3 +77,23 @@ def test_calendar_checks_find_reversed_overlap_and_gap(spark):
                            (D(2024, 1, 20), D(2024, 1, 26), 4), (D(2024, 2, 9), D(2024, 2, 3), 6)])
     got = sorted((r.issue, r.number_of_the_week) for r in weeks.calendar_gaps_overlaps(cal).collect())
     assert got == [("gap", 4), ("gap", 6), ("overlap", 2), ("reversed", 6)]
+
+
+def test_shuffled_fallback_beyond_the_broadcast_bound_gives_the_same_counts(spark, monkeypatch):
+    from tests.helpers import data_dir
+    from tripgrid.operators import joins
+    from tripgrid.sources.tables import TripTables
+
+    tables = TripTables(spark, data_dir("odd"))
+    broadcast = sorted(map(tuple, weeks.weekly_counts(tables.bronze(), tables.calendar(), ["region"]).collect()),
+                       key=str)
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_df = weeks.weekly_counts(tables.bronze(), tables.calendar(), ["region"])
+        plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+        shuffled = sorted(map(tuple, shuffled_df.collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert shuffled == broadcast
