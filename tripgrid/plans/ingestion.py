@@ -7,7 +7,7 @@ transaction:
 2. in ``'fail'`` mode stop if any line is invalid; otherwise write the
    invalid lines, with their reasons, to quarantine;
 3. replace the batch's uploads in bronze;
-4. rebuild those uploads' silver counts from the rows just written.
+4. rebuild those uploads' silver counts from the same rows.
 
 Every table is partitioned by ``upload_id`` and written by dynamic partition
 overwrite, so rerunning any step for an upload replaces, never duplicates.
@@ -26,8 +26,8 @@ from tripgrid.operators import reports, weeks
 from tripgrid.operators.joins import bounded_broadcast
 from tripgrid.operators.lines import checked_lines, to_bronze
 from tripgrid.operators.uploads import latest_landed_upload
-from tripgrid.schemas import BRONZE_COLUMNS, RAW_FIELDS
 from tripgrid.plans.sql_common import LANDED_BRONZE_SQL, VALID_LINE_SQL, snap_sql
+from tripgrid.schemas import BRONZE_COLUMNS, RAW_FIELDS
 from tripgrid.session import scratch_path
 from tripgrid.sources import sinks
 from tripgrid.sources.landing import read_landed_lines
