@@ -75,8 +75,8 @@ def test_merge_adds_once_per_upload(spark):
     df = lines(spark, [(1, 1, *GOOD), (1, 2, *GOOD)])
     seed = ingestion.to_bronze(df)
     ingestion.write_totals(ingestion.reports.similar_trips(seed), path)
-    once = ingestion.merge_silver_batch(spark, path, df, 1).collect()
-    twice = ingestion.merge_silver_batch(spark, path, df, 1).collect()
+    once = ingestion.merge_silver_batch(spark, path, df, [1]).collect()
+    twice = ingestion.merge_silver_batch(spark, path, df).collect()
     assert [r.number_of_trips for r in once] == [4] and once == twice
 
 

@@ -25,8 +25,8 @@ CASES = [
 ]
 
 JOBS = {
-    "ingest_upload": ingestion.ingest_latest_upload,
-    "write_bronze_snapshot": ingestion.write_latest_snapshot,
+    "ingest_upload": ingestion.ingest_landed_uploads,
+    "write_bronze_snapshot": ingestion.write_landed_snapshots,
     "rebuild_silver": ingestion.rebuild_silver_job,
     "append_silver": ingestion.append_silver_job,
 }

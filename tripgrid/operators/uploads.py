@@ -186,14 +186,3 @@ def approx_lag_percentiles(lines: DataFrame, uploads: DataFrame, accuracy: int =
     return lags.groupBy("datasource").agg(F.count("*").alias("n"), pct.alias("_p")).select(
         "datasource", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"), F.col("_p")[2].alias("p99")
     )
-
-
-def latest_landed_upload(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The most recently arrived upload that has landed lines (one ``upload_id`` row).
-
-    A top-1 ordering: each partition keeps its own latest row and only those
-    are compared, instead of ordering every upload in one task.
-    """
-    landed = lines.select("upload_id").distinct()
-    arrivals = uploads.select("upload_id", "uploaded_at").join(landed, "upload_id", "left_semi")
-    return arrivals.orderBy(F.desc("uploaded_at"), F.desc("upload_id")).limit(1).select("upload_id")

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tripgrid.operators import reports, weeks
 from tripgrid.operators.joins import bounded_broadcast
 from tripgrid.operators.lines import checked_lines, to_bronze
-from tripgrid.operators.uploads import latest_landed_upload
 from tripgrid.plans.sql_common import LANDED_BRONZE_SQL, VALID_LINE_SQL, snap_sql
 from tripgrid.schemas import BRONZE_COLUMNS, RAW_FIELDS
 from tripgrid.session import scratch_path
@@ -71,6 +70,8 @@ def _write_batch(checked: DataFrame, store: TripStore, quarantine: bool) -> None
         sinks.replace_upload_partitions(_quarantine_rows(checked), store.quarantine)
     rows = _bronze_rows(checked)
     sinks.replace_upload_partitions(rows, store.bronze)
+    if store.snapshots:
+        sinks.replace_upload_partitions(rows, store.snapshots)
     sinks.replace_upload_partitions(reports.similar_trips(rows, per_upload=True), store.silver)
 
 
@@ -105,7 +106,7 @@ def ingest_upload(lines: DataFrame, upload_id: int, store: TripStore, on_invalid
     raises :class:`InvalidUploadError` and nothing is written.  Otherwise the
     upload's rows replace its bronze partition (a retry adds nothing), its
     similar-trip counts replace its silver partition, and, if
-    ``store.snapshots`` is set, its rows are also written as a snapshot at
+    ``store.snapshots`` is set, its rows also replace its snapshot at
     ``<snapshots>/upload_id=<id>``.  The input lines are never removed.
     """
     batch = lines.filter(F.col("upload_id") == F.lit(upload_id))
@@ -114,10 +115,6 @@ def ingest_upload(lines: DataFrame, upload_id: int, store: TripStore, on_invalid
         if on_invalid == "fail" and checked.filter(~F.col("valid")).limit(1).count() > 0:
             raise InvalidUploadError(f"upload {upload_id} has invalid lines; nothing was written")
         _write_batch(checked, store, quarantine=on_invalid == "quarantine")
-        if store.snapshots:
-            _bronze_rows(checked).write.mode("overwrite").parquet(
-                f"{store.snapshots.rstrip('/')}/upload_id={upload_id}"
-            )
         spark = lines.sparkSession
         return sinks.read_bronze(spark, store.bronze).filter(F.col("upload_id") == F.lit(upload_id))
     finally:
@@ -184,36 +181,43 @@ def refresh_reports(lines: DataFrame, calendar: DataFrame, store: TripStore) ->
 
 # -- merging into a totals table ----------------------------------------------------
 
-def merge_silver_batch(spark: SparkSession, totals_path: str, batch_lines: DataFrame, upload_id: int) -> DataFrame:
-    """Add one upload's similar-trip counts to the silver totals table.
+def merge_silver_batch(spark: SparkSession, totals_path: str, lines: DataFrame,
+                       upload_ids: list[int] | None = None) -> DataFrame:
+    """Add landed uploads' similar-trip counts to the silver totals table, each upload once.
 
-    The totals table keeps versions ``<totals>/version=<n>``; a merge writes
-    version ``n + 1`` (the full outer join of the current totals with the
-    batch counts) and records the upload in ``<totals>_merged``.  An upload
-    already recorded is not added again.  Readers take the highest version.
+    ``lines`` are raw landed lines; ``upload_ids`` restricts the merge to those
+    uploads (default: every upload in ``lines``).  Uploads already recorded in
+    ``<totals>_merged`` are skipped, so repeating a merge adds nothing.  The
+    totals table keeps versions ``<totals>/version=<n>``: a merge writes
+    version ``n + 1``, the full outer join of the current totals with the new
+    counts, then records its uploads.  Readers take the highest version.
     """
     merged_log = f"{totals_path.rstrip('/')}_merged"
+    batch = lines if upload_ids is None else lines.filter(F.col("upload_id").isin(list(upload_ids)))
+    if _path_exists(spark, merged_log):
+        batch = batch.join(spark.read.parquet(merged_log), "upload_id", "left_anti")
+    new_uploads = batch.select("upload_id").distinct()
+    if new_uploads.limit(1).count() == 0:
+        return read_totals(spark, totals_path)
     current = read_totals(spark, totals_path)
-    try:
-        done = spark.read.parquet(merged_log).filter(F.col("upload_id") == F.lit(upload_id)).limit(1).count() > 0
-    except Exception:
-        done = False
-    if done:
-        return current
     version = _latest_version(spark, totals_path)
-    batch = batch_lines.filter(F.col("upload_id") == F.lit(upload_id))
-    trips = to_bronze(batch)
-    counts = reports.similar_trips(trips).withColumnRenamed("number_of_trips", "_add")
+    counts = reports.similar_trips(to_bronze(batch)).withColumnRenamed("number_of_trips", "_add")
     keys = reports.SILVER_KEYS
     merged = current.join(counts, keys, "full_outer").select(
         *keys,
         (F.coalesce("number_of_trips", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("number_of_trips"),
     )
     merged.write.mode("errorifexists").parquet(f"{totals_path.rstrip('/')}/version={version + 1}")
-    spark.createDataFrame([(upload_id,)], "upload_id bigint").write.mode("append").parquet(merged_log)
+    new_uploads.write.mode("append").parquet(merged_log)
     return read_totals(spark, totals_path)
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_totals(totals: DataFrame, totals_path: str) -> None:
     """Start a totals table at version 0."""
     totals.select(*reports.SILVER_KEYS, "number_of_trips").write.mode("errorifexists").parquet(
@@ -234,33 +238,25 @@ def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
 
 # -- jobs over a folder of tables -------------------------------------------------
 
-def _latest_upload_id(tables: TripTables) -> int:
-    return int(latest_landed_upload(tables.lines(), tables.uploads()).first()[0])
+def ingest_landed_uploads(spark: SparkSession, folder: str, on_invalid: str = "fail") -> DataFrame:
+    """Ingest every landed upload into fresh tables, each upload judged on its own.
 
-
-def ingest_latest_upload(spark: SparkSession, folder: str, on_invalid: str = "fail") -> DataFrame:
-    """Ingest the most recently arrived landed upload into fresh tables.
-
-    In ``'fail'`` mode an upload with an invalid line is rejected and the
-    result is empty (nothing written).
+    In ``'fail'`` mode an upload with any invalid line is rejected as a whole
+    (none of its rows is written); the others are written to bronze, silver
+    and per-upload snapshots.  Returns the bronze rows written.
     """
-    tables = TripTables(spark, folder)
-    upload_id = _latest_upload_id(tables)
     store = TripStore(bronze=scratch_path(spark, "bronze"), silver=scratch_path(spark, "silver"),
                       quarantine=scratch_path(spark, "quarantine"), snapshots=scratch_path(spark, "snapshots"))
-    try:
-        return ingest_upload(tables.lines(), upload_id, store, on_invalid)
-    except InvalidUploadError:
-        return spark.createDataFrame([], sinks.BRONZE_SCHEMA)
+    return ingest_batch(TripTables(spark, folder).lines(), store, on_invalid)
 
 
-def write_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot of the most recently arrived landed upload's valid lines, read back."""
-    tables = TripTables(spark, folder)
-    upload_id = _latest_upload_id(tables)
-    batch = tables.lines().filter(F.col("upload_id") == F.lit(upload_id))
-    rows = to_bronze(batch)
-    return sinks.write_snapshot(rows, f"{scratch_path(spark, 'snapshot')}/upload_id={upload_id}")
+def write_landed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """A Parquet snapshot of every landed upload's valid lines, one per upload, read back.
+
+    The snapshots go to a fresh location; writing fails if it already exists.
+    """
+    rows = to_bronze(TripTables(spark, folder).lines())
+    return sinks.write_snapshot(rows, scratch_path(spark, "snapshots") + "/uploads", per_upload=True)
 
 
 def rebuild_silver_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,11 +271,6 @@ def append_silver_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- cross-check statements ----------------------------------------------------------
 
-LATEST_LANDED_UPLOAD_SQL = """
-select upload_id from uploads where upload_id in (select upload_id from trip_lines)
-order by uploaded_at desc, upload_id desc limit 1
-"""
-
 _BRONZE_COLS = ("region, datasource, origin_latitude, origin_longitude, destiny_latitude, destiny_longitude, "
                 "trip_datetime, period_of_day, upload_id")
 _SNAPPED_KEYS = ", ".join(
@@ -288,12 +279,11 @@ _SNAPPED_KEYS = ", ".join(
 
 INGEST_UPLOAD_SQL = f"""
 select {_BRONZE_COLS} from ({LANDED_BRONZE_SQL})
-where upload_id = ({LATEST_LANDED_UPLOAD_SQL})
-  and not exists (select 1 from trip_lines where upload_id = ({LATEST_LANDED_UPLOAD_SQL}) and not {VALID_LINE_SQL})
+where upload_id not in (select upload_id from trip_lines where not {VALID_LINE_SQL})
 """
 
 WRITE_BRONZE_SNAPSHOT_SQL = f"""
-select {_BRONZE_COLS} from ({LANDED_BRONZE_SQL}) where upload_id = ({LATEST_LANDED_UPLOAD_SQL})
+select {_BRONZE_COLS} from ({LANDED_BRONZE_SQL})
 """
 
 REBUILD_SILVER_SQL = f"""

@@ -28,10 +28,16 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def write_snapshot(trips: DataFrame, path: str) -> DataFrame:
-    """Write trips as a Parquet snapshot at ``path``; fail if anything is already there."""
-    trips.select(*BRONZE_COLUMNS).write.mode("errorifexists").parquet(path)
-    return trips.sparkSession.read.schema(BRONZE_SCHEMA).parquet(path)
+def write_snapshot(trips: DataFrame, path: str, per_upload: bool = False) -> DataFrame:
+    """Write trips as a Parquet snapshot at ``path``; fail if anything is already there.
+
+    With ``per_upload`` every upload gets its own ``upload_id=<id>`` folder.
+    """
+    writer = (by_upload(trips) if per_upload else trips).select(*BRONZE_COLUMNS).write.mode("errorifexists")
+    if per_upload:
+        writer = writer.partitionBy("upload_id")
+    writer.parquet(path)
+    return trips.sparkSession.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
 
 
 def by_upload(df: DataFrame) -> DataFrame:
