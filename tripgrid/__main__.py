@@ -18,6 +18,7 @@ from tripgrid.session import build_session, checkpoint_root
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m tripgrid", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="MODULE.JOB, for example stored_reports.weekly_average_by_region")
     parser.add_argument("folder", help="folder holding the trip tables as <name>.parquet")

@@ -102,10 +102,12 @@ def snap_points(lines: DataFrame) -> DataFrame:
 
 
 def parse_trip_times(lines: DataFrame) -> DataFrame:
+    """Wall-clock trip time of every line, NULL where the text is not an exact, real time."""
     return lines.select(*LINEAGE, parse_trip_time(F.col("datetime")).alias("trip_datetime"))
 
 
 def label_period_of_day(lines: DataFrame) -> DataFrame:
+    """Period of day of every line's trip time, NULL where the time does not parse."""
     return lines.select(*LINEAGE, period_of_day(parse_trip_time(F.col("datetime"))).alias("period_of_day"))
 
 
@@ -115,6 +117,7 @@ def with_reasons(lines: DataFrame) -> DataFrame:
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
+    """Per line: whether it is valid and the fields that fail, in reporting order."""
     return with_reasons(lines).select(*LINEAGE, "valid", "reasons")
 
 

@@ -31,10 +31,12 @@ def similar_trips(trips: DataFrame, per_upload: bool = False) -> DataFrame:
 
 
 def region_trip_counts(trips: DataFrame) -> DataFrame:
+    """Stored trips per exact region text."""
     return trips.groupBy("region").agg(F.count("*").alias("trips"))
 
 
 def distinct_regions(trips: DataFrame) -> DataFrame:
+    """Every distinct region text."""
     return trips.select("region").distinct()
 
 
@@ -82,6 +84,7 @@ def trips_in_regions(trips: DataFrame, regions: DataFrame | list[str]) -> DataFr
 
 
 def trips_of_datasource(trips: DataFrame, datasource: str) -> DataFrame:
+    """Trips whose datasource equals ``datasource`` exactly."""
     return trips.filter(F.col("datasource") == F.lit(datasource))
 
 
@@ -119,6 +122,7 @@ def datasource_activity(trips: DataFrame) -> DataFrame:
 
 
 def regions_per_datasource(trips: DataFrame) -> DataFrame:
+    """Trips per (datasource, region) pair."""
     return trips.groupBy("datasource", "region").agg(F.count("*").alias("trips"))
 
 
@@ -143,6 +147,7 @@ def busiest_routes_per_region(trips: DataFrame, k: int = 10) -> DataFrame:
 
 
 def region_datasource_share(trips: DataFrame) -> DataFrame:
+    """Each datasource's trips, its region's trips and its share of them."""
     pairs = regions_per_datasource(trips)
     totals = region_trip_counts(trips).withColumnRenamed("trips", "region_trips")
     return pairs.join(totals, "region").select(
@@ -170,6 +175,7 @@ def hourly_profile_by_region(trips: DataFrame) -> DataFrame:
 
 
 def trip_dates(trips: DataFrame) -> DataFrame:
+    """Trips per calendar date of the wall-clock trip time."""
     return trips.groupBy(F.to_date("trip_datetime").alias("trip_date")).agg(F.count("*").alias("trips"))
 
 

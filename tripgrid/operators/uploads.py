@@ -159,6 +159,7 @@ def arrival_lags(lines: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def late_arriving_trips(lines: DataFrame, uploads: DataFrame, days: int = 7) -> DataFrame:
+    """Valid landed lines that arrived more than ``days`` days after their trip."""
     lags = arrival_lags(lines, uploads)
     return lags.filter(F.col("lag_minutes") > days * 1440).select(
         "upload_id", "line_no", "trip_datetime", "uploaded_at", "lag_minutes"

@@ -231,6 +231,7 @@ def _latest_version(spark: SparkSession, totals_path: str) -> int:
 
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The newest version of a silver totals table."""
     version = _latest_version(spark, totals_path)
     return (spark.read.parquet(totals_path).filter(F.col("version") == F.lit(version))
             .select(*reports.SILVER_KEYS, "number_of_trips"))

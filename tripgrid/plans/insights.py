@@ -16,6 +16,7 @@ DEFAULT_CLUSTERS = 8
 
 
 def region_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Region spellings that fold to the same name (case, surrounding space, Unicode form)."""
     return analytics.region_name_variants(TripTables(spark, folder).bronze())
 
 
@@ -28,6 +29,7 @@ group by folded_region having count(*) >= 2
 
 
 def approx_distinct_cells_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct origin cells and routes per region, with exact trip counts."""
     return analytics.approx_distinct_cells_by_region(TripTables(spark, folder).bronze())
 
 
@@ -43,6 +45,7 @@ from trips_bronze group by region
 
 def sampled_weekly_average_by_region(spark: SparkSession, folder: str,
                                      fraction: float = DEFAULT_SAMPLE_FRACTION) -> DataFrame:
+    """Weekly average per region estimated from a Bernoulli sample of ``fraction``."""
     tables = TripTables(spark, folder)
     return analytics.sampled_weekly_average_by_region(tables.bronze(), tables.calendar(), fraction)
 
@@ -69,6 +72,7 @@ s as (select span.region, wk.start_date, wk.w as number_of_the_week, coalesce(c.
 
 
 def weekly_change_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-over-week change of each region's trips along the calendar's weeks."""
     tables = TripTables(spark, folder)
     return analytics.weekly_change_by_region(tables.bronze(), tables.calendar())
 
@@ -83,6 +87,7 @@ from s
 
 
 def anomalous_weeks_by_region(spark: SparkSession, folder: str, z: float = DEFAULT_Z) -> DataFrame:
+    """Weeks whose trip count is more than ``z`` standard deviations from the region's mean."""
     tables = TripTables(spark, folder)
     return analytics.anomalous_weeks_by_region(tables.bronze(), tables.calendar(), z)
 
@@ -97,11 +102,13 @@ from st where stddev > 0 and abs(trips - mean) > {DEFAULT_Z} * stddev
 
 
 def forecast_weekly_trips_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear-trend forecast of each region's next weekly trip counts."""
     tables = TripTables(spark, folder)
     return analytics.forecast_weekly_trips_by_region(tables.bronze(), tables.calendar())
 
 
 def infer_missing_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested region for landed lines without one, from their origin cell."""
     tables = TripTables(spark, folder)
     return analytics.infer_missing_regions(tables.lines(), tables.bronze())
 
@@ -118,8 +125,10 @@ from l left join m using (la, lo) where l.la is not null
 
 
 def busy_cell_hotspots(spark: SparkSession, folder: str, min_trips: int = DEFAULT_MIN_TRIPS) -> DataFrame:
+    """Connected groups of adjacent origin cells with at least ``min_trips`` trips."""
     return analytics.busy_cell_hotspots(TripTables(spark, folder).bronze(), min_trips)
 
 
 def cluster_trip_origins(spark: SparkSession, folder: str, k: int = DEFAULT_CLUSTERS) -> DataFrame:
+    """``k`` clusters of similar routes (origin and destination), with their trips and centres."""
     return analytics.cluster_trip_origins(TripTables(spark, folder).bronze(), k)

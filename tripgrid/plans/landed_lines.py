@@ -19,6 +19,7 @@ DEFAULT_LATE_DAYS = 7
 
 
 def parse_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded coordinates of every landed line's two points."""
     return ops.parse_points(TripTables(spark, folder).lines())
 
 
@@ -32,6 +33,7 @@ from trip_lines
 
 
 def snap_to_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every landed line snapped to the 0.1 degree grid from the written digits."""
     return ops.snap_points(TripTables(spark, folder).lines())
 
 
@@ -44,6 +46,7 @@ from trip_lines
 
 
 def parse_trip_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Wall-clock trip time of every landed line."""
     return ops.parse_trip_times(TripTables(spark, folder).lines())
 
 
@@ -51,6 +54,7 @@ PARSE_TRIP_TIMES_SQL = f"select upload_id, line_no, {time_sql('datetime')} as tr
 
 
 def label_period_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Period of day of every landed line."""
     return ops.label_period_of_day(TripTables(spark, folder).lines())
 
 
@@ -87,6 +91,7 @@ from (select upload_id, line_no, {_REASONS_SQL} as r from trip_lines)
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected landed lines per upload and failed field."""
     return ops.quarantine_summary(TripTables(spark, folder).lines())
 
 
@@ -109,6 +114,7 @@ from trip_lines group by datasource
 
 
 def to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trip rows of the valid landed lines, with their upload and line number."""
     return ops.to_bronze(TripTables(spark, folder).lines(), keep_line_no=True)
 
 
@@ -119,6 +125,7 @@ select upload_id, line_no, region, datasource, origin_latitude, origin_longitude
 
 
 def tag_upload_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """File name and arrival time of every landed line's upload."""
     tables = TripTables(spark, folder)
     return audits.tag_upload_lineage(tables.lines(), tables.uploads())
 
@@ -130,6 +137,7 @@ from trip_lines l left join uploads u using (upload_id)
 
 
 def upload_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed versus declared line counts of every landed upload."""
     tables = TripTables(spark, folder)
     return audits.upload_completeness(tables.lines(), tables.uploads())
 
@@ -143,6 +151,7 @@ from trip_lines l left join uploads u using (upload_id) group by upload_id, u.de
 
 
 def repeated_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line contents repeated within one landed upload."""
     return audits.repeated_trip_lines(TripTables(spark, folder).lines())
 
 
@@ -153,6 +162,7 @@ from trip_lines group by all having count(*) >= 2
 
 
 def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed uploads that repeat an earlier landed upload line for line."""
     tables = TripTables(spark, folder)
     return audits.duplicate_uploads(tables.lines(), tables.uploads())
 
@@ -171,6 +181,7 @@ select upload_id, original as original_upload_id from o where upload_id <> origi
 
 
 def late_arriving_trips(spark: SparkSession, folder: str, days: int = DEFAULT_LATE_DAYS) -> DataFrame:
+    """Valid landed lines that arrived more than ``days`` days after their trip."""
     tables = TripTables(spark, folder)
     return audits.late_arriving_trips(tables.lines(), tables.uploads(), days)
 
@@ -188,6 +199,7 @@ where lag_minutes > {DEFAULT_LATE_DAYS} * 1440
 
 
 def partially_ingested_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads with both stored rows and landed lines, with the counts a repair needs."""
     tables = TripTables(spark, folder)
     return audits.partially_ingested_uploads(tables.lines(), tables.bronze())
 
@@ -201,11 +213,13 @@ select upload_id, stored_rows, landed_lines, valid_lines from s join l using (up
 
 
 def approx_lag_percentiles_by_datasource(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile arrival lag per datasource."""
     tables = TripTables(spark, folder)
     return audits.approx_lag_percentiles(tables.lines(), tables.uploads())
 
 
 def dedupe_reuploaded_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips with the rows of re-uploaded copies left out."""
     tables = TripTables(spark, folder)
     return audits.dedupe_reuploaded_trips(tables.bronze(), tables.uploads())
 

@@ -16,16 +16,19 @@ TIME_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
 
 
 def point_part_sql(p: str, group: int) -> str:
+    """Number text of one axis of a point, NULL when the point is malformed."""
     return f"(case when regexp_full_match({p}, '{POINT_RE}') then regexp_extract({p}, '{POINT_RE}', {group}) end)"
 
 
 def point_ok_sql(p: str) -> str:
+    """Whether a point text is an exact ``POINT (x y)`` with two finite numbers."""
     a = f"try_cast({point_part_sql(p, 1)} as double)"
     b = f"try_cast({point_part_sql(p, 2)} as double)"
     return f"coalesce(isfinite({a}) and isfinite({b}), false)"
 
 
 def snap_text_sql(t: str) -> str:
+    """A written number rounded to one decimal, half away from zero."""
     return (f"(coalesce(round(try_cast({t} as decimal(38,30)), 1)::double, "
             f"round(try_cast({t} as double), 1)) + 0.0)")
 
@@ -37,19 +40,23 @@ def coord_sql(p: str, axis: str) -> str:
 
 
 def raw_coord_sql(p: str, axis: str) -> str:
+    """Unrounded latitude or longitude of a point text, NULL if invalid."""
     group = 2 if axis == "lat" else 1
     return f"(case when {point_ok_sql(p)} then try_cast({point_part_sql(p, group)} as double) end)"
 
 
 def time_sql(t: str) -> str:
+    """Wall-clock time of an exact ``dd/MM/yyyy HH:mm`` text, else NULL."""
     return f"(case when regexp_full_match({t}, '{TIME_RE}') then try_strptime({t}, '%d/%m/%Y %H:%M') end)"
 
 
 def text_ok_sql(t: str) -> str:
+    """Whether a text is present, non-empty and at most 100 characters."""
     return f"coalesce(length({t}) between 1 and 100, false)"
 
 
 def period_sql(ts: str) -> str:
+    """Period-of-day label of a time."""
     return (f"(case when hour({ts}) <= 5 then 'Dawn' when hour({ts}) <= 11 then 'Morning' "
             f"when hour({ts}) <= 17 then 'Afternoon' when hour({ts}) <= 23 then 'Night' end)")
 

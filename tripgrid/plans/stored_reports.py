@@ -43,6 +43,7 @@ from trips_bronze group by all
 # -- counts and rankings ------------------------------------------------------
 
 def region_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips per exact region text."""
     return reports.region_trip_counts(TripTables(spark, folder).bronze())
 
 
@@ -50,6 +51,7 @@ REGION_TRIP_COUNTS_SQL = "select region, count(*) as trips from trips_bronze gro
 
 
 def distinct_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct region text in the stored trips."""
     return reports.distinct_regions(TripTables(spark, folder).bronze())
 
 
@@ -57,6 +59,7 @@ DISTINCT_REGIONS_SQL = "select distinct region from trips_bronze"
 
 
 def top_regions(spark: SparkSession, folder: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The ``k`` regions with most trips, ranked, ties to the smaller region text."""
     return reports.top_regions(TripTables(spark, folder).bronze(), k)
 
 
@@ -69,6 +72,7 @@ select region, trips, rank::int as rank from (
 
 
 def latest_trip_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's most recent stored trip."""
     return reports.latest_trip_per_region(TripTables(spark, folder).bronze())
 
 
@@ -96,6 +100,7 @@ select * from trips_bronze where region in (
 
 
 def trips_of_datasource(spark: SparkSession, folder: str, datasource: str = DEFAULT_DATASOURCE) -> DataFrame:
+    """Stored trips reported by ``datasource`` (exact text)."""
     return reports.trips_of_datasource(TripTables(spark, folder).bronze(), datasource)
 
 
@@ -103,6 +108,7 @@ TRIPS_OF_DATASOURCE_SQL = f"select * from trips_bronze where datasource = '{DEFA
 
 
 def regions_for_datasource(spark: SparkSession, folder: str, datasource: str = DEFAULT_DATASOURCE) -> DataFrame:
+    """Regions where ``datasource`` has reported trips."""
     return reports.regions_for_datasource(TripTables(spark, folder).bronze(), datasource)
 
 
@@ -110,6 +116,7 @@ REGIONS_FOR_DATASOURCE_SQL = f"select distinct region from trips_bronze where da
 
 
 def latest_datasource_in_top_regions(spark: SparkSession, folder: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The datasource of the latest trip in each of the ``k`` busiest regions."""
     return reports.latest_datasource_in_top_regions(TripTables(spark, folder).bronze(), k)
 
 
@@ -122,6 +129,7 @@ qualify row_number() over (partition by region order by trip_datetime desc, data
 
 
 def datasource_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last trip, regions and trips of every datasource."""
     return reports.datasource_activity(TripTables(spark, folder).bronze())
 
 
@@ -133,6 +141,7 @@ from trips_bronze group by datasource
 
 
 def regions_per_datasource(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per datasource and region."""
     return reports.regions_per_datasource(TripTables(spark, folder).bronze())
 
 
@@ -140,6 +149,7 @@ REGIONS_PER_DATASOURCE_SQL = "select datasource, region, count(*) as trips from
 
 
 def latest_datasource_all_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every region's latest trip time, its datasource and the region's trips."""
     return reports.latest_datasource_all_regions(TripTables(spark, folder).bronze())
 
 
@@ -152,6 +162,7 @@ qualify row_number() over (partition by region order by trip_datetime desc, data
 
 
 def busiest_routes_per_region(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most travelled snapped routes in each region."""
     return reports.busiest_routes_per_region(TripTables(spark, folder).bronze(), k)
 
 
@@ -164,6 +175,7 @@ qualify rank <= 10
 
 
 def region_datasource_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each datasource's share of its region's trips."""
     return reports.region_datasource_share(TripTables(spark, folder).bronze())
 
 
@@ -175,6 +187,7 @@ from trips_bronze group by region, datasource
 
 
 def period_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's trips split over the four periods of the day."""
     return reports.period_mix_by_region(TripTables(spark, folder).bronze())
 
 
@@ -189,6 +202,7 @@ from trips_bronze group by region
 
 
 def hourly_profile_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per region, day of week and hour."""
     return reports.hourly_profile_by_region(TripTables(spark, folder).bronze())
 
 
@@ -200,6 +214,7 @@ from trips_bronze group by all
 
 
 def trip_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips per calendar date."""
     return reports.trip_dates(TripTables(spark, folder).bronze())
 
 
@@ -217,6 +232,7 @@ SCAN_BRONZE_SQL = "select * from trips_bronze"
 # -- boxes ------------------------------------------------------------------------
 
 def normalize_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered bounds of every stored bounding box."""
     return spatial.normalize_boxes(TripTables(spark, folder).boxes())
 
 
@@ -238,6 +254,7 @@ def _box_sql(lat1: float, lon1: float, lat2: float, lon2: float) -> str:
 
 
 def trips_in_box(spark: SparkSession, folder: str, box: tuple[float, float, float, float] = DEFAULT_BOX) -> DataFrame:
+    """Stored trips with both ends in the box, edges included."""
     return spatial.filter_box(TripTables(spark, folder).bronze(), *box)
 
 
@@ -288,6 +305,7 @@ from bounding_boxes left join avgs using (box_id)
 # -- weekly ---------------------------------------------------------------------
 
 def attach_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored trip with each calendar week containing its date (or NULL week columns)."""
     tables = TripTables(spark, folder)
     return weeks.attach_week(tables.bronze(), tables.calendar())
 
@@ -300,6 +318,7 @@ from trips_bronze t left join days on cast(t.trip_datetime as date) = days.d
 
 
 def weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips per week number, NULL for dates outside the calendar."""
     tables = TripTables(spark, folder)
     return weeks.weekly_counts(tables.bronze(), tables.calendar())
 
@@ -312,6 +331,7 @@ from trips_bronze t left join days on cast(t.trip_datetime as date) = days.d gro
 
 
 def weekly_counts_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips per region and week number."""
     tables = TripTables(spark, folder)
     return weeks.weekly_counts(tables.bronze(), tables.calendar(), ["region"])
 
@@ -356,6 +376,7 @@ WEEKLY_AVERAGE_BY_REGION_FOLDED_SQL = weekly_average_sql(
 
 
 def weekly_counts_by_datasource(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips per datasource and week number, with the datasource's weekly average."""
     tables = TripTables(spark, folder)
     counts = weeks.weekly_counts(tables.bronze(), tables.calendar(), ["datasource"])
     averages = weeks.weekly_average(counts, ["datasource"], name="weekly_average")
@@ -374,6 +395,7 @@ from w
 
 
 def trips_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips per date for dates in no calendar week."""
     tables = TripTables(spark, folder)
     return weeks.trips_outside_calendar(tables.bronze(), tables.calendar())
 
@@ -402,6 +424,7 @@ from trips_bronze t left join days on cast(t.trip_datetime as date) = days.d gro
 
 
 def calendar_gaps_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Reversed rows, overlaps and gaps in the reporting calendar."""
     return weeks.calendar_gaps_overlaps(TripTables(spark, folder).calendar())
 
 

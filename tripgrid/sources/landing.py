@@ -119,5 +119,6 @@ def read_landed_lines(spark: SparkSession, path: str, uploads: DataFrame, sep: s
 
 
 def attach_upload_ids(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Replace each line's file name by its upload id, keeping the raw fields."""
     files = bounded_broadcast(uploads.select("file_name", "upload_id"))
     return lines.join(files, "file_name", "left").select("upload_id", "line_no", *RAW_FIELDS)

@@ -62,14 +62,17 @@ def append_partitioned(df: DataFrame, path: str) -> None:
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """A bronze table written by tripgrid, with its stored schema."""
     return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """A per-upload silver table written by tripgrid."""
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """A quarantine table written by tripgrid."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 

@@ -12,10 +12,12 @@ from tripgrid.schemas import BRONZE_COLUMNS, CALENDAR_COLUMNS, RAW_FIELDS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` of ``folder``, as stored."""
     return spark.read.parquet(table_path(folder, name))
 
 
