@@ -1,6 +1,6 @@
 """Every job with a cross-check statement gives the same rows as the statement.
 
-Runs on the smallest scale and on the deliberately dirty copy of the tables
+Runs on the two smaller scales and on the deliberately dirty copy of the tables
 (nulls, repeated rows and keys, overlapping calendar rows).
 """
 
@@ -32,7 +32,7 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("module,job", CASES, ids=[c[1] for c in CASES])
 def test_job_matches_statement(spark, folder_name, module, job):
     folder = data_dir(folder_name)
