@@ -127,3 +127,17 @@ def test_lag_percentiles_are_within_one_percent_of_the_exact_rank(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(lags) if v == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_anomaly_bound_is_decided_exactly(spark):
+    # Weeks [17, 0 x 16, 19]: the last week scores exactly 3 (306^2 == 9 * 10404).
+    cal = spark.createDataFrame(
+        [(dt.date(2024, 1, 7) + dt.timedelta(days=7 * i), dt.date(2024, 1, 13) + dt.timedelta(days=7 * i), i + 1)
+         for i in range(18)], "start_date date, end_date date, number_of_the_week int")
+    first, last = dt.datetime(2024, 1, 8), dt.datetime(2024, 1, 8) + dt.timedelta(days=7 * 17)
+    rows = [("R", "s", 0.0, 0.0, 0.0, 0.0, first, "Dawn", 1)] * 17
+    rows += [("R", "s", 0.0, 0.0, 0.0, 0.0, last, "Dawn", 1)] * 19
+    trips = bronze(spark, rows)
+    assert analytics.anomalous_weeks_by_region(trips, cal, z=3.0).count() == 0
+    flagged = analytics.anomalous_weeks_by_region(trips, cal, z=2.99).collect()
+    assert [(r.number_of_the_week, r.trips) for r in flagged] == [(18, 19)]

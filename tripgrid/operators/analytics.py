@@ -7,6 +7,7 @@ that grows with the data is a single partially-aggregated scan.
 
 from __future__ import annotations
 
+import decimal
 import unicodedata
 
 import pandas as pd
@@ -99,12 +100,24 @@ def anomalous_weeks_by_region(trips: DataFrame, calendar: DataFrame, z: float =
 
     The series includes zero-trip weeks between a region's first and last
     active week.  Each window partition is one region's series, whose length is
-    bounded by the calendar.
+    bounded by the calendar.  The test is decided exactly: with ``n`` weeks,
+    ``S`` the sum and ``Q`` the sum of squares of the counts,
+    ``|trips - mean| > z * stddev`` is ``(n*trips - S)^2 > z^2 * (n*Q - S^2)``,
+    evaluated in decimals, because a sparse series often sits exactly on the
+    bound where floating-point rounding would decide.
     """
     series = weeks.week_series(trips, calendar, ["region"])
     w = Window.partitionBy("region")
-    stats = series.select("*", F.avg("trips").over(w).alias("mean"), F.stddev_pop("trips").over(w).alias("stddev"))
-    flagged = stats.filter((F.col("stddev") > 0) & (F.abs(F.col("trips") - F.col("mean")) > F.lit(z) * F.col("stddev")))
+    exact = "decimal(38,0)"
+    stats = series.select(
+        "*", F.avg("trips").over(w).alias("mean"), F.stddev_pop("trips").over(w).alias("stddev"),
+        F.count("*").over(w).cast(exact).alias("_n"), F.sum("trips").over(w).cast(exact).alias("_s"),
+        F.sum(F.col("trips") * F.col("trips")).over(w).cast(exact).alias("_q"),
+    )
+    z_squared = F.lit(str(decimal.Decimal(str(z)) ** 2)).cast("decimal(38,10)")
+    spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
+    deviation = F.col("_n") * F.col("trips").cast(exact) - F.col("_s")
+    flagged = stats.filter((spread > 0) & (deviation * deviation > z_squared * spread))
     return flagged.select(
         "region", "start_date", weeks.WEEK, "trips", "mean", "stddev",
         ((F.col("trips") - F.col("mean")) / F.col("stddev")).alias("score"),

@@ -95,9 +95,13 @@ def anomalous_weeks_by_region(spark: SparkSession, folder: str, z: float = DEFAU
 ANOMALOUS_WEEKS_BY_REGION_SQL = f"""
 with {_WEEK_SERIES_SQL},
 st as (select *, avg(trips) over (partition by region) as mean,
-              stddev_pop(trips) over (partition by region) as stddev from s)
+              stddev_pop(trips) over (partition by region) as stddev,
+              count(*) over (partition by region)::hugeint as n,
+              sum(trips) over (partition by region)::hugeint as s1,
+              sum(trips * trips) over (partition by region)::hugeint as s2 from s)
 select region, start_date, number_of_the_week, trips, mean, stddev, (trips - mean) / stddev as score
-from st where stddev > 0 and abs(trips - mean) > {DEFAULT_Z} * stddev
+from st where n * s2 - s1 * s1 > 0
+  and (n * trips - s1) * (n * trips - s1) > {int(DEFAULT_Z ** 2)} * (n * s2 - s1 * s1)
 """
 
 
