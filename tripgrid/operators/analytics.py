@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tripgrid.functions.points import snap, snapped_point
 from tripgrid.operators import weeks
+from tripgrid.operators.joins import bounded_broadcast
 from tripgrid.operators.reports import first_per_group
 from tripgrid.schemas import COORDINATES
 
@@ -167,13 +168,22 @@ def region_by_origin_cell(trips: DataFrame) -> DataFrame:
 
 
 def infer_missing_regions(lines: DataFrame, trips: DataFrame) -> DataFrame:
-    """Suggested region for landed lines without one, from the region owning their origin cell."""
+    """Suggested region for landed lines without one, from the region owning their origin cell.
+
+    Only the cells of such lines are needed, so stored trips are first cut to
+    those cells with a semi join against the (size-checked) candidate cells;
+    the per-cell vote then aggregates just those trips.
+    """
     missing = F.col("region").isNull() | F.col("region").rlike(r"^\s*$")
     lat, lon = snapped_point(F.col("origin_coord"))
     candidates = lines.filter(missing).select(
         "upload_id", "line_no", lat.alias("cell_latitude"), lon.alias("cell_longitude")
     ).filter(F.col("cell_latitude").isNotNull())
-    model = region_by_origin_cell(trips)
+    cells = bounded_broadcast(candidates.select("cell_latitude", "cell_longitude").distinct())
+    stored = trips.withColumns({
+        "cell_latitude": snap(F.col("origin_latitude")), "cell_longitude": snap(F.col("origin_longitude")),
+    }).join(cells, ["cell_latitude", "cell_longitude"], "left_semi")
+    model = region_by_origin_cell(stored)
     return candidates.join(model, ["cell_latitude", "cell_longitude"], "left").select(
         "upload_id", "line_no", F.col("region").alias("suggested_region"), "support"
     )
