@@ -39,21 +39,19 @@ def signs(text: str) -> dict[str, list[bool]]:
     """Which signs of each fault a text shows."""
     words = text.split()
     n, counts = max(len(words), 1), Counter(words)
-    letters = sum(map(str.isalpha, text)) or 1
-    insults = [w for w in WORD.findall(text.lower()) if w in INSULTS]
     raw = text.encode("utf-8", "replace")
     return {
         "clutter": [
             sum(text.count(c) for c in "#*$%&|<>{}~^") > 0.02 * len(text),
-            sum(map(str.isupper, text)) > 0.5 * letters,
+            sum(map(str.isupper, words)) > 0.5 * n + 2,
             text.count("!") > 0.2 * n,
             sum(a == b for a, b in zip(words, words[1:])) > 0.1 * n,
-            max(counts.values(), default=0) > 0.2 * n,
+            max(counts.values(), default=0) > 0.2 * n + 2,
             sum(not any(map(str.isalnum, w)) for w in counts.elements()) > 0.15 * n,
-            len(words) < 5,
+            not words,
             len(zlib.compress(raw, 1)) < 0.2 * len(raw),
         ],
-        "abuse": [len(insults) > 0, len(insults) > 1, len(set(insults)) > 1],
+        "abuse": [not INSULTS.isdisjoint(WORD.findall(text.lower()))],
     }
 
 
@@ -119,7 +117,7 @@ def train(docs: DataFrame, ratings: DataFrame) -> dict[str, np.ndarray]:
         table = np.array([[p >> i & 1 for i in range(n_signs)] + [r] for p, r in zip(patterns["fired"], patterns["rated"])]).reshape(-1, n_signs + 1)
         chances = dict(zip(zip(patterns["fired"], patterns["rated"]), fault_chances(table, patterns["n"].to_numpy(float))))
         targets = np.array([chances[p, r] for p, r in zip(sample[fault], sample[f"rated_{fault}"].fillna(-1).astype(int))])
-        weights[fault] = fit(rows, np.stack([1 - targets, targets], axis=1), DIMS, rate=0.2, l1=0.5).astype(np.float32)
+        weights[fault] = fit(rows, np.stack([1 - targets, targets], axis=1), DIMS, rate=0.1, l1=1.0, passes=5).astype(np.float32)
     return weights
 
 
