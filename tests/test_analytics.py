@@ -90,7 +90,7 @@ def test_clusters_cover_every_trip(spark):
     folder = data_dir("sf0.01")
     clusters = insights.cluster_trip_origins(spark, folder, k=4).collect()
     _, rows = duckdb_result(folder, "select count(*) from trips_bronze")
-    assert len(clusters) == 4 and sum(r.trips for r in clusters) == rows[0][0]
+    assert len({r.cluster for r in clusters}) == 4 and sum(r.trips for r in clusters) == rows[0][0]
 
 
 def test_missing_region_suggestion_prefers_the_busiest_region(spark):

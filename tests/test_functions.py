@@ -18,7 +18,7 @@ def one_column(spark, values, name="t"):
 
 
 @pytest.mark.parametrize("text,lon,lat", [
-    ("POINT (14.4973794438195 50.00136875782316)", 14.4973794438195, 50.00136875782316),
+    ("POINT (21.053418267 52.229107734)", 21.053418267, 52.229107734),
     ("POINT (-70.66 -33.44)", -70.66, -33.44),
     ("POINT (+1.5e-3 2.)", 0.0015, 2.0),
     ("POINT (.5 1)", 0.5, 1.0),
@@ -57,7 +57,7 @@ def test_stored_float_artefacts_snap_to_the_same_cell(spark):
 
 
 @pytest.mark.parametrize("text,expected", [
-    ("28/05/2018 09:03", dt.datetime(2018, 5, 28, 9, 3)),
+    ("02/11/2023 18:20", dt.datetime(2023, 11, 2, 18, 20)),
     ("29/03/2020 02:30", dt.datetime(2020, 3, 29, 2, 30)),
     ("29/02/2024 23:59", dt.datetime(2024, 2, 29, 23, 59)),
     ("30/02/2024 10:00", None), ("31/02/2020 09:03", None), ("3/2/2024 9:03", None),

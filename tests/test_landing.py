@@ -27,22 +27,22 @@ def uploads(spark, names):
 
 def test_fields_bind_by_header_name_and_empty_is_null(spark):
     d = tempfile.mkdtemp(prefix="tripgrid-test-")
-    write(d, "a.csv", HEADER, ["Turin;POINT (7 45);POINT (8 46);21/05/2018 02:54;baba_car", " Turin ;;POINT (1 2);;x"])
+    write(d, "a.csv", HEADER, ["Norvale;POINT (3 61);POINT (4 62);14/03/2024 07:45;city_cab", " Norvale ;;POINT (1 2);;x"])
     write(d, "b.csv", "datasource;datetime;region;destination_coord;origin_coord",
-          ["funny_car;28/05/2018 09:03;Prague;POINT (3 4);POINT (1 2)"])
+          ["hill_bus;02/11/2023 18:20;Eskby;POINT (3 4);POINT (1 2)"])
     got = landing.read_landed_lines(spark, d, uploads(spark, ["a.csv", "b.csv"])).orderBy("upload_id", "line_no").collect()
     assert [tuple(r) for r in got] == [
-        (1, 1, "Turin", "POINT (7 45)", "POINT (8 46)", "21/05/2018 02:54", "baba_car"),
-        (1, 2, " Turin ", None, "POINT (1 2)", None, "x"),
-        (2, 1, "Prague", "POINT (1 2)", "POINT (3 4)", "28/05/2018 09:03", "funny_car"),
+        (1, 1, "Norvale", "POINT (3 61)", "POINT (4 62)", "14/03/2024 07:45", "city_cab"),
+        (1, 2, " Norvale ", None, "POINT (1 2)", None, "x"),
+        (2, 1, "Eskby", "POINT (1 2)", "POINT (3 4)", "02/11/2023 18:20", "hill_bus"),
     ]
 
 
 def test_byte_order_mark_before_the_header_is_ignored(spark):
     d = tempfile.mkdtemp(prefix="tripgrid-test-")
-    write(d, "a.csv", "\ufeff" + HEADER, ["Turin;POINT (7 45);POINT (8 46);21/05/2018 02:54;baba_car"])
+    write(d, "a.csv", "\ufeff" + HEADER, ["Norvale;POINT (3 61);POINT (4 62);14/03/2024 07:45;city_cab"])
     got = landing.read_landed_lines(spark, d, uploads(spark, ["a.csv"])).collect()
-    assert [(r.region, r.datasource) for r in got] == [("Turin", "baba_car")]
+    assert [(r.region, r.datasource) for r in got] == [("Norvale", "city_cab")]
 
 
 def test_missing_header_field_fails_the_read(spark):

@@ -78,11 +78,11 @@ def test_ingest_files_reads_a_landed_file_and_keeps_it(spark):
     path = os.path.join(landing, "trips_2024_01_01.csv")
     with open(path, "w") as f:
         f.write("datasource;region;origin_coord;destination_coord;datetime\n")
-        f.write("funny_car;Prague;POINT (14.49 50.0);POINT (14.43 50.04);28/05/2018 09:03\n")
+        f.write("hill_bus;Eskby;POINT (5.31 60.39);POINT (5.22 60.29);02/11/2023 18:20\n")
     uploads = spark.createDataFrame([(9, "trips_2024_01_01.csv")], "upload_id bigint, file_name string")
     store = ingestion.TripStore(bronze=f"{root}/b", silver=f"{root}/s", quarantine=f"{root}/q")
     rows = ingestion.ingest_files(spark, landing, uploads, store).collect()
-    assert [(r.region, r.datasource, r.origin_longitude, r.upload_id) for r in rows] == [("Prague", "funny_car", 14.5, 9)]
+    assert [(r.region, r.datasource, r.origin_longitude, r.upload_id) for r in rows] == [("Eskby", "hill_bus", 5.3, 9)]
     assert os.path.exists(path)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from tripgrid.session import build_session, checkpoint_root
+from tripgrid.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -25,12 +25,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--master", help="Spark master, for runs outside spark-submit")
+    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate tables, unless Spark's settings name one")
     args = parser.parse_args(argv)
 
     module_name, _, job_name = args.job.partition(".")
     job = getattr(importlib.import_module(f"tripgrid.plans.{module_name}"), job_name)
-    spark = build_session(master=args.master)
-    checkpoint_root(spark)
+    spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
     result = job(spark, args.folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, functions as F
 # A decimal number with optional sign, fraction and exponent.  NaN, infinity
 # words and hexadecimal forms are not numbers here.
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-POINT_PATTERN = rf"^POINT \(({NUMBER}) ({NUMBER})\)$"
+POINT_PATTERN = rf"^POINT \(({NUMBER}) ({NUMBER})\)\z"
 
 # Grid precision: coordinates are snapped to one decimal place.
 GRID_DECIMALS = 1

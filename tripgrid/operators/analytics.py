@@ -113,7 +113,7 @@ def anomalous_weeks_by_region(trips: DataFrame, calendar: DataFrame, z: float =
     stats = series.select(
         "*", F.avg("trips").over(w).alias("mean"), F.stddev_pop("trips").over(w).alias("stddev"),
         F.count("*").over(w).cast(exact).alias("_n"), F.sum("trips").over(w).cast(exact).alias("_s"),
-        F.sum(F.col("trips") * F.col("trips")).over(w).cast(exact).alias("_q"),
+        F.sum(F.col("trips").cast("decimal(19,0)") * F.col("trips").cast("decimal(19,0)")).over(w).cast(exact).alias("_q"),
     )
     z_squared = F.lit(str(decimal.Decimal(str(z)) ** 2)).cast("decimal(38,10)")
     spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
@@ -125,23 +125,27 @@ def anomalous_weeks_by_region(trips: DataFrame, calendar: DataFrame, z: float =
     )
 
 
-def forecast_weekly_trips_by_region(trips: DataFrame, calendar: DataFrame, horizon: int = 4,
-                                    history: int = 12) -> DataFrame:
-    """Least-squares linear trend over each region's last ``history`` weeks, projected ``horizon`` weeks on.
+def forecast_weekly_trips_by_region(trips: DataFrame, calendar: DataFrame, horizon: int = 4) -> DataFrame:
+    """Least-squares linear trend over each region's whole weekly history, projected ``horizon`` weeks on.
 
-    The fit needs only five sums per region, computed as one aggregation over
-    the weekly series; forecasts are clipped at zero.
+    Every region's history runs to the last week with trips anywhere, so a region that
+    fell silent counts zeros since then and all forecasts start from the same week.  The
+    fit needs only five sums per region; forecasts are clipped at zero.
     """
     series = weeks.week_series(trips, calendar, ["region"])
-    last = series.groupBy("region").agg(F.max("week_index").alias("_last"),
-                                        F.max("start_date").alias("_last_start"))
-    recent = series.join(last, "region").filter(F.col("week_index") > F.col("_last") - history)
-    x = (F.col("week_index") - F.col("_last")).cast("double")
+    newest = series.agg(F.max(F.struct("week_index", "start_date")).alias("week")).first()["week"]
+    last, last_start = newest or (0, None)
+    x = (F.col("week_index") - last).cast("double")
     y = F.col("trips").cast("double")
-    fit = recent.groupBy("region", "_last_start").agg(
+    fit = series.groupBy("region").agg(
         F.count("*").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
-    )
+        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"), (last - F.max("week_index")).alias("silent"),
+    ).withColumns({
+        # The silent weeks lie at 0, -1, ... and have no trips.
+        "n": F.col("n") + F.col("silent"),
+        "sx": F.col("sx") - F.col("silent") * (F.col("silent") - 1) / 2,
+        "sxx": F.col("sxx") + F.col("silent") * (F.col("silent") - 1) * (2 * F.col("silent") - 1) / 6,
+    }).withColumn("_last_start", F.lit(last_start).cast("date"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     fit = fit.withColumn("slope", slope).withColumn(
@@ -195,7 +199,7 @@ def _cell_index(value: Column) -> Column:
     return F.round(value * 10).cast("int")
 
 
-def busy_cell_hotspots(trips: DataFrame, min_trips: int = 500, max_rounds: int = 200) -> DataFrame:
+def busy_cell_hotspots(trips: DataFrame, min_trips: int = 500) -> DataFrame:
     """Group adjacent busy origin cells (eight neighbours) into connected hotspots.
 
     Connected components are found by min-label propagation over the busy-cell
@@ -224,7 +228,7 @@ def busy_cell_hotspots(trips: DataFrame, min_trips: int = 500, max_rounds: int =
     edges = probes.join(cells.select(F.col("cell").alias("dst"), "i", "j"), ["i", "j"]).select("src", "dst")
     edges = edges.checkpoint()
     labels = cells.select("cell", F.col("cell").alias("label"))
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         pushed = edges.join(labels, edges.src == labels.cell).select(F.col("dst").alias("cell"), "label")
         spread = labels.unionByName(pushed).groupBy("cell").agg(F.min("label").alias("label"))
         parent = spread.select(F.col("cell").alias("label"), F.col("label").alias("jump"))
@@ -254,7 +258,7 @@ def cluster_trip_origins(trips: DataFrame, k: int = 8, seed: int = 7, max_iter:
     Trips are first reduced to snapped routes with their trip counts, which
     become k-means weights: the clustering objective over trips is unchanged
     but each iteration scans the much smaller route table.  Returns one row
-    per cluster with its trips, routes and centre.
+    per route with its trips, its cluster and the cluster's centre.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -266,11 +270,10 @@ def cluster_trip_origins(trips: DataFrame, k: int = 8, seed: int = 7, max_iter:
     model = KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="weight", featuresCol="features",
                    predictionCol="cluster").fit(features)
     assigned = model.transform(features)
-    centres = assigned.groupBy("cluster").agg(
-        F.sum("weight").cast("long").alias("trips"), F.count("*").alias("routes"),
-        *[(F.sum(F.col(c) * F.col("weight")) / F.sum("weight")).alias(f"centre_{c}") for c in COORDINATES],
-    )
-    return centres
+    centres = trips.sparkSession.createDataFrame(
+        [(i, *map(float, centre)) for i, centre in enumerate(model.clusterCenters())],
+        ", ".join(["cluster int", *(f"centre_{c} double" for c in COORDINATES)]))
+    return assigned.select("cluster", *COORDINATES, F.col("weight").cast("long").alias("trips")).join(F.broadcast(centres), "cluster")
 
 
 __all__ = [

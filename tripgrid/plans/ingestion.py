@@ -188,27 +188,30 @@ def merge_silver_batch(spark: SparkSession, totals_path: str, lines: DataFrame,
     ``lines`` are raw landed lines; ``upload_ids`` restricts the merge to those
     uploads (default: every upload in ``lines``).  Uploads already recorded in
     ``<totals>_merged`` are skipped, so repeating a merge adds nothing.  The
-    totals table keeps versions ``<totals>/version=<n>``: a merge writes
-    version ``n + 1``, the full outer join of the current totals with the new
-    counts, then records its uploads.  Readers take the highest version.
+    totals table keeps versions ``<totals>/version=<n>``: a merge records its
+    uploads under a new version number, then writes that version, the full outer
+    join of the current totals with the new counts.  Readers take the highest
+    complete version, and uploads count as merged only if their version is
+    complete, so a merge that stopped half-way can be repeated.
     """
     merged_log = f"{totals_path.rstrip('/')}_merged"
     batch = lines if upload_ids is None else lines.filter(F.col("upload_id").isin(list(upload_ids)))
     if _path_exists(spark, merged_log):
-        batch = batch.join(spark.read.parquet(merged_log), "upload_id", "left_anti")
+        merged_before = spark.read.parquet(merged_log).filter(F.col("version").isin(_versions(spark, totals_path, complete=True)))
+        batch = batch.join(merged_before, "upload_id", "left_anti")
     new_uploads = batch.select("upload_id").distinct()
     if new_uploads.limit(1).count() == 0:
         return read_totals(spark, totals_path)
     current = read_totals(spark, totals_path)
-    version = _latest_version(spark, totals_path)
+    version = max(_versions(spark, totals_path)) + 1
     counts = reports.similar_trips(to_bronze(batch)).withColumnRenamed("number_of_trips", "_add")
     keys = reports.SILVER_KEYS
     merged = current.join(counts, keys, "full_outer").select(
         *keys,
         (F.coalesce("number_of_trips", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("number_of_trips"),
     )
-    merged.write.mode("errorifexists").parquet(f"{totals_path.rstrip('/')}/version={version + 1}")
-    new_uploads.write.mode("append").parquet(merged_log)
+    new_uploads.withColumn("version", F.lit(version)).write.mode("append").parquet(merged_log)
+    merged.write.mode("errorifexists").parquet(f"{totals_path.rstrip('/')}/version={version}")
     return read_totals(spark, totals_path)
 
 
@@ -225,16 +228,18 @@ def write_totals(totals: DataFrame, totals_path: str) -> None:
     )
 
 
-def _latest_version(spark: SparkSession, totals_path: str) -> int:
-    versions = spark.read.parquet(totals_path).select(F.max("version")).first()[0]
-    return int(versions)
+def _versions(spark: SparkSession, totals_path: str, complete: bool = False) -> list[int]:
+    """The version numbers of a totals table, or those of the complete ones."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{totals_path.rstrip('/')}/version=*" + "/_SUCCESS" * complete)
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [f.getPath().getParent() if complete else f.getPath() for f in found]
+    return [int(folder.getName().removeprefix("version=")) for folder in folders]
 
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The newest version of a silver totals table."""
-    version = _latest_version(spark, totals_path)
-    return (spark.read.parquet(totals_path).filter(F.col("version") == F.lit(version))
-            .select(*reports.SILVER_KEYS, "number_of_trips"))
+    """The newest complete version of a silver totals table."""
+    version = max(_versions(spark, totals_path, complete=True))
+    return spark.read.parquet(f"{totals_path.rstrip('/')}/version={version}").select(*reports.SILVER_KEYS, "number_of_trips")
 
 
 # -- jobs over a folder of tables -------------------------------------------------

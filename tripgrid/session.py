@@ -8,7 +8,6 @@ test) does tripgrid create a private folder and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,13 +15,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tripgrid",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """Return a session tuned for tripgrid's plans.
 
     Adaptive execution is on so Spark coalesces small shuffle partitions,
     splits skewed ones (a single region can hold a large share of all trips)
     and re-plans joins from runtime sizes.  The session time zone is UTC, but
     no job depends on it: trip times are zone-less ``TIMESTAMP_NTZ``.
+    ``checkpoint_dir`` is the shared folder for intermediate tables; Spark fixes
+    it when the session starts.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "tripgrid",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -44,23 +47,23 @@ def build_session(master: str | None = None, app_name: str = "tripgrid",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    If the session has none, a private folder is created and registered, which
-    is only appropriate for single-machine runs and tests.
+    A session on one machine that has none gets a private folder.  On a cluster the
+    executors could not see that, so a missing setting is an error there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="tripgrid-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unused path under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/tripgrid-{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in root or root.startswith("file:"):
-        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
+    """A fresh, empty folder under the shared checkpoint folder, in whatever store that is."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/tripgrid-{label}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -119,6 +119,11 @@ def read_landed_lines(spark: SparkSession, path: str, uploads: DataFrame, sep: s
 
 
 def attach_upload_ids(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Replace each line's file name by its upload id, keeping the raw fields."""
+    """Replace each line's file name by its upload id, keeping the raw fields.
+
+    A file that ``uploads`` doesn't list fails the job: without an id its trips could
+    not be told from those of other unknown files.
+    """
     files = bounded_broadcast(uploads.select("file_name", "upload_id"))
-    return lines.join(files, "file_name", "left").select("upload_id", "line_no", *RAW_FIELDS)
+    unknown = F.raise_error(F.concat(F.lit("landed file is not in uploads: "), F.col("file_name"))).cast("long")
+    return lines.join(files, "file_name", "left").select(F.coalesce("upload_id", unknown).alias("upload_id"), "line_no", *RAW_FIELDS)

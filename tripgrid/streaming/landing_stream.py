@@ -79,7 +79,7 @@ def append_to_trip_log(trips: DataFrame, log_path: str, batch_id: int) -> None:
         trips.write.mode("overwrite").parquet(target)
 
 
-def ingest_landing_stream(spark: SparkSession, landing_dir: str, uploads: DataFrame, store: TripStore,
+def ingest_landing_stream(spark: SparkSession, landing_dir: str, uploads: DataFrame | Callable[[], DataFrame], store: TripStore,
                           checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
                           clean_source: str = "off", archive_dir: str | None = None,
                           trip_log: str | None = None) -> StreamingQuery:
@@ -89,7 +89,10 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, uploads: DataFr
     and replaces its uploads' bronze and silver partitions, so a retried
     micro-batch writes its uploads exactly once.  With ``trip_log`` the valid
     trips are also appended to an append-only log that downstream streams
-    (such as :func:`hourly_window_counts_stream`) read.  ``available_now``
+    (such as :func:`hourly_window_counts_stream`) read.  ``uploads`` may be a
+    function that reads the table anew for every micro-batch, so that a running stream
+    knows uploads registered since its start.  A file of an unknown upload fails its
+    batch before anything is written.  ``available_now``
     processes what has landed and stops; otherwise the stream polls every 30
     seconds.
     """
@@ -97,7 +100,8 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, uploads: DataFr
                                  clean_source=clean_source, archive_dir=archive_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        written = ingest_batch(batch_lines(batch, uploads), store, on_invalid="quarantine")
+        known = uploads() if callable(uploads) else uploads
+        written = ingest_batch(batch_lines(batch, known), store, on_invalid="quarantine")
         if trip_log:
             append_to_trip_log(written, trip_log, batch_id)
 
