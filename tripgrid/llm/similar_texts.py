@@ -152,6 +152,13 @@ def tree_links(sets: list[np.ndarray], left: list[int], right: list[int], groups
     return links
 
 
+def signature(found: np.ndarray) -> np.ndarray:
+    """The bitmap of a shingle set as 64-bit numbers."""
+    bits = np.zeros(BITMAP_BITS, dtype=bool)
+    bits[found % np.uint64(BITMAP_BITS)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, key, parts``: the set's size, its own hash and the hashes of its parts."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,14 +177,18 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``key, set`` of the documents whose ids are in ``wanted``."""
+    """``key, set`` of the documents whose ids are in ``wanted``, with a bitmap of the set.
+
+    ``spare`` is the number of shingles that share a bit with another, and ``n`` the set's size.
+    """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, size) for text in batch["text"]]
             yield pd.DataFrame({"key": np.array([_mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
-                                "set": [s.view(np.int64) for s in sets]})
+                                "set": [s.view(np.int64) for s in sets], "bits": [signature(s) for s in sets],
+                                "spare": [len(s) - int(np.bitwise_count(signature(s).view(np.uint64)).sum()) for s in sets], "n": list(map(len, sets))})
 
-    found = docs.join(wanted, "doc_id", "left_semi").select("text").mapInPandas(read, "key long, set array<long>")
+    found = docs.join(wanted, "doc_id", "left_semi").select("text").mapInPandas(read, "key long, set array<long>, bits array<long>, spare long, n long")
     return found.dropDuplicates(["key"])
 
 
@@ -196,9 +207,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     first = sets.join(involved, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     full = stored(sets_of(docs, first, size), "full-sets")
 
+    # Bitmaps first: they tell most pairs apart at a fraction of the sets' size.
+    light = full.select("key", "bits", "spare", "n")
+    hub_light = light.select(F.col("key").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in ("bits", "spare", "n")))
+    most = F.aggregate(F.zip_with("bits", "hub_bits", lambda a, b: F.bit_count(a.bitwiseAND(b))), F.lit(0), lambda total, n: total + n)
+    possible = (meetings.join(light, "key").join(hub_light, "hub")
+                .filter((100 + percent) * (most + F.least("spare", "hub_spare")) >= percent * (F.col("n") + F.col("hub_n"))).select("key", "hub"))
     hubs = full.select(F.col("key").alias("hub"), F.col("set").alias("hub_set"))
     both = F.size(F.array_intersect("set", "hub_set"))
-    close = (meetings.join(full, "key").join(hubs, "hub").withColumn("both", both)
+    close = (possible.join(full.select("key", "set"), "key").join(hubs, "hub").withColumn("both", both)
              .filter(100 * F.col("both") >= percent * (F.size("set") + F.size("hub_set") - F.col("both"))))
     links = stored(close.select(F.col("key").alias("a"), F.col("hub").alias("b")), "hub-links")
     links = links.union(_links_apart(meetings, full, components(links), percent))
@@ -231,6 +248,15 @@ def _links_apart(meetings: DataFrame, full: DataFrame, linked: DataFrame, percen
     left = rows.select("hub", "key", "group", own("all_chunks").alias("i"), every("apart_chunks").alias("j"), F.lit(False).alias("apart"))
     right = rows.filter(apart).select("hub", "key", "group", every("all_chunks").alias("i"), own("apart_chunks").alias("j"), F.lit(True).alias("apart"))
 
+    def viable(batch: pd.DataFrame) -> pd.DataFrame:
+        """The members whose bitmap allows a link with some member of another group."""
+        bits = np.unpackbits(np.stack(batch["bits"].to_numpy()).astype(np.int64).view(np.uint8), axis=1).astype(np.float32)
+        n, spare, group, side = (batch[c].to_numpy() for c in ("n", "spare", "group", "apart"))
+        a, b = np.flatnonzero(~side), np.flatnonzero(side)
+        most = bits[a] @ bits[b].T + np.minimum(spare[a][:, None], spare[b])
+        can = ((100 + percent) * most >= percent * (n[a][:, None] + n[b])) & (group[a][:, None] != group[b])
+        return batch.iloc[np.concatenate([a[can.any(axis=1)], b[can.any(axis=0)]])][["hub", "key", "group", "i", "j", "apart"]]
+
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
         sets = [np.asarray(s, dtype=np.int64).view(np.uint64) for s in batch["set"]]
         sides = [np.flatnonzero(batch["apart"] == side).tolist() for side in (False, True)]
@@ -240,7 +266,10 @@ def _links_apart(meetings: DataFrame, full: DataFrame, linked: DataFrame, percen
 
     # A small table of sets can mean much comparing, so its size must not decide how many tasks share it.
     tasks = int(full.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = left.union(right).join(full, "key").repartition(tasks, "hub", "i", "j")
+    kind = "hub long, key long, group long, i int, j int, apart boolean"
+    members = (left.union(right).join(full.select("key", "bits", "spare", "n"), "key").repartition(tasks, "hub", "i", "j")
+               .groupBy("hub", "i", "j").applyInPandas(viable, kind))
+    dealt = stored(members, "viable").join(full.select("key", "set"), "key").repartition(tasks, "hub", "i", "j")
     return stored(dealt.groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long"), "tree-links")
 
 
