@@ -25,10 +25,17 @@ def test_box_filter_reaches_the_parquet_scan(spark):
 
 
 def test_latest_trip_uses_a_group_limit_before_the_shuffle(spark):
-    df = stored_reports.latest_datasource_in_top_regions(spark, data_dir("sf0.001"))
+    df = stored_reports.latest_trip_per_region(spark, data_dir("sf0.001"))
     assert "WindowGroupLimit" in plan(df)
 
 
+def test_datasource_reports_scan_the_trips_once(spark):
+    for job in [stored_reports.latest_datasource_in_top_regions, stored_reports.latest_datasource_all_regions,
+                stored_reports.region_datasource_share]:
+        tree = plan(job(spark, data_dir("sf0.001"))).split("\n\n")[0]
+        assert tree.count("Scan parquet") == 1
+
+
 def test_stored_reports_run_without_python(spark):
     for job in [stored_reports.similar_trips, stored_reports.weekly_average_in_box,
                 stored_reports.busiest_routes_per_region, stored_reports.cell_weekly_heatmap]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.times import parse_trip_time
 from tripgrid.plans import ingestion, stored_reports
+from tripgrid.sources import sinks
 from tripgrid.sources.landing import attach_upload_ids
 
 FIELDS = "upload_id bigint, line_no int, region string, origin_coord string, destination_coord string, datetime string, datasource string"
@@ -42,6 +43,25 @@ def test_a_merge_that_stopped_between_its_writes_can_be_repeated(spark):
         assert [r["number_of_trips"] for r in ingestion.merge_silver_batch(spark, path, lines).collect()] == [2]
 
 
+def test_a_new_ingest_replaces_all_older_rows_of_an_upload(spark):
+    root = tempfile.mkdtemp(prefix="tripgrid-test-")
+    store = ingestion.TripStore(f"{root}/bronze", f"{root}/silver", f"{root}/quarantine")
+    bad = (*LINE[:3], "no time", LINE[4])
+
+    def stored():
+        tables = sinks.read_bronze(spark, store.bronze), sinks.read_silver(spark, store.silver), sinks.read_quarantine(spark, store.quarantine)
+        return [sorted(r["upload_id"] for r in table.collect()) for table in tables]
+
+    ingest = lambda *lines: ingestion.backfill(spark.createDataFrame(lines, FIELDS), store).count()
+    assert ingest((1, 1, *LINE), (2, 1, *bad), (3, 1, *LINE), (3, 2, *bad)) == 2
+    assert stored() == [[1, 3], [1, 3], [2, 3]]
+    # The first upload turns invalid, the second is corrected, the third stays away.
+    assert ingest((1, 1, *bad), (2, 1, *LINE)) == 2
+    assert stored() == [[2, 3], [2, 3], [1, 3]]
+    assert ingest((1, 1, *LINE)) == 3
+    assert stored() == [[1, 2, 3], [1, 2, 3], [3]]
+
+
 def test_datasource_reports_match_exact_text(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     trips = spark.read.parquet(f"{folder}/trips_bronze.parquet").select("region", "datasource").collect()

@@ -96,13 +96,10 @@ def regions_for_datasource(trips: DataFrame, datasource: str) -> DataFrame:
 def latest_datasource_in_top_regions(trips: DataFrame, k: int = 2) -> DataFrame:
     """For each of the ``k`` busiest regions, the datasource of its latest trip.
 
-    The top regions stay a lazy DataFrame (never collected) and are
-    broadcast into a semi join; their size is bounded by ``k``.
+    Counts and latest datasources come from the same pass over the trips.
     """
-    top = top_regions(trips, k).select("region")
-    chosen = trips.select("region", "datasource", "trip_datetime").join(F.broadcast(top), "region", "left_semi")
-    latest = first_per_group(chosen, ["region"], [F.desc("trip_datetime"), F.asc("datasource")])
-    return latest.select("region", F.col("datasource").alias("latest_datasource"))
+    busiest = latest_datasource_all_regions(trips).orderBy(F.desc("trips"), F.asc("region")).limit(k)
+    return busiest.select("region", "latest_datasource")
 
 
 def datasource_activity(trips: DataFrame) -> DataFrame:
@@ -127,14 +124,15 @@ def regions_per_datasource(trips: DataFrame) -> DataFrame:
 
 
 def latest_datasource_all_regions(trips: DataFrame) -> DataFrame:
-    """Every region's latest trip time, its smallest datasource at that time, and its trips."""
-    counts = region_trip_counts(trips)
-    latest = first_per_group(trips.select("region", "datasource", "trip_datetime"), ["region"],
-                             [F.desc("trip_datetime"), F.asc("datasource")])
-    return latest.join(counts, "region").select(
-        "region", F.col("datasource").alias("latest_datasource"),
-        F.col("trip_datetime").alias("latest_trip_datetime"), "trips",
-    )
+    """Every region's latest trip time, its smallest datasource at that time, and its trips.
+
+    Trips are reduced to (region, datasource) pairs first, which hold all that is needed.
+    """
+    pairs = trips.groupBy("region", "datasource").agg(
+        F.max("trip_datetime").alias("latest_trip_datetime"), F.count("*").alias("trips"))
+    counted = pairs.withColumn("trips", F.sum("trips").over(Window.partitionBy("region")))
+    latest = first_per_group(counted, ["region"], [F.desc("latest_trip_datetime"), F.asc("datasource")])
+    return latest.select("region", F.col("datasource").alias("latest_datasource"), "latest_trip_datetime", "trips")
 
 
 def busiest_routes_per_region(trips: DataFrame, k: int = 10) -> DataFrame:
@@ -148,12 +146,9 @@ def busiest_routes_per_region(trips: DataFrame, k: int = 10) -> DataFrame:
 
 def region_datasource_share(trips: DataFrame) -> DataFrame:
     """Each datasource's trips, its region's trips and its share of them."""
-    pairs = regions_per_datasource(trips)
-    totals = region_trip_counts(trips).withColumnRenamed("trips", "region_trips")
-    return pairs.join(totals, "region").select(
-        "region", "datasource", "trips", "region_trips",
-        (F.col("trips") / F.col("region_trips")).alias("share"),
-    )
+    pairs = regions_per_datasource(trips).withColumn("region_trips", F.sum("trips").over(Window.partitionBy("region")))
+    return pairs.select("region", "datasource", "trips", "region_trips",
+                        (F.col("trips") / F.col("region_trips")).alias("share"))
 
 
 PERIOD_LABELS = ["Dawn", "Morning", "Afternoon", "Night"]

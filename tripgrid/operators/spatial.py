@@ -60,15 +60,6 @@ def filter_box(trips: DataFrame, lat1: float, lon1: float, lat2: float, lon2: fl
     return trips.filter(coarse).filter(exact)
 
 
-def route_day_counts(trips: DataFrame) -> DataFrame:
-    """Trips per snapped route (four cells) and day: the input every box needs."""
-    return (
-        trips.groupBy(*[snap(F.col(c)).alias(c) for c in COORDINATES],
-                      F.to_date("trip_datetime").alias("trip_date"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
 # Side of the square tiles used to index boxes, in degrees.
 TILE_DEGREES = 1.0
 
@@ -94,23 +85,23 @@ def box_tiles(boxes: DataFrame) -> DataFrame:
 
 
 def route_days_in_boxes(trips: DataFrame, boxes: DataFrame) -> DataFrame:
-    """(box_id, trip_date, n) for every box containing a pre-counted route.
+    """Trips ``n`` per ``box_id`` and ``trip_date``, for every box that has any.
 
-    Trips are first reduced to one row per snapped route and day.  Instead
-    of a nested-loop join of routes against boxes, each box is expanded to
-    the grid tiles it overlaps and joined on the tile of the route's origin
-    (an equi-join against a small, size-checked table); the exact bounds are
-    then tested on the matches.  A route may be in several boxes.
+    Instead of a nested-loop join of trips against boxes, each box is expanded to
+    the grid tiles it overlaps and joined on the tile of the trip's origin (an
+    equi-join against a small, size-checked table, so the trips aren't shuffled);
+    the exact bounds are then tested on the matches.  A trip may be in several boxes.
     """
     tiles = bounded_broadcast(box_tiles(boxes))
-    routes = route_day_counts(trips).withColumns({
+    routes = trips.select(*[snap(F.col(c)).alias(c) for c in COORDINATES], F.to_date("trip_datetime").alias("trip_date"))
+    routes = routes.withColumns({
         "tile_lat": _tile(F.col("origin_latitude")), "tile_lon": _tile(F.col("origin_longitude")),
     })
-    matched = routes.join(tiles, ["tile_lat", "tile_lon"])
     inside = (
         F.col("origin_latitude").between(F.col("min_lat"), F.col("max_lat"))
         & F.col("destiny_latitude").between(F.col("min_lat"), F.col("max_lat"))
         & F.col("origin_longitude").between(F.col("min_lon"), F.col("max_lon"))
         & F.col("destiny_longitude").between(F.col("min_lon"), F.col("max_lon"))
     )
-    return matched.filter(inside).select("box_id", "trip_date", "n")
+    return (routes.join(tiles, ["tile_lat", "tile_lon"]).filter(inside)
+            .groupBy("box_id", "trip_date").agg(F.count("*").alias("n")))

@@ -64,15 +64,18 @@ def _write_batch(checked: DataFrame, store: TripStore, quarantine: bool) -> None
     """Quarantine (optionally), bronze and silver writes of a persisted, checked batch.
 
     Silver is counted from the same persisted rows that bronze receives, so
-    the freshly written partitions are not listed and read back.
+    the freshly written partitions are not listed and read back.  An upload
+    that now has only valid or only invalid lines loses its older rows in the
+    tables that get none.
     """
-    if quarantine:
-        sinks.replace_upload_partitions(_quarantine_rows(checked), store.quarantine)
-    rows = _bronze_rows(checked)
-    sinks.replace_upload_partitions(rows, store.bronze)
+    found = checked.groupBy("upload_id").agg(F.count_if("valid").alias("n_valid"), F.count("*").alias("n"))
+    if quarantine or sinks.path_exists(checked.sparkSession, store.quarantine):
+        sinks.replace_upload_partitions(_quarantine_rows(checked), store.quarantine, found.filter("n_valid = n"))
+    rows, emptied = _bronze_rows(checked), found.filter("n_valid = 0")
+    sinks.replace_upload_partitions(rows, store.bronze, emptied)
     if store.snapshots:
-        sinks.replace_upload_partitions(rows, store.snapshots)
-    sinks.replace_upload_partitions(reports.similar_trips(rows, per_upload=True), store.silver)
+        sinks.replace_upload_partitions(rows, store.snapshots, emptied)
+    sinks.replace_upload_partitions(reports.similar_trips(rows, per_upload=True), store.silver, emptied)
 
 
 def ingest_batch(lines: DataFrame, store: TripStore, on_invalid: str = "quarantine") -> DataFrame:
@@ -196,7 +199,7 @@ def merge_silver_batch(spark: SparkSession, totals_path: str, lines: DataFrame,
     """
     merged_log = f"{totals_path.rstrip('/')}_merged"
     batch = lines if upload_ids is None else lines.filter(F.col("upload_id").isin(list(upload_ids)))
-    if _path_exists(spark, merged_log):
+    if sinks.path_exists(spark, merged_log):
         merged_before = spark.read.parquet(merged_log).filter(F.col("version").isin(_versions(spark, totals_path, complete=True)))
         batch = batch.join(merged_before, "upload_id", "left_anti")
     new_uploads = batch.select("upload_id").distinct()
@@ -215,12 +218,6 @@ def merge_silver_batch(spark: SparkSession, totals_path: str, lines: DataFrame,
     return read_totals(spark, totals_path)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_totals(totals: DataFrame, totals_path: str) -> None:
     """Start a totals table at version 0."""
     totals.select(*reports.SILVER_KEYS, "number_of_trips").write.mode("errorifexists").parquet(
