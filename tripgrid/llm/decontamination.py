@@ -79,9 +79,10 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     met = (docs.select("doc_id", words_of(F.lower("text")).alias("words"))
            .withColumn("hits", let(grams(F.col("words"), SHINGLE), hits)).filter(F.size("hits") > 0))
     met = stored(met.withColumn("row", F.monotonically_increasing_id()), "shared-shingles")
-    starts = (met.select("row", F.size("words").alias("words_in_all"), F.explode("hits").alias("hit")).join(shingles, F.col("hit.hash") == F.col("hash"))
-              .select("row", "size", F.greatest(F.least(F.col("hit.at") - F.col("offset"), F.col("words_in_all") - F.col("size")), F.lit(0)).alias("start"))
-              .distinct())
+    # Written first: where windows start is little, so it goes to the documents' words, not they to it.
+    starts = stored(met.select("row", F.size("words").alias("words_in_all"), F.explode("hits").alias("hit")).join(shingles, F.col("hit.hash") == F.col("hash"))
+                    .select("row", "size", F.greatest(F.least(F.col("hit.at") - F.col("offset"), F.col("words_in_all") - F.col("size")), F.lit(0)).alias("start"))
+                    .distinct(), "window-starts")
     windows = stored(met.select("row", "doc_id", "words").join(starts, "row")
                      .select("row", "doc_id", "start", "size", F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))
                      .select("row", "doc_id", "start", "size", simhash(F.col("words")).alias("window_print"), weighted_shingles(F.col("words")).alias("window")), "windows")
