@@ -16,6 +16,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from itertools import repeat
+from operator import eq
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,26 +34,43 @@ SAMPLE = 8_000
 FAULTS = ("clutter", "abuse")
 #: Insults that are out of place in most texts.
 INSULTS = frozenset("clown disgusting dumb fool idiot jerk loser moron pathetic scum stupid trash worthless".split())
+SYMBOLS = np.frombuffer(b"#*$%&|<>{}~^", np.uint8)
 WORD = re.compile(r"\w+")
 
 
+def distinct_words(text: str) -> set[str]:
+    """The distinct lower-case runs of letters, digits and underscores."""
+    pieces = set(text.lower().split())
+    whole = set(filter(str.isalnum, pieces))
+    return whole.union(WORD.findall(" ".join(pieces - whole)))
+
+
+def insulting(text: str) -> bool:
+    """Whether an insult occurs as a word."""
+    lower = text.lower()
+    return any(insult in lower for insult in INSULTS) and not INSULTS.isdisjoint(distinct_words(text))
+
+
 def signs(text: str) -> dict[str, list[bool]]:
     """Which signs of each fault a text shows."""
     words = text.split()
     n, counts = max(len(words), 1), Counter(words)
     raw = text.encode("utf-8", "replace")
+    characters = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
+    # Most words start with a letter or digit, so few are searched to the end.
+    no_letters = sum(times for word, times in counts.items() if not word[0].isalnum() and not any(map(str.isalnum, word)))
     return {
         "clutter": [
-            sum(text.count(c) for c in "#*$%&|<>{}~^") > 0.02 * len(text),
+            characters[SYMBOLS].sum() > 0.02 * len(text),
             sum(map(str.isupper, words)) > 0.5 * n + 2,
-            text.count("!") > 0.2 * n,
-            sum(a == b for a, b in zip(words, words[1:])) > 0.1 * n,
+            characters[ord("!")] > 0.2 * n,
+            sum(map(eq, words, words[1:])) > 0.1 * n,
             max(counts.values(), default=0) > 0.2 * n + 2,
-            sum(not any(map(str.isalnum, w)) for w in counts.elements()) > 0.15 * n,
+            no_letters > 0.15 * n,
             not words,
             len(zlib.compress(raw, 1)) < 0.2 * len(raw),
         ],
-        "abuse": [not INSULTS.isdisjoint(WORD.findall(text.lower()))],
+        "abuse": [insulting(text)],
     }
 
 
@@ -76,15 +95,20 @@ def fault_chances(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> n
     return chance
 
 
+def _checksums(features: set[str], kind: str) -> list[int]:
+    """Checksums of the features, each with the name of its kind before it."""
+    return list(map(zlib.crc32, "\n".join(features).encode().split(b"\n"), repeat(zlib.crc32(kind.encode())))) if features else []
+
+
 def word_features(text: str) -> np.ndarray:
     """Hashed indices of a text's distinct words, their first letters and signs; index 0 is always there.
 
     The first letters stand for all forms of a word.
     """
-    words = set(WORD.findall(text.lower()))
-    found = {w.encode() for w in words} | {b"first " + w[:4].encode() for w in words if len(w) >= 4}
-    found.update(f"sign {fault} {i}".encode() for fault, fired in signs(text).items() for i, x in enumerate(fired) if x)
-    return np.unique(np.append(np.fromiter(map(zlib.crc32, found), np.int64, len(found)) % (DIMS - 1) + 1, 0))
+    words = distinct_words(text)
+    found = _checksums(words, "") + _checksums({w[:4] for w in words if len(w) >= 4}, "first ") + _checksums(
+        {f"{fault} {i}" for fault, fired in signs(text).items() for i, x in enumerate(fired) if x}, "sign ")
+    return np.unique(np.append(np.array(found, np.int64) % (DIMS - 1) + 1, 0))
 
 
 def train(docs: DataFrame, ratings: DataFrame) -> dict[str, np.ndarray]:
