@@ -7,7 +7,7 @@ Runs on the two smaller scales and on the deliberately dirty copy of the tables
 import pytest
 
 from tests.helpers import assert_same_rows, data_dir
-from tripgrid.plans import ingestion, insights, landed_lines, stored_reports
+from tripgrid.plans import ingestion, insights, landed_lines, stored_reports, upkeep
 
 
 def _pairs(module, skip=()):
@@ -19,7 +19,7 @@ def _pairs(module, skip=()):
 
 
 CASES = [
-    *_pairs(stored_reports), *_pairs(landed_lines), *_pairs(insights),
+    *_pairs(stored_reports), *_pairs(landed_lines), *_pairs(insights), *_pairs(upkeep),
     (ingestion, "ingest_upload"), (ingestion, "write_bronze_snapshot"),
     (ingestion, "rebuild_silver"), (ingestion, "append_silver"),
 ]

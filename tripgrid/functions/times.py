@@ -64,3 +64,8 @@ def epoch_seconds_utc(ts_ntz: Column) -> Column:
 def instant_epoch_minutes(ts: Column) -> Column:
     """Whole minutes since the epoch of an instant (``TIMESTAMP``), rounded down."""
     return F.floor(F.unix_micros(ts) / F.lit(60_000_000)).cast("long")
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

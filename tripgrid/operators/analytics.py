@@ -13,9 +13,11 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tripgrid.functions.points import snap, snapped_point
+from tripgrid.functions.points import point_latitude, point_longitude, snap, snapped_point
+from tripgrid.functions.times import utc_date
 from tripgrid.operators import weeks
 from tripgrid.operators.joins import bounded_broadcast
+from tripgrid.operators.lines import valid_trips
 from tripgrid.operators.reports import first_per_group
 from tripgrid.schemas import COORDINATES
 
@@ -276,8 +278,43 @@ def cluster_trip_origins(trips: DataFrame, k: int = 8, seed: int = 7, max_iter:
     return assigned.select("cluster", *COORDINATES, F.col("weight").cast("long").alias("trips")).join(F.broadcast(centres), "cluster")
 
 
+# -- distances and late counts -------------------------------------------------------
+
+EARTH_RADIUS_KM = 6371
+
+
+def trip_lengths_by_region(lines: DataFrame) -> DataFrame:
+    """Great-circle lengths of valid trip lines per exact region text.
+
+    Lines with a latitude beyond a pole have no length and are left out.
+    """
+    points = valid_trips(lines).select("region", *(F.radians(part(F.col(point))).alias(f"{name}{i}") for i, point in enumerate(("origin_coord", "destination_coord"))
+                                                   for name, part in (("lat", point_latitude), ("lon", point_longitude))))
+    half = lambda name: F.pow(F.sin((F.col(f"{name}1") - F.col(f"{name}0")) / 2), 2)
+    share = half("lat") + F.cos("lat0") * F.cos("lat1") * half("lon")
+    pole = F.radians(F.lit(90.0))
+    lengths = points.filter((F.abs("lat0") <= pole) & (F.abs("lat1") <= pole)).select(
+        "region", (2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(share)))).alias("km"))
+    return lengths.groupBy("region").agg(F.count("*").alias("trips"), F.sum("km").alias("total_km"), F.avg("km").alias("average_km"), F.max("km").alias("longest_km"))
+
+
+def weekly_count_settling(trips: DataFrame, uploads: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Trips per region and week by the age in weeks the week had when their upload arrived.
+
+    ``trips_so_far`` adds up all smaller ages.  Trips of unlisted uploads have no age.
+    """
+    arrived = uploads.groupBy("upload_id").agg(F.min(utc_date(F.col("uploaded_at"))).alias("arrived"))
+    days = bounded_broadcast(weeks.calendar_days(calendar).select("trip_date", "start_date"))
+    age = F.floor(F.date_diff("arrived", "start_date") / 7).cast("int").alias("age_weeks")
+    counts = (weeks.daily_counts(trips, ["region", "upload_id"]).join(days, "trip_date").join(arrived, "upload_id", "left")
+              .groupBy("region", "start_date", age).agg(F.sum("n").alias("trips")))
+    so_far = F.sum("trips").over(Window.partitionBy("region", "start_date").orderBy(F.asc_nulls_last("age_weeks")))
+    return counts.withColumn("trips_so_far", F.when(F.col("age_weeks").isNotNull(), so_far))
+
+
 __all__ = [
     "region_name_variants", "approx_distinct_cells_by_region", "sampled_weekly_average_by_region",
     "weekly_change_by_region", "anomalous_weeks_by_region", "forecast_weekly_trips_by_region",
     "region_by_origin_cell", "infer_missing_regions", "busy_cell_hotspots", "cluster_trip_origins",
+    "trip_lengths_by_region", "weekly_count_settling",
 ]

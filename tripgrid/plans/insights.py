@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripgrid.operators import analytics
-from tripgrid.plans.sql_common import CALENDAR_DAYS_SQL, coord_sql, snap_sql
+from tripgrid.operators import analytics, weeks
+from tripgrid.plans.sql_common import CALENDAR_DAYS_SQL, VALID_LINE_SQL, coord_sql, raw_coord_sql, snap_sql, weekly_average_sql
 from tripgrid.sources.tables import TripTables
 
 # Default parameters of the analytical jobs.
@@ -136,3 +136,43 @@ def busy_cell_hotspots(spark: SparkSession, folder: str, min_trips: int = DEFAUL
 def cluster_trip_origins(spark: SparkSession, folder: str, k: int = DEFAULT_CLUSTERS) -> DataFrame:
     """``k`` clusters of similar routes (origin and destination), with their trips and centres."""
     return analytics.cluster_trip_origins(TripTables(spark, folder).bronze(), k)
+
+
+def region_weekly_average_nfc(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly average per region, with spellings that fold to the same name counted together."""
+    tables = TripTables(spark, folder)
+    counts = weeks.weekly_counts(tables.bronze(), tables.calendar(), ["region"])
+    folded = counts.withColumn("folded_region", analytics.fold_region("region")).groupBy("folded_region", weeks.WEEK).agg(F.sum("trips").alias("trips"))
+    return weeks.weekly_average(folded, ["folded_region"])
+
+
+REGION_WEEKLY_AVERAGE_NFC_SQL = weekly_average_sql(
+    "select lower(trim(nfc_normalize(region))) as folded_region, trip_datetime from trips_bronze", "folded_region")
+
+
+def trip_lengths_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle lengths of the valid landed trips per region, from the coordinates as written."""
+    return analytics.trip_lengths_by_region(TripTables(spark, folder).lines())
+
+
+_LAT1, _LON1, _LAT2, _LON2 = (f"radians({raw_coord_sql(p, axis)})" for p in ("origin_coord", "destination_coord") for axis in ("lat", "lon"))
+TRIP_LENGTHS_BY_REGION_SQL = f"""
+with p as (select region, {_LAT1} as a, {_LON1} as b, {_LAT2} as c, {_LON2} as d from trip_lines where {VALID_LINE_SQL}),
+k as (select region, 2 * 6371 * asin(least(1, sqrt(sin((c - a) / 2) ** 2 + cos(a) * cos(c) * sin((d - b) / 2) ** 2))) as km
+      from p where abs(a) <= radians(90) and abs(c) <= radians(90))
+select region, count(*) as trips, sum(km) as total_km, avg(km) as average_km, max(km) as longest_km from k group by region
+"""
+
+
+def weekly_count_settling(spark: SparkSession, folder: str) -> DataFrame:
+    """How each region's weekly count grew with the age of the week at which uploads arrived."""
+    tables = TripTables(spark, folder)
+    return analytics.weekly_count_settling(tables.bronze(), tables.uploads(), tables.calendar())
+
+
+WEEKLY_COUNT_SETTLING_SQL = f"""
+with days as ({CALENDAR_DAYS_SQL}), arrived as (select upload_id, min(uploaded_at) as uploaded_at from uploads group by 1),
+c as (select region, start_date, floor(date_diff('day', start_date, cast(uploaded_at as date)) / 7)::int as age_weeks, count(*) as trips
+      from trips_bronze t join days on cast(t.trip_datetime as date) = days.d left join arrived using (upload_id) group by all)
+select *, case when age_weeks is not null then (sum(trips) over (partition by region, start_date order by age_weeks nulls last))::bigint end as trips_so_far from c
+"""
