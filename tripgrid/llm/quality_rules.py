@@ -3,9 +3,13 @@
 Words and word pairs are hashed to a fixed number of buckets.  Two multinomials are
 counted over them: one on the documents that raters trust, one on the whole corpus.
 A document's score is the mean log-likelihood ratio of its n-grams between the two, so
-long and short texts compare; one threshold decides on every document.  Plain rules on
-length and repetition come first.
+long and short texts compare.  Plain rules on length and repetition come first.
 
+The threshold comes from the trusted documents: all but one in a hundred of them pass.
+Each is scored for this without its own part of the trusted counts, as a new document
+would be, so the threshold fits the corpus and the number of trusted documents.
+
+* Without trusted documents, the plain rules alone decide.
 * A null text counts as empty.  Texts of few words fail the rules.
 * A document without n-grams scores 0.
 * Repeated rows get equal results.  Other columns are ignored.
@@ -24,8 +28,10 @@ BUCKETS = 1 << 13
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
-#: Mean log-likelihood ratio per n-gram below which a document reads unlike the trusted ones.
-LOWEST_SCORE = -0.15
+#: Parts that the trusted documents are dealt into; each is scored by the counts of the others.
+PARTS = 5
+#: Share of the trusted documents that score below the threshold.
+TRUSTED_BELOW = 0.01
 
 
 def words_of(text: Column) -> Column:
@@ -68,31 +74,53 @@ def gram_buckets(words: Column, buckets: int) -> Column:
                        lambda gram: F.pmod(gram, F.lit(buckets)).cast("int"))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """The log ratio of every bucket, ``trusted`` against ``docs``.
+def mean_ratio(buckets: Column, ratios: Column) -> Column:
+    """The mean of the ``ratios`` at a text's ``buckets``."""
+    return F.when(F.size(buckets) == 0, 0.0).otherwise(
+        F.aggregate(buckets, F.lit(0.0), lambda total, i: total + F.get(ratios, i)) / F.size(buckets))
+
+
+def gram_counts(rows: DataFrame, part: Column, parts: int, buckets: int) -> np.ndarray:
+    """How often each bucket occurs in each part of ``rows``; summed in each task before the exchange."""
+    counted = (rows.select(part.alias("part"), F.explode(let(words_of(F.col("text")), lambda words: gram_buckets(words, buckets))).alias("bucket"))
+               .groupBy("part", "bucket").agg(F.count("*").alias("n")))
+    counts = np.zeros((parts, buckets))
+    for at, bucket, n in counted.collect():
+        counts[at, bucket] = n
+    return counts
+
 
-    Both counts cover all documents and are summed in each task before they are
-    exchanged.  The result has ``buckets`` numbers, whatever the corpus size.
+def learn(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> tuple[list[float], float | None]:
+    """The log ratio of every bucket, ``trusted`` against ``docs``, and the lowest score to keep.
+
+    All documents count.  The ratios are ``buckets`` numbers, whatever the corpus size.
+    Without trusted documents there is no lowest score.
     """
-    def shares(rows: DataFrame) -> np.ndarray:
-        counted = (rows.select(F.explode(let(words_of(F.col("text")), lambda words: gram_buckets(words, buckets))).alias("bucket"))
-                   .groupBy("bucket").agg(F.count("*").alias("n")))
+    def shares(counts: np.ndarray) -> np.ndarray:
         # Half a count more in each bucket keeps rare ones near zero.
-        counts = np.full(buckets, 0.5)
-        for bucket, n in counted.collect():
-            counts[bucket] += n
-        return np.log(counts / counts.sum())
+        return np.log((counts + 0.5) / (counts + 0.5).sum())
+
+    # Copies of a text fall into one part, so none is scored by the counts of another.
+    part = F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int")
+    everywhere = shares(gram_counts(docs, F.lit(0), 1, buckets)[0])
+    of_part = gram_counts(trusted, part, PARTS, buckets)
+    total = of_part.sum(axis=0)
+    others = docs.sparkSession.createDataFrame(
+        [(i, (shares(total - own) - everywhere).tolist()) for i, own in enumerate(of_part)], "part int, ratios array<double>")
+    scores = (trusted.select(part.alias("part"), let(words_of(F.col("text")), lambda words: gram_buckets(words, buckets)).alias("found"))
+              .join(F.broadcast(others), "part").select(mean_ratio(F.col("found"), F.col("ratios")).alias("score")))
+    lowest = scores.agg(F.percentile_approx("score", TRUSTED_BELOW, 10_000)).first()[0]
+    return (shares(total) - everywhere).tolist(), lowest
 
-    return (shares(trusted) - shares(docs)).tolist()
 
+def apply_rules(docs: DataFrame, ratios: list[float], lowest: float | None, buckets: int = BUCKETS) -> DataFrame:
+    """Measures and verdict of every document: ``doc_id``, the rule counts, ``score`` and ``kept``.
 
-def apply_rules(docs: DataFrame, ratios: list[float], buckets: int = BUCKETS, lowest: float = LOWEST_SCORE) -> DataFrame:
-    """Measures and verdict of every document: ``doc_id``, the rule counts, ``score`` and ``kept``."""
+    Without a ``lowest`` score, the rules alone decide.
+    """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     known = F.lit(np.array(ratios))
-    mean = lambda ids: F.when(F.size(ids) == 0, 0.0).otherwise(
-        F.aggregate(ids, F.lit(0.0), lambda total, i: total + F.get(known, i)) / F.size(ids))
     measured = docs.select("doc_id", text.alias("text"), words_of(F.col("text")).alias("words")).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -100,9 +128,10 @@ def apply_rules(docs: DataFrame, ratios: list[float], buckets: int = BUCKETS, lo
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]++", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        let(gram_buckets(F.col("words"), buckets), mean).alias("score"))
+        let(gram_buckets(F.col("words"), buckets), lambda found: mean_ratio(found, known)).alias("score"))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= lowest))
+    alike = F.lit(True) if lowest is None else F.col("score") >= lowest
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & alike)
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -115,5 +144,5 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts, score and verdict of every document of the corpus."""
     docs = documents(spark, folder).select("doc_id", "text")
     trusted = trusted_documents(docs, read_table(spark, folder, "labels"))
-    return apply_rules(docs, log_ratios(docs, trusted)).select(
+    return apply_rules(docs, *learn(docs, trusted)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
