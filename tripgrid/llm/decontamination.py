@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripgrid.llm.quality_rules import grams, words_of
-from tripgrid.llm.tables import documents, let, stored
+from tripgrid.llm.tables import documents, let, stored, with_row_numbers
 from tripgrid.sources.tables import read_table
 
 SHINGLE = 5
@@ -99,8 +99,10 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a passage of ``items``."""
-    return docs.join(find_passages(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that hold a passage of ``items``."""
+    rows = with_row_numbers(docs, "searched")
+    found = find_passages(rows.select(F.col("row").alias("doc_id"), "document.text"), items).select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(found, "row", "left_anti").select("document.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

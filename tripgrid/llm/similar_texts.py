@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, Window
 from xxhash import xxh3_64_intdigest
 
 from tripgrid.llm.components import components
-from tripgrid.llm.tables import documents, stored
+from tripgrid.llm.tables import documents, stored, with_row_numbers
 
 #: Members of a hub that one task compares with as many others.
 CHUNK = 512
@@ -274,9 +274,14 @@ def _links_apart(meetings: DataFrame, full: DataFrame, linked: DataFrame, percen
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of similar ones, the one of smallest id."""
-    first = similar_groups(docs).filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of similar ones, the one of smallest id; rows without an id come last."""
+    rows = with_row_numbers(docs, "near-copies")
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    # What goes is little, so it is sent to the texts.
+    dropped = rows.select("row").join(kept, "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

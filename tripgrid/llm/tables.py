@@ -27,6 +27,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def with_row_numbers(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a stored table of ``document``, the row as a struct, and ``row``, a number of its own.
+
+    Ids can be missing or shared, so what drops single rows goes by these numbers.
+    """
+    return stored(rows.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), label)
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
