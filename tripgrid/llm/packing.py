@@ -7,6 +7,7 @@ a bitset of reachable sums finds the combination of the others that leaves least
 That combination is then used as often as the counts allow.  Spark numbers the pieces
 of each length and looks up which sequence each number falls into.
 
+* A marker that the vocabulary adds to its merged tokens, such as ``<|endoftext|>``, is one token.
 * A null or empty text is a document of its end token alone.
 * Only documents longer than a sequence are cut, and their first piece takes the remainder.
 * Repeated rows are packed one by one.  An empty table gives no rows.
@@ -15,6 +16,7 @@ of each length and looks up which sequence each number falls into.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -45,16 +47,23 @@ class WordEncoder:
     """
 
     def __init__(self, ranks: bytes):
-        lines = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, special_tokens={},
-                                          mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
+        merged, added = {}, {}
+        for token, rank, *mark in (line.split() for line in ranks.splitlines() if line):
+            if mark:
+                added[base64.b64decode(token).decode()] = int(rank)
+            else:
+                merged[base64.b64decode(token)] = int(rank)
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, special_tokens=added, mergeable_ranks=merged)
         self.words: dict[str, bytes] = {}
+        self.added = list(added)
         self.runs = re.compile(r"\s |^ ")
 
     def whole(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
         if self.runs.search(text) or text.endswith(" "):
             return self.whole(text)
         first, *rest = text.split(" ")
@@ -80,6 +89,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACIT
     """The pieces to pack: ``doc_id, piece, start, length, ids``.
 
     ``vocabulary`` is the content of a rank file, one base64 token and its id a line.
+    A third field marks a token that is found in the text as it stands, before any merging.
     ``ids`` holds the token ids as little-endian unsigned 32-bit numbers.
     """
     end = np.array([end_token], dtype="<u4").tobytes()
@@ -190,9 +200,16 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
-    """A tokenizer's rank file; the folder defaults to the one in ``TOKENIZER_DIR``."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
-        return file.read()
+    """A tokenizer's rank file, with the added tokens of the JSON file beside it.
+
+    The folder defaults to the one in ``TOKENIZER_DIR``.
+    """
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    with open(path, "rb") as file:
+        ranks = file.read().splitlines()
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    return b"\n".join([*ranks, *(b"%s %d added" % (base64.b64encode(token["content"].encode()), token["id"]) for token in added)])
 
 
 def pack_table(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
