@@ -29,7 +29,7 @@ from tripgrid.llm.tables import documents, stored
 from tripgrid.sources.tables import read_table
 
 DIMS = 1 << 18
-#: Documents that the scorer is fitted on, about.
+#: Documents that the scorer is fitted on, about; up to half of them are rated ones.
 SAMPLE = 8_000
 FAULTS = ("clutter", "abuse")
 #: Insults that are out of place in most texts.
@@ -121,10 +121,12 @@ def train(docs: DataFrame, ratings: DataFrame) -> dict[str, np.ndarray]:
     rated = ratings.groupBy("doc_id").agg(*(F.max(fault).cast("int").alias(f"rated_{fault}") for fault in FAULTS))
     votes = stored(docs.select("doc_id", "text").mapInPandas(vote, f"doc_id long, {', '.join(f'{x} int' for x in FAULTS)}")
                    .join(rated, "doc_id", "left"), "votes")
-    total, n_rated = votes.count(), votes.filter(F.coalesce(*(f"rated_{x}" for x in FAULTS)).isNotNull()).count()
-    # Rated documents show faults that no sign knows, so the scorer learns from them where there are any.
-    chosen = votes.filter(F.coalesce(*(f"rated_{x}" for x in FAULTS)).isNotNull()) if n_rated else votes
-    chosen = stored(chosen.filter(F.rand(7) < SAMPLE / max(n_rated or total, 1)).dropDuplicates(["doc_id"]), "sample")
+    is_rated = F.coalesce(*(f"rated_{x}" for x in FAULTS)).isNotNull()
+    total, n_rated = votes.count(), votes.filter(is_rated).count()
+    # Rated documents show faults that no sign knows; the others show what the whole corpus is like.
+    from_rated = min(n_rated, SAMPLE // 2)
+    share = F.when(is_rated, from_rated / max(n_rated, 1)).otherwise((SAMPLE - from_rated) / max(total - n_rated, 1))
+    chosen = stored(votes.filter(F.rand(7) < share).dropDuplicates(["doc_id"]), "sample")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
