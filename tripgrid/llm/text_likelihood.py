@@ -1,17 +1,20 @@
 """Score texts by a language model that mixes bit predictors.
 
-A text is coded word by word.  Each word's probability comes from three experts.  The
-lexicon knows how often the word occurred in the training documents.  The speller codes
-it bit by bit: predictors for contexts of one to six letters, hashed into tables of
-counts, are combined in the logistic domain by weights that depend on the longest
-context seen before.  The weights learn online, and a last table adapts the mixed
-probability to what was observed.  How much the speller counts is the share of words
-seen once, which estimates how often a new word comes.  The third expert repeats what
-followed the same word before in the text; it is trusted as far as it was right so far.
-
-Contexts end at the word, so each distinct word is spelled once for the whole corpus.
-Documents are scored in blocks: a block asks for its own distinct words, not for each
-occurrence, and never for the whole lexicon.
+Three experts give each word's probability.  The first predicts the word from those
+before it.  It codes the word's class, a few bits of its checksum, bit by bit: predictors
+for the lexicon, for the word before and for the two words before, hashed into tables of
+counts over all training text, are combined in the logistic domain.  Within a class the
+lexicon's counts decide.  The speller codes new words in the same way, from contexts of
+one to six letters.  How much it counts is the share of words seen once, which estimates
+how often a new word comes.  The third expert repeats what followed the same word before
+in the text; it is trusted as far as it was right so far.
+
+The mixing weights depend on how many contexts were seen before.  Every task learns them
+online over all its training data, and a table that adapts the mixed probability to what
+was observed; the weights are averaged and the tables added up.
+
+Each distinct word is spelled once for the whole corpus.  Documents are scored in blocks:
+a block asks for its own distinct words, and never for the whole lexicon.
 
 * A null text counts as empty, which is an end without words.
 * With no training document, the speller alone gives the scores.
@@ -22,7 +25,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,8 +39,13 @@ BLOCK_ROWS = 8_192
 ORDERS = (1, 2, 3, 4, 6)
 SLOT_BITS = 20
 CHUNKS = 32
-#: Distinct words that the mixing weights learn from, about.
-SAMPLE = 20_000
+#: Words before a word that its class is predicted from; 0 is the lexicon.
+WORDS_BEFORE = (0, 1, 2)
+CLASS_BITS = 12
+TEXT_SLOT_BITS = 21
+#: Words, and texts, that are worked on at once.
+WORDS_AT_ONCE = 20_000
+TEXTS_AT_ONCE = 128
 REFINED = 33
 SMOOTHING = 0.1
 
@@ -55,6 +63,11 @@ def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def slots_of(contexts: list[np.ndarray], node: np.ndarray, slot_bits: int) -> np.ndarray:
+    """Where each context keeps its counts for a node of the code."""
+    return np.array([((c + node * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - slot_bits) for c in contexts])
+
+
 def decisions(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of a byte's eight bits: the slot of each context, and the bit, over all bytes of ``words``.
 
@@ -72,18 +85,50 @@ def decisions(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             contexts.append(context)
     for bit in range(8):
         node = (letters >> np.uint32(8 - bit)) | np.uint32(1 << bit)
-        slots = [((c + node * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - SLOT_BITS) for c in contexts]
-        yield np.array(slots), (letters >> np.uint32(7 - bit)) & np.uint32(1)
+        yield slots_of(contexts, node, SLOT_BITS), (letters >> np.uint32(7 - bit)) & np.uint32(1)
+
 
+def successions(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same for each bit of the words' classes, over whole texts given as their words' checksums.
 
-def count_bits(words: DataFrame) -> np.ndarray:
-    """How often each slot of each context saw a 0 and a 1, over all ``word`` rows."""
+    The end of a text has the checksum 0, and no context reaches over it.
+    """
+    context, contexts, inside = np.zeros(len(codes), dtype=np.uint32), [], np.ones(len(codes), dtype=bool)
+    for back in range(max(WORDS_BEFORE) + 1):
+        if back:
+            before = np.where(inside, np.roll(codes, back), 0).astype(np.uint32)
+            inside &= before != 0
+            context = (context + before + np.uint32(1)) * np.uint32(0x9E3779B1)
+            context ^= context >> np.uint32(15)
+        contexts.append(context)
+    classes = codes & np.uint32((1 << CLASS_BITS) - 1)
+    for bit in range(CLASS_BITS):
+        node = (classes >> np.uint32(CLASS_BITS - bit)) | np.uint32(1 << bit)
+        yield slots_of(contexts, node, TEXT_SLOT_BITS), (classes >> np.uint32(CLASS_BITS - 1 - bit)) & np.uint32(1)
+
+
+def spellings(batch: pd.DataFrame) -> Iterator[Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """The decisions that spell the ``word`` rows."""
+    for start in range(0, len(batch), WORDS_AT_ONCE):
+        yield decisions(batch["word"].iloc[start:start + WORDS_AT_ONCE].tolist())
+
+
+def wordings(batch: pd.DataFrame) -> Iterator[Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """The decisions that the running words of the ``text`` rows take."""
+    for start in range(0, len(batch), TEXTS_AT_ONCE):
+        words = (word for text in batch["text"].iloc[start:start + TEXTS_AT_ONCE] for word in tokens(text))
+        yield successions(np.fromiter(map(zlib.crc32, words), np.uint32))
+
+
+def count_bits(rows: DataFrame, read: Callable, inputs: int, slot_bits: int) -> np.ndarray:
+    """How often each slot of each context saw a 0 and a 1, over all that ``read`` finds in the rows."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((len(ORDERS), 2 << SLOT_BITS), dtype=np.int64)
+        counts = np.zeros((inputs, 2 << slot_bits), dtype=np.int64)
         for batch in batches:
-            for slots, bits in decisions(batch["word"].tolist()) if len(batch) else ():
-                for order, at in enumerate(slots):
-                    counts[order] += np.bincount(at * np.uint32(2) + bits, minlength=2 << SLOT_BITS)
+            for steps in read(batch):
+                for slots, bits in steps:
+                    for own, at in zip(counts, slots):
+                        np.add.at(own, at * np.uint32(2) + bits, 1)
         if counts.any():
             parts = np.array_split(counts.ravel(), CHUNKS)
             yield pd.DataFrame({"chunk": range(CHUNKS), "counts": [zlib.compress(p.astype("<u4").tobytes(), 1) for p in parts]})
@@ -93,15 +138,14 @@ def count_bits(words: DataFrame) -> np.ndarray:
         return pd.DataFrame({"chunk": parts["chunk"][:1], "counts": [zlib.compress(np.minimum(total, 2 ** 32 - 1).astype("<u4").tobytes(), 1)]})
 
     kind = "chunk int, counts binary"
-    rows = words.select("word").mapInPandas(count, kind).groupBy("chunk").applyInPandas(add, kind).toPandas().sort_values("chunk")
-    if rows.empty:
-        return np.zeros((len(ORDERS), 1 << SLOT_BITS, 2), dtype=np.float32)
-    joined = np.concatenate([np.frombuffer(zlib.decompress(x), "<u4") for x in rows["counts"]])
-    return joined.astype(np.float32).reshape(len(ORDERS), -1, 2)
+    found = rows.mapInPandas(count, kind).groupBy("chunk").applyInPandas(add, kind).toPandas().sort_values("chunk")
+    if found.empty:
+        return np.zeros((inputs, 1 << slot_bits, 2), dtype=np.float32)
+    return np.concatenate([np.frombuffer(zlib.decompress(x), "<u4").astype(np.float32) for x in found["counts"]]).reshape(inputs, -1, 2)
 
 
-def repeated(ids: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """``chances`` of a text's words, mixed with the guess that each follows its predecessor as it did last time."""
+def repeated(ids: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """``logs`` of the probabilities of a text's words, mixed with the guess that each follows its predecessor as it did last time."""
     order = np.argsort(ids[:-1], kind="stable")
     same = ids[order[1:]] == ids[order[:-1]]
     last = np.full(len(ids), -1)
@@ -115,18 +159,18 @@ def repeated(ids: np.ndarray, chances: np.ndarray) -> np.ndarray:
         of = going_on == case
         before = np.cumsum(right[of]) - right[of]
         trust[of] = (before + hits) / (np.arange(of.sum()) + hits + misses)
-    mixed = chances.copy()
-    mixed[guessed] = (1 - trust) * chances[guessed] + trust * right
+    mixed = logs.copy()
+    mixed[guessed] = np.logaddexp(np.log(1 - trust) + logs[guessed], np.where(right, np.log(trust), -np.inf))
     return mixed
 
 
-class Speller:
-    """Mixes the bit predictors; learns its weights word by word."""
+class Mixer:
+    """Mixes bit predictors for a code of ``steps`` bits; learns its weights online."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, steps: int):
         self.counts = counts
-        self.weights = np.full((8, len(ORDERS) + 1, len(ORDERS)), 0.3)
-        self.seen = np.zeros((8, REFINED, 2))
+        self.weights = np.full((steps, len(counts) + 1, len(counts)), 1.5 / len(counts))
+        self.seen = np.zeros((steps, REFINED, 2))
 
     def inputs(self, slots: np.ndarray, bits: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Stretched predictions and the gate: how many contexts were seen.  ``own`` occurrences are left out."""
@@ -143,25 +187,57 @@ class Speller:
         seen = self.seen[bit][level]
         return (seen[:, 1] + 20 * mixed) / (seen.sum(axis=1) + 20), level
 
-    def learn(self, words: list[bytes], rate: float = 0.02, at_once: int = 256) -> None:
-        for start in range(0, len(words), at_once):
-            for bit, (slots, bits) in enumerate(decisions(words[start:start + at_once])):
-                x, gate = self.inputs(slots, bits, own=1)
-                mixed = np.clip(squash((x * self.weights[bit][gate]).sum(axis=1)), 1e-5, 1 - 1e-5)
-                _, level = self.refine(bit, mixed)
-                n = np.bincount(gate, minlength=len(ORDERS) + 1)[gate]
-                np.add.at(self.weights[bit], gate, rate * ((bits - mixed) / np.sqrt(n))[:, None] * x)
-                np.add.at(self.seen[bit], (level, bits), 1)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word's spelling."""
+    def learn(self, steps: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.02, at_once: int = 1024) -> int:
+        """Learn from the decisions of a code, and return how many codes there were."""
+        for step, (slots, all_bits) in enumerate(steps):
+            inputs, gates = self.inputs(slots, all_bits, own=1)
+            for start in range(0, len(all_bits), at_once):
+                x, gate, bits = (part[start:start + at_once] for part in (inputs, gates, all_bits))
+                mixed = np.clip(squash((x * self.weights[step][gate]).sum(axis=1)), 1e-5, 1 - 1e-5)
+                _, level = self.refine(step, mixed)
+                n = np.bincount(gate, minlength=len(self.counts) + 1)[gate]
+                errors = rate * (bits - mixed) / np.sqrt(n)
+                for i, column in enumerate(x.T):
+                    self.weights[step][:, i] += np.bincount(gate, errors * column, len(self.counts) + 1)
+                self.seen[step] += np.bincount(2 * level + bits, minlength=2 * REFINED).reshape(-1, 2)
+        return len(all_bits)
+
+    def log(self, steps: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The log probability of each code."""
         total = 0
-        for bit, (slots, bits) in enumerate(decisions(words)):
+        for step, (slots, bits) in enumerate(steps):
             x, gate = self.inputs(slots, bits, own=0)
-            p, _ = self.refine(bit, np.clip(squash((x * self.weights[bit][gate]).sum(axis=1)), 1e-5, 1 - 1e-5))
-            total = total + np.log10(np.where(bits == 1, p, 1 - p))
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        return np.add.reduceat(total, np.cumsum(lengths) - lengths)
+            p, _ = self.refine(step, np.clip(squash((x * self.weights[step][gate]).sum(axis=1)), 1e-5, 1 - 1e-5))
+            total = total + np.log(np.where(bits == 1, p, 1 - p))
+        return total
+
+
+def trained_mixer(rows: DataFrame, read: Callable, inputs: int, slot_bits: int, steps: int) -> Mixer:
+    """A mixer whose counts, weights and refinements come from all that ``read`` finds in the rows."""
+    mixer = Mixer(count_bits(rows, read, inputs, slot_bits), steps)
+    shared = rows.sparkSession.sparkContext.broadcast(mixer.counts)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, n = Mixer(shared.value, steps), 0
+        for batch in batches:
+            n += sum(map(own.learn, read(batch)))
+        if n:
+            values = np.concatenate([own.weights.ravel() * n, own.seen.ravel(), [n]])
+            yield pd.DataFrame({"at": range(len(values)), "value": values})
+
+    learned = rows.mapInPandas(learn, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    if len(learned):
+        values = learned.sort_values("at")["value"].to_numpy()
+        mixer.weights = values[:mixer.weights.size].reshape(mixer.weights.shape) / values[-1]
+        mixer.seen = values[mixer.weights.size:-1].reshape(mixer.seen.shape)
+    shared.unpersist()
+    return mixer
+
+
+def spelling_logs(speller: Mixer, words: list[bytes]) -> np.ndarray:
+    """The log probability of each word's spelling."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    return np.add.reduceat(speller.log(decisions(words)), np.cumsum(lengths) - lengths)
 
 
 def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -198,33 +274,42 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     size = lexicon.agg(F.coalesce(F.sum("trained"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("trained") == 1).alias("once")).first()
     n, v, new = size["n"], size["v"], (size["once"] + 1) / (size["n"] + 1)
 
-    speller = Speller(count_bits(lexicon))
-    sample = lexicon.filter(F.rand(11) < SAMPLE / max(v, 1)).select("word").toPandas()["word"].tolist()
-    speller.learn(sample)
-    shared = spark.sparkContext.broadcast(speller)
+    totals = np.ones(1 << CLASS_BITS)
+    for at, total in (lexicon.groupBy(F.crc32("word").bitwiseAND(F.lit((1 << CLASS_BITS) - 1)).alias("class"))
+                      .agg(F.sum("trained").alias("total")).collect()):
+        totals[at] = total
+
+    speller = spark.sparkContext.broadcast(trained_mixer(lexicon.select("word"), spellings, len(ORDERS), SLOT_BITS, 8))
+    follower = spark.sparkContext.broadcast(trained_mixer(
+        blocks.filter("not held_out").select("text"), wordings, len(WORDS_BEFORE), TEXT_SLOT_BITS, CLASS_BITS))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 codes, distinct = pd.factorize(batch["word"])
-                spelled = new * 10.0 ** shared.value.log10(list(distinct))[codes]
-                chance = (1 - new) * batch["trained"].to_numpy() / max(n, 1) + spelled
-                yield pd.DataFrame({"block": batch["block"], "word": batch["word"], "trained": batch["trained"],
-                                    "chance": np.maximum(chance, 1e-300)})
+                yield batch.assign(spelled=spelling_logs(speller.value, list(distinct))[codes])
 
-    words = asked.select("block", "word", "trained").mapInPandas(spell, "block long, word binary, trained long, chance double")
+    words = asked.select("block", "word", "trained").mapInPandas(spell, "block long, word binary, trained long, spelled double")
 
     def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         at = dict(zip(known["word"], range(len(known))))
-        trained, chances = known["trained"].to_numpy(), known["chance"].to_numpy()
+        trained = known["trained"].to_numpy()
+        codes = np.fromiter(map(zlib.crc32, known["word"]), np.uint32, len(known))
         base = np.log10((trained + SMOOTHING) / (n + SMOOTHING * (v + 1)))
+        with np.errstate(divide="ignore"):
+            in_class = np.log(1 - new) + np.log(trained / totals[codes & np.uint32((1 << CLASS_BITS) - 1)])
+        spelled = np.log(new) + known["spelled"].to_numpy()
         rows = []
-        for doc_id, held, text in zip(texts["doc_id"], texts["held_out"], texts["text"]):
-            found = tokens(text)
-            ids = np.fromiter(map(at.__getitem__, found), np.int64, len(found))
-            total = float(np.log10(repeated(ids, chances[ids])).sum())
-            rows.append((doc_id, held, len(ids), int((trained[ids] > 0).sum()), n, float(base[ids].sum()), total,
-                         -total * np.log2(10) / (sum(map(len, found)) + len(found))))
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts.iloc[start:start + TEXTS_AT_ONCE]
+            found = [tokens(text) for text in some["text"]]
+            all_ids = np.fromiter((at[word] for words in found for word in words), np.int64)
+            logs = np.logaddexp(in_class[all_ids] + follower.value.log(successions(codes[all_ids])), spelled[all_ids])
+            ends = np.cumsum([len(words) for words in found])[:-1]
+            for doc_id, held, words, ids, own in zip(some["doc_id"], some["held_out"], found, np.split(all_ids, ends), np.split(logs, ends)):
+                total = float(repeated(ids, own).sum())
+                rows.append((doc_id, held, len(ids), int((trained[ids] > 0).sum()), n, float(base[ids].sum()), total / np.log(10),
+                             -total / np.log(2) / (sum(map(len, words)) + len(words))))
         return pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
 
     return blocks.groupBy("block").cogroup(words.groupBy("block")).applyInPandas(
