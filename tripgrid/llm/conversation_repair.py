@@ -134,7 +134,7 @@ def _mark(role: Column, text: Column) -> Column:
     return F.when(last == "", BLANK).when(last.isin(".", "!", "?"), known).otherwise(F.upper(known))
 
 
-def chunked(messages: DataFrame, size: int = CHUNK) -> DataFrame:
+def chunked(messages: DataFrame, size: int) -> DataFrame:
     """Chunks of messages: ``conv_id, chunk, last, marks, turn, role, digest``.
 
     ``last`` tells whether a conversation ends there.  The last three columns are those of
@@ -231,7 +231,7 @@ def _summary(edits: Iterator[tuple]) -> Iterator[tuple]:
     yield conv_id, gaps, marks[BLANK], marks[REPEATED], truncated, illegal, total, "".join(audit), digest.hexdigest()
 
 
-def _by_conversation(messages: DataFrame, of_one: Callable[[Iterator[tuple]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+def _by_conversation(messages: DataFrame, of_one: Callable[[Iterator[tuple]], Iterator[tuple]], schema: pa.Schema, chunk: int) -> DataFrame:
     """What ``of_one`` makes of the edits of each conversation."""
     def batch(rows: list[tuple]) -> pa.RecordBatch:
         columns = zip(*rows) if rows else [[]] * len(schema)
@@ -250,26 +250,26 @@ def _by_conversation(messages: DataFrame, of_one: Callable[[Iterator[tuple]], It
         yield batch(rows)
 
     filled = _filled(messages)
-    both = filled.unionByName(fitted(chunked(filled)), allowMissingColumns=True)
+    both = filled.unionByName(fitted(chunked(filled, chunk)), allowMissingColumns=True)
     ordered = both.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "digest", F.asc_nulls_last("chunk"))
     types = ", ".join(f"{f.name} {'string' if f.type == pa.string() else 'int' if f.type == pa.int32() else 'long'}" for f in schema)
     return ordered.select("conv_id", "turn", "role", "text", "marks", "after", "last").mapInArrow(run, types)
 
 
-def repair(messages: DataFrame) -> DataFrame:
+def repair(messages: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """The cheapest edits that make every conversation sound, one row each.
 
     A conversation's rows come together and in order: ``conv_id, turn, mark, edit, cost,
     old_role, role, text``.  Without those of ``edit`` ``Delete``, ``role`` and ``text`` are the
     repaired conversation.  ``mark`` tells the fault; see :data:`BLANK`.
     """
-    return _by_conversation(messages, lambda edits: edits, EDITS)
+    return _by_conversation(messages, lambda edits: edits, EDITS, chunk)
 
 
-def summarize_repairs(messages: DataFrame) -> DataFrame:
+def summarize_repairs(messages: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """One row for each conversation: its faults, the cost and initials of its edits, and the digest of the result.
 
     ``gaps`` counts turns missing between the first and the last, ``illegal`` neighbours
     whose roles can't follow each other.  Each message counts for its first fault only.
     """
-    return _by_conversation(messages, _summary, SUMMARY)
+    return _by_conversation(messages, _summary, SUMMARY, chunk)
