@@ -39,7 +39,7 @@ from tripgrid.session import scratch_path
 
 END_TOKEN = 0
 DICTIONARY_BYTES = 112_640
-#: The dictionary is trained on this many passages of at most so many characters.  Its size
+#: The dictionary is trained on about this many passages of at most so many characters.  Its size
 #: is fixed, and training gains little beyond a hundred times that size.
 SAMPLE, PASSAGE = 3_000, 4_000
 LEVEL = 3
@@ -101,11 +101,10 @@ class TokenFile:
 
 def train_dictionary(docs: DataFrame, encoder: WordEncoder, width: str) -> bytes:
     """A dictionary for the id arrays of ``docs``, or nothing if they are too few to train one."""
-    # Passages are drawn evenly from all documents and from all over each of them.
-    drawn = F.xxhash64("doc_id", "text")
-    start = F.pmod(drawn, F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1).cast("int") + 1
-    rows = docs.filter("text <> ''").select(drawn.alias("drawn"), F.substring("text", start, F.lit(PASSAGE)).alias("text")).orderBy("drawn").limit(SAMPLE)
-    arrays = [np.frombuffer(encoder(row["text"]), "<u4").astype(width).tobytes() for row in rows.collect()]
+    # Documents are drawn evenly, and each passage from anywhere in its document.
+    start = F.floor(F.rand(2) * (F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1)).cast("int") + 1
+    rows = docs.select("text").sample(min(1.0, SAMPLE / max(docs.count(), 1)), seed=1).select(F.substring("text", start, F.lit(PASSAGE)).alias("text"))
+    arrays = [np.frombuffer(encoder(row["text"] or ""), "<u4").astype(width).tobytes() for row in rows.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except zstandard.ZstdError:
