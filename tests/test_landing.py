@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tripgrid.plans.ingestion import TripStore
+from tripgrid.plans.ingestion import TripStore, ingest_files
 from tripgrid.sources import landing, sinks
 from tripgrid.streaming import landing_stream, totals
 
@@ -45,6 +45,45 @@ def test_byte_order_mark_before_the_header_is_ignored(spark):
     assert [(r.region, r.datasource) for r in got] == [("Norvale", "city_cab")]
 
 
+# Files of three layouts, made up for the tests: further columns, quotes, a line that stops early, an empty line.
+MIXED = {
+    "a.csv": (HEADER, ["Norvale;POINT (3 61);POINT (4 62);14/03/2024 07:45;city_cab"]),
+    "b.csv": ("fare;datetime;origin_coord;note;region;destination_coord;datasource;seats",
+              ['7;14/03/2024 07:46;POINT (3 61);"a;""b""";"Nor;vale";POINT (4 62);city_cab;2', "", "7;14/03/2024 07:45;POINT (3 61);;Norvale"]),
+    "c.csv": ("region;origin_coord;destination_coord;when", ["Norvale;POINT (3 61);POINT (4 62);14/03/2024 07:45"]),
+}
+
+
+def test_files_of_any_layout_are_read_from_one_folder(spark):
+    d = tempfile.mkdtemp(prefix="tripgrid-test-")
+    for name, (header, rows) in MIXED.items():
+        write(d, name, header, rows)
+    lines, rejected = landing.bind_lines(landing.read_lines(spark, d), uploads(spark, list(MIXED)), reject=True)
+    assert sorted(map(tuple, lines.collect())) == [
+        (1, 1, "Norvale", "POINT (3 61)", "POINT (4 62)", "14/03/2024 07:45", "city_cab"),
+        (2, 1, "Nor;vale", "POINT (3 61)", "POINT (4 62)", "14/03/2024 07:46", "city_cab"),
+        (2, 3, "Norvale", "POINT (3 61)", None, "14/03/2024 07:45", None),
+    ]
+    assert [(r.upload_id, r.missing_fields) for r in rejected.collect()] == [(3, ["datetime", "datasource"])]
+
+
+def test_a_stream_over_mixed_files_equals_one_read_of_the_folder(spark):
+    root = tempfile.mkdtemp(prefix="tripgrid-test-")
+    up, found = uploads(spark, list(MIXED)), []
+    for way in ("stream", "read"):
+        store = TripStore(*(f"{root}/{way}/{t}" for t in ("bronze", "silver", "quarantine")), rejected=f"{root}/{way}/rejected")
+        os.makedirs(f"{root}/{way}/landing")
+        for name, (header, rows) in MIXED.items():
+            write(f"{root}/{way}/landing", name, header, rows)
+            if way == "stream":
+                landing_stream.ingest_landing_stream(spark, f"{root}/{way}/landing", up, store, f"{root}/checkpoint").awaitTermination()
+        if way == "read":
+            ingest_files(spark, f"{root}/{way}/landing", up, store, on_invalid="quarantine")
+        tables = sinks.read_bronze(spark, store.bronze), sinks.read_quarantine(spark, store.quarantine), spark.read.parquet(store.rejected)
+        found.append([sorted(map(str, table.collect())) for table in tables])
+    assert found[0] == found[1] and list(map(len, found[0])) == [2, 1, 1]
+
+
 def test_missing_header_field_fails_the_read(spark):
     d = tempfile.mkdtemp(prefix="tripgrid-test-")
     write(d, "a.csv", "region;origin_coord;destination_coord;when;datasource", ["A;B;C;D;E"])

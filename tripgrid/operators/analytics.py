@@ -49,6 +49,33 @@ def region_name_variants(trips: DataFrame) -> DataFrame:
     )
 
 
+def with_folded(counts: DataFrame, columns: list[str]) -> DataFrame:
+    """``counts`` with the folded form of each text column in its place.
+
+    Only the distinct texts of a column pass through the Python folding function.
+    """
+    for column in columns:
+        folded = counts.select(F.col(column).alias("_text")).distinct().withColumn("_folded", fold_region("_text"))
+        counts = counts.join(folded, F.col(column) == F.col("_text")).withColumn(column, F.col("_folded")).drop("_text", "_folded")
+    return counts
+
+
+def datasource_outages(trips: DataFrame, days: int = 7) -> DataFrame:
+    """Stretches of at least ``days`` dates in which a datasource reported no trip in a region.
+
+    Regions and datasources are compared in folded form.  A stretch that lasts until the
+    latest date in ``trips`` has no ``resumed_on``.
+    """
+    dates = trips.select("region", "datasource", F.to_date("trip_datetime").alias("trip_date")).distinct()
+    latest = trips.agg(F.to_date(F.max("trip_datetime"))).first()[0]
+    active = with_folded(dates, ["region", "datasource"]).distinct()
+    following = F.lead("trip_date").over(Window.partitionBy("region", "datasource").orderBy("trip_date"))
+    until = F.coalesce(F.date_sub("resumed_on", 1), F.lit(latest).cast("date"))
+    return (active.withColumn("resumed_on", following).withColumn("silent_days", F.datediff(until, "trip_date"))
+            .filter(F.col("silent_days") >= max(days, 1))
+            .select("region", "datasource", F.date_add("trip_date", 1).alias("silent_from"), "resumed_on", "silent_days"))
+
+
 # -- estimates ---------------------------------------------------------------------
 
 def approx_distinct_cells_by_region(trips: DataFrame, lg_config_k: int = 12) -> DataFrame:

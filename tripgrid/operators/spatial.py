@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tripgrid.functions.points import snap
+from tripgrid.operators import reports
 from tripgrid.operators.joins import bounded_broadcast
 from tripgrid.schemas import COORDINATES
 
@@ -105,3 +106,25 @@ def route_days_in_boxes(trips: DataFrame, boxes: DataFrame) -> DataFrame:
     )
     return (routes.join(tiles, ["tile_lat", "tile_lon"]).filter(inside)
             .groupBy("box_id", "trip_date").agg(F.count("*").alias("n")))
+
+
+def boxes_of_cells(cells: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``latitude, longitude, box_id`` for every box that holds a cell, edges included."""
+    tiled = cells.withColumns({"tile_lat": _tile(F.col("latitude")), "tile_lon": _tile(F.col("longitude"))})
+    inside = F.col("latitude").between(F.col("min_lat"), F.col("max_lat")) & F.col("longitude").between(F.col("min_lon"), F.col("max_lon"))
+    return tiled.join(box_tiles(boxes), ["tile_lat", "tile_lon"]).filter(inside).select("latitude", "longitude", "box_id")
+
+
+def trips_between_boxes(trips: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Trips from each box to each box per period of day; an end in no box has the box NULL.
+
+    Trips are counted per route first, and boxes are looked up once per cell.
+    """
+    routes = reports.similar_trips(trips).groupBy(*COORDINATES, "period_of_day").agg(F.sum("number_of_trips").alias("trips"))
+    ends = {"origin": COORDINATES[:2], "destination": COORDINATES[2:]}
+    cells = [routes.select(F.col(lat).alias("latitude"), F.col(lon).alias("longitude")) for lat, lon in ends.values()]
+    held = boxes_of_cells(cells[0].union(cells[1]).distinct(), boxes)
+    for end, (lat, lon) in ends.items():
+        own = held.select(F.col("latitude").alias(lat), F.col("longitude").alias(lon), F.col("box_id").alias(f"{end}_box_id"))
+        routes = routes.join(own, [lat, lon], "left")
+    return routes.groupBy("origin_box_id", "destination_box_id", "period_of_day").agg(F.sum("trips").alias("trips"))

@@ -57,6 +57,11 @@ def daily_counts(trips: DataFrame, by: list[str | Column] | None = None) -> Data
     )
 
 
+def upload_counts(trips: DataFrame) -> DataFrame:
+    """Trips per upload, region and date: small enough to stand in for the trips in weekly reports."""
+    return daily_counts(trips, ["upload_id", "region"]).withColumnRenamed("n", "trips")
+
+
 def _group_names(df: DataFrame, exclude: set[str]) -> list[str]:
     return [c for c in df.columns if c not in exclude]
 
@@ -68,7 +73,11 @@ def weekly_counts(trips: DataFrame, calendar: DataFrame,
     Equal week numbers from different years form one group and a date in two
     overlapping weeks counts in both.
     """
-    daily = daily_counts(trips, by)
+    return weekly_counts_of_days(daily_counts(trips, by), calendar)
+
+
+def weekly_counts_of_days(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The same from trips already counted per group and day: any columns besides ``trip_date`` and ``n``."""
     keys = _group_names(daily, {"trip_date", "n"})
     days = bounded_broadcast(calendar_days(calendar).select("trip_date", WEEK))
     matched = daily.join(days, "trip_date", "left")

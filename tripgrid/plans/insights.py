@@ -176,3 +176,18 @@ c as (select region, start_date, floor(date_diff('day', start_date, cast(uploade
       from trips_bronze t join days on cast(t.trip_datetime as date) = days.d left join arrived using (upload_id) group by all)
 select *, case when age_weeks is not null then (sum(trips) over (partition by region, start_date order by age_weeks nulls last))::bigint end as trips_so_far from c
 """
+
+
+def datasource_outages(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Stretches without trips per region and datasource, to tell missing data from falling demand."""
+    return analytics.datasource_outages(TripTables(spark, folder).bronze(), days)
+
+
+DATASOURCE_OUTAGES_SQL = """
+with active as (select distinct lower(trim(nfc_normalize(region))) as region, lower(trim(nfc_normalize(datasource))) as datasource,
+                       cast(trip_datetime as date) as d from trips_bronze),
+runs as (select *, lead(d) over (partition by region, datasource order by d) as resumed_on,
+                (select max(d) from active) as latest from active)
+select region, datasource, d + 1 as silent_from, resumed_on, (coalesce(resumed_on - 1, latest) - d)::int as silent_days
+from runs where coalesce(resumed_on - 1, latest) - d >= 7
+"""

@@ -440,3 +440,20 @@ union all
 select 'gap', start_date, end_date, number_of_the_week, previous_start_date, previous_end_date
 from o where previous_end_date is not null and start_date > previous_end_date + 1
 """
+
+
+def trips_between_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips from each named area to each other one per period of day."""
+    tables = TripTables(spark, folder)
+    return spatial.trips_between_boxes(tables.bronze(), tables.boxes())
+
+
+TRIPS_BETWEEN_BOXES_SQL = f"""
+with b as (select box_id, least(lat1, lat2) as a, greatest(lat1, lat2) as b, least(lon1, lon2) as c, greatest(lon1, lon2) as d from bounding_boxes),
+t as (select {snap_sql("origin_latitude")} as oa, {snap_sql("origin_longitude")} as oo, {snap_sql("destiny_latitude")} as ea,
+             {snap_sql("destiny_longitude")} as eo, period_of_day from trips_bronze)
+select o.box_id as origin_box_id, e.box_id as destination_box_id, period_of_day, count(*) as trips
+from t left join b o on oa between o.a and o.b and oo between o.c and o.d
+       left join b e on ea between e.a and e.b and eo between e.c and e.d
+group by all
+"""

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripgrid.functions.points import snap
-from tripgrid.functions.times import utc_date
 from tripgrid.operators import reports, weeks
 from tripgrid.operators.analytics import fold_region
+from tripgrid.operators.headers import bound_fields, header_places, missing_fields, split_fields
 from tripgrid.operators.lines import to_bronze
 from tripgrid.plans.ingestion import TripStore, ingest_batch, rebuild_silver
-from tripgrid.schemas import BRONZE_COLUMNS, COORDINATES, RAW_FIELDS
+from tripgrid.schemas import BRONZE_COLUMNS, COORDINATES
 from tripgrid.session import scratch_path
-from tripgrid.sources import sinks
+from tripgrid.sources import day_tables, sinks
 from tripgrid.sources.tables import TripTables, read_table
 
 
@@ -27,31 +27,21 @@ def compact_uploads(rows: DataFrame, uploads: DataFrame, path: str) -> DataFrame
     ``rows`` has no upload of stay as they are, so newer days can be added later.
     Uploads that ``uploads`` doesn't list share the folder without a date.
     """
-    days = uploads.groupBy("upload_id").agg(F.min(utc_date(F.col("uploaded_at"))).alias("arrival_date"))
-    dated = rows.join(days, "upload_id", "left").select(*rows.columns, "arrival_date")
-    _write_days(dated, path)
+    dated = rows.join(day_tables.with_days(rows, uploads), "upload_id").select(*rows.columns, "arrival_date")
+    day_tables.write_days(dated, path)
     return rows.sparkSession.read.schema(dated.schema).parquet(path)
 
 
 def replace_compacted_upload(rows: DataFrame, upload_id: int, path: str) -> None:
     """Replace one upload in a compacted table; other uploads of its day keep their rows.
 
-    The upload must be stored already.  Only its day is rewritten, in one commit.  If
-    it was alone on its day, ``rows`` must not be empty.
+    The upload must be stored already.  Only its day is rewritten.  ``rows`` may be empty.
     """
-    table = rows.sparkSession.read.parquet(path)
-    own = F.col("upload_id") == upload_id
-    days = [r["arrival_date"] for r in table.filter(own).select("arrival_date").distinct().collect()]
-    if len(days) != 1:
-        raise ValueError(f"upload {upload_id} is stored on {len(days)} arrival days, not on one")
-    day = F.lit(days[0]).cast("date")
-    others = table.filter(F.col("arrival_date").eqNullSafe(day) & ~own)
-    _write_days(others.unionByName(rows.withColumn("arrival_date", day)), path)
-
-
-def _write_days(dated: DataFrame, path: str) -> None:
-    (dated.hint("rebalance", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("arrival_date").parquet(path))
+    days = rows.sparkSession.read.parquet(path).filter(F.col("upload_id") == upload_id).select("upload_id", "arrival_date").distinct()
+    found = days.collect()
+    if len(found) != 1:
+        raise ValueError(f"upload {upload_id} is stored on {len(found)} arrival days, not on one")
+    day_tables.replace_uploads(rows, path, rows.sparkSession.createDataFrame(found, days.schema))
 
 
 # -- silver totals -------------------------------------------------------------------
@@ -104,8 +94,8 @@ def clean_trips(trips: DataFrame) -> DataFrame:
 
 def clean_stored_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The stored trips rewritten with one spelling, and their silver counts rebuilt."""
-    bronze = scratch_path(spark, "bronze")
-    sinks.replace_upload_partitions(clean_trips(TripTables(spark, folder).bronze()), bronze)
+    tables, bronze = TripTables(spark, folder), scratch_path(spark, "bronze")
+    compact_uploads(clean_trips(tables.bronze()), tables.uploads(), bronze)
     cleaned = sinks.read_bronze(spark, bronze)
     rebuild_silver(cleaned, scratch_path(spark, "silver"))
     return cleaned
@@ -123,6 +113,32 @@ from trips_bronze t join {_spelling_sql("region")} r on t.region = r.text join {
 """
 
 
+# -- withdrawn data ------------------------------------------------------------------
+
+def erase_datasource(spark: SparkSession, store: TripStore, datasource: str = "swift_ride") -> None:
+    """Remove every stored trip of a datasource, from bronze and from the counts made of it.
+
+    Spellings that differ in case, surrounding white space or Unicode composition are the
+    same datasource.  Only days that hold such trips are rewritten; other rows keep every
+    stored value.
+    """
+    trips = sinks.read_bronze(spark, store.bronze)
+    wanted = spark.createDataFrame([(datasource,)], "wanted string").select(fold_region("wanted").alias("folded"))
+    spellings = trips.select("datasource").distinct().withColumn("folded", fold_region("datasource")).join(wanted, "folded").select("datasource")
+    uploads = day_tables.with_days(trips.join(spellings, "datasource", "left_semi"), store.uploads)
+    # Written down first, as the job is about to replace the files that both are read from.
+    folder = scratch_path(spark, "erase")
+    uploads.write.parquet(f"{folder}/uploads")
+    uploads = spark.read.parquet(f"{folder}/uploads")
+    trips.join(uploads, "upload_id", "left_semi").join(spellings, "datasource", "left_anti").select(*BRONZE_COLUMNS).write.parquet(f"{folder}/left")
+    left = spark.read.parquet(f"{folder}/left")
+    # Bronze comes last: a run that stops before it finds the same trips again.
+    day_tables.replace_uploads(reports.similar_trips(left, per_upload=True), store.silver, uploads)
+    if store.daily_counts:
+        day_tables.replace_uploads(weeks.upload_counts(left), store.daily_counts, uploads)
+    day_tables.replace_uploads(left, store.bronze, uploads)
+
+
 # -- feed files ----------------------------------------------------------------------
 
 def bind_feed_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -133,21 +149,11 @@ def bind_feed_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     and ``upload_id, missing_fields``.  Quoted fields may hold the separator.  Empty
     fields, and those missing at the end of a line, are NULL.
     """
-    header = F.min(F.when(F.col("line_no") == 1, F.regexp_replace("line", "^\ufeff", ""))).alias("header")
-    headers = files.groupBy("upload_id").agg(header)
-    width = headers.agg(F.max(F.size(F.split("header", ";")))).first()[0] or 1
-    schema = ", ".join(f"c{i} string" for i in range(max(width, 2)))
-
-    def fields(line: str) -> Column:
-        parsed = F.from_csv(F.col(line), schema, {"sep": ";", "escape": '"', "mode": "PERMISSIVE"})
-        return F.array(*(parsed[f"c{i}"] for i in range(max(width, 2))))
-
-    names = F.array(*map(F.lit, RAW_FIELDS))
-    headers = headers.withColumn("names", fields("header")).select(
-        "upload_id", "names", F.array_except(names, F.coalesce("names", F.array().cast("array<string>"))).alias("missing_fields"))
+    headers = files.groupBy("upload_id").agg(F.min(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"))
+    headers = headers.withColumn("places", header_places(F.col("header"))).withColumn("missing_fields", missing_fields(F.col("places")))
     complete = F.size("missing_fields") == 0
-    lines = (files.filter("line_no > 1 and line <> ''").join(headers.filter(complete), "upload_id").withColumn("values", fields("line"))
-             .select("upload_id", "line_no", *(F.nullif(F.get("values", (F.array_position("names", f) - 1).cast("int")), F.lit("")).alias(f) for f in RAW_FIELDS)))
+    lines = (files.filter("line_no > 1 and line <> ''").join(headers.filter(complete).select("upload_id", "places"), "upload_id")
+             .withColumn("values", split_fields(F.col("line"))).select("upload_id", "line_no", *bound_fields(F.col("values"), F.col("places"))))
     return lines, headers.filter(~complete).select("upload_id", "missing_fields")
 
 
@@ -158,12 +164,11 @@ def ingest_feed(files: DataFrame, store: TripStore, rejected_path: str) -> DataF
     whole and recorded at ``rejected_path`` with the names it lacks.  A retry adds nothing.
     """
     lines, rejected = bind_feed_lines(files)
-    sinks.replace_upload_partitions(rejected, rejected_path, lines.select("upload_id").distinct())
+    day_tables.replace_uploads(rejected, rejected_path, day_tables.with_days(files, store.uploads))
     ingest_batch(lines, store, on_invalid="quarantine")
     return to_bronze(lines, keep_line_no=True)
 
 
 def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The trips of all feed files, ingested into fresh tables."""
-    store = TripStore(bronze=scratch_path(spark, "bronze"), silver=scratch_path(spark, "silver"), quarantine=scratch_path(spark, "quarantine"))
-    return ingest_feed(read_table(spark, folder, "feed_file_lines"), store, scratch_path(spark, "rejected-files"))
+    return ingest_feed(read_table(spark, folder, "feed_file_lines"), TripStore.new(spark), scratch_path(spark, "rejected-files"))

@@ -1,129 +1,73 @@
-"""Reading landed trip files: ``;``-delimited text with a header line.
-
-Spark's CSV reader binds an explicit schema by position, which silently
-swaps columns when a file lists its header in another order.  Landed files
-are therefore read positionally, header line included, and each file's own
-header decides which position holds which field.  A file whose header lacks
-a required name fails the read.
-
-Line numbers are exact without a shuffle of the lines: within one task the
-rows of a file split arrive in file order, so a row's position is its
-split's starting line (a running total over the file's splits, a tiny
-aggregate) plus its offset inside the split.
+"""Reading landed trip files: delimited text of any column layout, with a header line.
+
+Files are read as whole lines, and each one's own header decides where its fields stand
+(see :mod:`tripgrid.operators.headers`), so files with further columns or another order
+can land in the same folder.  A file whose header lacks a field fails the read, or is
+reported, as the caller likes.
+
+Line numbers are exact without a shuffle of the lines: within one task the rows of a file
+split arrive in file order, so a row's position is its split's starting line (a running
+total over the file's splits) plus its offset inside the split.  The same small table of
+splits holds the headers, so files are read twice in all: once for it, once for the lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tripgrid.operators.joins import bounded_broadcast, broadcast_within
+from tripgrid.operators.headers import bound_fields, header_places, missing_fields, split_fields
 from tripgrid.schemas import RAW_FIELDS
 
-# Positional columns read from every landed file.
-POSITIONAL = [f"_f{i}" for i in range(len(RAW_FIELDS))]
-POSITIONAL_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in POSITIONAL])
-
-
-def csv_options(sep: str = ";") -> dict[str, str]:
-    """Options for reading landed files as-is: no trimming, empty fields as NULL."""
-    return {
-        "sep": sep, "header": "false", "mode": "PERMISSIVE",
-        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-        "encoding": "UTF-8",
-    }
-
-
-def read_positional(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Every line of every landed file, with its file and split, fields by position."""
-    raw = spark.read.schema(POSITIONAL_SCHEMA).options(**csv_options(sep)).csv(path)
-    return with_file_columns(raw)
-
 
 def with_file_columns(raw: DataFrame) -> DataFrame:
-    """Attach file path, file name, split start and an in-task row counter."""
-    return raw.select(
-        *POSITIONAL,
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-
-
-def split_bound(positional: DataFrame) -> int:
-    """Upper bound on (file, split) pairs, from the file listing alone: no rows are read."""
-    return len(positional.inputFiles()) + positional.rdd.getNumPartitions()
+    """The lines of a text source with their file's path and name and the start of their split."""
+    return raw.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
+                      F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block_start"))
 
 
-def number_lines(positional: DataFrame) -> DataFrame:
-    """Add ``line_index``: 0 for the first line of a file (its header), then 1, 2, ...
+def file_splits(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """One row per file and split: where its lines start, and the places of the fields in the file's header.
 
-    ``positional`` must come straight from :func:`with_file_columns`, so that
-    the row counter follows the file order inside each split.  The per-split
-    table has one row per (file, split), so it is broadcast by a bound taken
-    from the file listing.
+    ``lines`` must come straight from :func:`with_file_columns`, so that the row counter
+    follows the file order inside each split.
     """
-    bound = split_bound(positional)
-    blocks = positional.groupBy("file_path", "block_start").agg(
-        F.min("_row").alias("_first_row"), F.count("*").alias("_rows")
-    )
-    before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    numbered = positional.join(
-        broadcast_within(blocks.select("file_path", "block_start", "_first_row", "_offset"), bound),
-        ["file_path", "block_start"],
-    )
-    index = F.col("_offset") + F.col("_row") - F.col("_first_row")
-    return numbered.withColumn("line_index", index.cast("long")).drop("_first_row", "_offset", "_row")
-
-
-def _position(header: Column, name: str) -> Column:
-    return F.array_position(header, F.lit(name)).cast("int")
-
-
-def bind_by_header(numbered: DataFrame, fields: list[str] = RAW_FIELDS, files: int | None = None) -> DataFrame:
-    """Fields bound by each file's header names; header lines are dropped.
-
-    Raises an error during execution if a file's header lacks one of ``fields``.
-    ``files`` bounds the number of files (one header row each); if unknown,
-    the header table is counted before being broadcast.
+    blocks = lines.withColumn("_row", F.monotonically_increasing_id()).groupBy("file_path", "file_name", "block_start").agg(
+        F.min("_row").alias("first_row"), F.count("*").alias("_lines"), F.min_by("line", "_row").alias("_first_line"))
+    in_file = Window.partitionBy("file_path").orderBy("block_start")
+    header = F.first("_first_line").over(in_file)
+    return blocks.select("file_path", "file_name", "block_start", "first_row", header_places(header, sep).alias("places"),
+                         F.coalesce(F.sum("_lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("lines_before"))
+
+
+def bind_lines(lines: DataFrame, uploads: DataFrame, sep: str = ";", reject: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The trip lines of landed files, and the files whose header lacks a field.
+
+    The first has ``upload_id``, ``line_no`` (1-based data line; empty lines count but are
+    left out) and the five fields as text; the second has ``upload_id`` and ``missing_fields``.
+    ``uploads`` maps ``file_name`` to ``upload_id``; a file that it lacks fails the job, since
+    its trips could not be told from those of other unknown files.  Without ``reject``, so
+    does a header that lacks a field.
     """
-    # Header names are matched exactly, apart from a byte-order mark that some
-    # editors put at the very start of a file.
-    names = [F.regexp_replace(F.col(POSITIONAL[0]), "^\ufeff", ""), *[F.col(c) for c in POSITIONAL[1:]]]
-    headers = numbered.filter(F.col("line_index") == 0).select("file_path", F.array(*names).alias("_header"))
-    positions = headers.select("file_path", *[_position(F.col("_header"), f).alias(f"_pos_{f}") for f in fields])
-    small = bounded_broadcast(positions) if files is None else broadcast_within(positions, files)
-    data = numbered.filter(F.col("line_index") > 0).join(small, "file_path", "left")
-    values = F.array(*[F.col(c) for c in POSITIONAL])
-    bound = []
-    for f in fields:
-        pos = F.col(f"_pos_{f}")
-        missing = F.raise_error(F.concat(F.lit(f"landed file lacks header field '{f}': "), F.col("file_path")))
-        bound.append(F.when(F.coalesce(pos, F.lit(0)) == 0, missing).otherwise(F.element_at(values, pos)).alias(f))
-    return data.select("file_path", "file_name", F.col("line_index").cast("int").alias("line_no"), *bound)
-
-
-def read_landed_lines(spark: SparkSession, path: str, uploads: DataFrame, sep: str = ";") -> DataFrame:
-    """Raw trip lines of every file under ``path`` with their upload lineage.
+    unknown = F.raise_error(F.concat(F.lit("landed file is not in uploads: "), F.col("file_name"))).cast("long")
+    ids = uploads.select("file_name", F.col("upload_id").alias("_id"))
+    files = (file_splits(lines, sep).join(ids, "file_name", "left").withColumn("missing_fields", missing_fields(F.col("places")))
+             .select("file_path", "block_start", "first_row", "lines_before", "places", "missing_fields", F.coalesce("_id", unknown).alias("upload_id")))
+    complete = F.size("missing_fields") == 0
+    if not reject:
+        lacking = F.concat(F.lit("landed file lacks header field '"), F.element_at("missing_fields", 1), F.lit("': "), F.col("file_path"))
+        complete = F.when(complete, True).otherwise(F.raise_error(lacking).cast("boolean"))
+    line_no = (F.col("lines_before") + F.col("_row") - F.col("first_row")).cast("int")
+    bound = (lines.withColumn("_row", F.monotonically_increasing_id()).join(files.filter(complete), ["file_path", "block_start"])
+             .select("upload_id", line_no.alias("line_no"), "line", "places").filter("line_no > 0 and line <> ''")
+             .withColumn("_values", split_fields(F.col("line"), sep)).select("upload_id", "line_no", *bound_fields(F.col("_values"), F.col("places"))))
+    return bound, files.filter(F.size("missing_fields") > 0).select("upload_id", "missing_fields").distinct()
 
-    Returns ``upload_id``, ``line_no`` (1-based data line) and the five fields
-    as text.  ``uploads`` maps ``file_name`` to ``upload_id``.
-    """
-    positional = read_positional(spark, path, sep)
-    lines = bind_by_header(number_lines(positional), files=len(positional.inputFiles()))
-    return attach_upload_ids(lines, uploads)
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every file under ``path``, with its file."""
+    return with_file_columns(spark.read.text(path))
 
-def attach_upload_ids(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Replace each line's file name by its upload id, keeping the raw fields.
 
-    A file that ``uploads`` doesn't list fails the job: without an id its trips could
-    not be told from those of other unknown files.
-    """
-    files = bounded_broadcast(uploads.select("file_name", "upload_id"))
-    unknown = F.raise_error(F.concat(F.lit("landed file is not in uploads: "), F.col("file_name"))).cast("long")
-    return lines.join(files, "file_name", "left").select(F.coalesce("upload_id", unknown).alias("upload_id"), "line_no", *RAW_FIELDS)
+def read_landed_lines(spark: SparkSession, path: str, uploads: DataFrame, sep: str = ";") -> DataFrame:
+    """Raw trip lines of every file under ``path`` with their upload: ``upload_id, line_no`` and the fields."""
+    return bind_lines(read_lines(spark, path), uploads, sep)[0].select("upload_id", "line_no", *RAW_FIELDS)

@@ -1,12 +1,7 @@
 """Writing and reading the stored trip tables: Parquet and JDBC.
 
-Parquet tables written here are partitioned by ``upload_id``.  Replacing an
-upload's partition (dynamic partition overwrite) makes every per-upload write
-idempotent: a retried job leaves exactly one copy of its rows, and other
-uploads' partitions are never touched.
-
-An upload whose older rows go without any new ones leaves one blank row, which
-the readers here skip.
+Tables that uploads are ingested into have files per arrival day; see
+:mod:`tripgrid.sources.day_tables`.  The readers here take any folder layout.
 """
 
 from __future__ import annotations
@@ -31,6 +26,9 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+DAILY_COUNTS_SCHEMA = "upload_id long, region string, trip_date date, trips long"
+
+
 def write_snapshot(trips: DataFrame, path: str, per_upload: bool = False) -> DataFrame:
     """Write trips as a Parquet snapshot at ``path``; fail if anything is already there.
 
@@ -53,43 +51,30 @@ def by_upload(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "upload_id")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, in whichever file system it names."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def replace_upload_partitions(df: DataFrame, path: str, emptied: DataFrame | None = None) -> None:
-    """Write ``df`` into the table at ``path``, replacing only the uploads it contains.
-
-    ``emptied`` lists in ``upload_id`` further uploads, which have no rows any more:
-    those stored at ``path`` are replaced by a blank row.
-    """
-    if emptied is not None and path_exists(df.sparkSession, path):
-        stored = df.sparkSession.read.schema(df.schema).parquet(path).select("upload_id").distinct()
-        df = df.unionByName(emptied.select("upload_id").join(stored, "upload_id", "left_semi"), allowMissingColumns=True)
+def replace_upload_partitions(df: DataFrame, path: str) -> None:
+    """Write ``df`` with one folder per upload, replacing only the uploads it contains."""
     (by_upload(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("upload_id").parquet(path))
 
 
-def append_partitioned(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the upload-partitioned table at ``path`` (no deduplication)."""
-    by_upload(df).write.mode("append").partitionBy("upload_id").parquet(path)
-
-
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """A bronze table written by tripgrid, with its stored schema."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS).filter("trip_datetime is not null")
+    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """A per-upload silver table written by tripgrid."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS).filter("number_of_trips is not null")
+    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+
+
+def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Stored trips per upload, region and date."""
+    return spark.read.schema(DAILY_COUNTS_SCHEMA).parquet(path).select("upload_id", "region", "trip_date", "trips")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """A quarantine table written by tripgrid."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).filter("line_no is not null")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
 # -- JDBC -----------------------------------------------------------------------

@@ -1,6 +1,5 @@
 """Structured Streaming jobs over the landing folder.
 
-Files are ingested as they land with a fixed (positional, all-text) schema,
-bound per file by its own header inside each micro-batch, and checkpointed so a
-restarted stream resumes where it stopped.
+Files are ingested as they land, read as whole lines that each micro-batch binds by
+their own file's header, and checkpointed so a restarted stream resumes where it stopped.
 """

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripgrid.functions.times import epoch_seconds_utc
 from tripgrid.operators import reports, weeks
 from tripgrid.operators.joins import bounded_broadcast
-from tripgrid.plans.ingestion import TripStore, ingest_batch
+from tripgrid.plans.ingestion import TripStore, ingest_lines
 from tripgrid.schemas import BRONZE_SCHEMA
 from tripgrid.sources import landing
 from tripgrid.streaming import totals
@@ -19,39 +19,22 @@ from tripgrid.streaming import totals
 TRIP_LOG_SCHEMA = BRONZE_SCHEMA
 
 
-def landed_files_stream(spark: SparkSession, landing_dir: str, sep: str = ";",
+def landed_files_stream(spark: SparkSession, landing_dir: str,
                         max_files_per_trigger: int | None = None, clean_source: str = "off",
                         archive_dir: str | None = None) -> DataFrame:
-    """Streaming DataFrame of every line of newly landed files, fields by position.
+    """Streaming DataFrame of every line of newly landed files, with its file.
 
     ``clean_source`` is ``'off'`` (default: landed files stay), ``'archive'``
     (moved to ``archive_dir`` once processed) or ``'delete'``.
     """
-    reader = spark.readStream.schema(landing.POSITIONAL_SCHEMA).options(**landing.csv_options(sep))
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if clean_source != "off":
         reader = reader.option("cleanSource", clean_source)
         if archive_dir:
             reader = reader.option("sourceArchiveDir", archive_dir)
-    raw = reader.csv(landing_dir)
-    return raw.select(
-        *landing.POSITIONAL,
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-    )
-
-
-def batch_lines(batch: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Raw lines of one micro-batch, bound by each file's header, with lineage.
-
-    A file is never split across micro-batches, so its header is always in
-    the same batch as its lines.
-    """
-    counted = batch.withColumn("_row", F.monotonically_increasing_id())
-    lines = landing.bind_by_header(landing.number_lines(counted), files=len(counted.inputFiles()))
-    return landing.attach_upload_ids(lines, uploads)
+    return landing.with_file_columns(reader.format("text").load(landing_dir))
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -85,8 +68,9 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, uploads: DataFr
                           trip_log: str | None = None) -> StreamingQuery:
     """Start the landing stream into ``store`` (bronze, silver and quarantine).
 
-    Each micro-batch validates its lines, diverts invalid ones to quarantine
-    and replaces its uploads' bronze and silver partitions, so a retried
+    Files may have any column layout; each binds its fields by its own header.  A file is
+    never split across micro-batches.  Each micro-batch validates its lines, diverts
+    invalid ones to quarantine and replaces its uploads in the stored tables, so a retried
     micro-batch writes its uploads exactly once.  With ``trip_log`` the valid
     trips are also appended to an append-only log that downstream streams
     (such as :func:`hourly_window_counts_stream`) read.  ``uploads`` may be a
@@ -101,7 +85,7 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, uploads: DataFr
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = uploads() if callable(uploads) else uploads
-        written = ingest_batch(batch_lines(batch, known), store, on_invalid="quarantine")
+        written = ingest_lines(batch, known, store)
         if trip_log:
             append_to_trip_log(written, trip_log, batch_id)
 
@@ -197,6 +181,6 @@ def hourly_window_counts_stream(spark: SparkSession, trip_log: str, totals_path:
 
 
 __all__ = [
-    "landed_files_stream", "batch_lines", "append_to_trip_log", "ingest_landing_stream", "trip_log_stream",
+    "landed_files_stream", "append_to_trip_log", "ingest_landing_stream", "trip_log_stream",
     "silver_totals_stream", "weekly_counts_stream", "latest_datasource_stream", "hourly_window_counts_stream",
 ]
