@@ -20,6 +20,8 @@ off with all below.  Pairs that other links connect already are passed over.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from math import lgamma, log
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, Window
 from xxhash import xxh3_64_intdigest
 
 from tripgrid.llm.components import components
-from tripgrid.llm.tables import documents, stored, with_row_numbers
+from tripgrid.llm.tables import documents, free_shuffles, stored, with_row_numbers
 
 #: Members of a hub that one task compares with as many others.
 CHUNK = 512
@@ -36,6 +38,8 @@ CHUNK = 512
 BITMAP_BITS = 2048
 FANOUT = 8
 LEAF = 64
+#: Chance that a set needs empty parts.
+UNLIKELY = 1e-7
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -79,17 +83,37 @@ class Parts:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(found), dtype=np.uint64)])
         return np.concatenate([self.cut(found, sums, c) for c in (own, own + 1)])
 
+    @cache
+    def counts(self, size_class: int) -> tuple[int, int]:
+        """How many shingles similar sets of a class can differ in, and the number of parts.
+
+        All sets share the empty parts, so these are only used for a set that fills no more
+        parts than it may differ in.  There are enough parts to make that all but impossible.
+        """
+        smallest, largest = self.ends[size_class - 1] + 1, self.ends[size_class]
+        differences = 2 * largest * (100 - self.percent) // (100 + self.percent)
+        # A set of the class before is cut too, and may be smaller still.
+        smallest = smallest * self.percent // 100
+
+        def chance(n: int) -> float:
+            """A bound for the logarithm of the chance that a set fills only ``differences`` of ``n`` parts."""
+            ways = lgamma(n + 1) - lgamma(differences + 1) - lgamma(n - differences + 1)
+            return ways + smallest * log(differences / n)
+
+        n = differences + 1
+        while differences and chance(n) > log(UNLIKELY) and n < 4 * differences + 8:
+            n += 1
+        return differences, n
+
     def cut(self, found: np.ndarray, sums: np.ndarray, size_class: int) -> np.ndarray:
-        differences = 2 * self.ends[size_class] * (100 - self.percent) // (100 + self.percent)
-        spare = differences // 16
-        n = differences + 1 + spare
+        differences, n = self.counts(size_class)
         edges = np.searchsorted(found, (np.arange(1, n) * (2.0 ** 64 / n)).astype(np.uint64))
         edges = np.concatenate([[0], edges, [len(found)]])
         keys = _mix(sums[edges[1:]] - sums[edges[:-1]] + np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                     + np.uint64(size_class * 0xC2B2AE3D27D4EB4F % 2 ** 64))
-        # Of the parts two similar sets agree on, at most ``spare`` are empty, unless both sets have more empty ones.
+        # With more filled parts than differences, similar sets agree on a filled one.
         full = edges[1:] > edges[:-1]
-        return keys[full] if n - full.sum() <= spare else keys
+        return keys[full] if full.sum() > differences else keys
 
 
 class Node:
@@ -159,21 +183,39 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, key, parts``: the set's size, its own hash and the hashes of its parts."""
+def set_key(found: np.ndarray) -> int:
+    """The hash of a shingle set, as a signed number."""
+    return int(_mix(found).sum(dtype=np.uint64).view(np.int64))
+
+
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id, n_shingles, key``: the size and the hash of each document's set."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut = Parts(percent)
         for batch in batches:
             sets = [shingles(text.as_py(), size) for text in batch.column(1)]
-            parts = [cut(s) for s in sets]
-            keys = np.array([_mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-            values = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                names=["doc_id", "n_shingles", "key", "parts"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64())],
+                                             names=["doc_id", "n_shingles", "key"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, n_shingles long, key long")
+
+
+def set_parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``key, part``: the hashes of the parts of each set.
+
+    Of equal sets in one task only the first has parts, so copies don't meet in their thousands.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut, seen = Parts(percent), set()
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                new = {set_key(s): s for text in batch.column(0).slice(first, 500) if len(s := shingles(text.as_py(), size))}
+                parts = [cut(s) if key not in seen else s[:0] for key, s in new.items()]
+                seen.update(new)
+                keys = np.repeat(np.fromiter(new, np.int64, len(new)), list(map(len, parts)))
+                values = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values)], names=["key", "part"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, n_shingles long, key long, parts array<long>")
+    return docs.select("text").mapInArrow(read, "key long, part long")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -199,13 +241,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     hundredths or more.
     """
     docs = docs.select("doc_id", "text")
-    sets = stored(shingle_sets(docs, size, percent), "shingle-sets")
+    sets = stored(shingle_sets(docs, size), "shingle-sets")
     hub = F.min("key").over(Window.partitionBy("part"))
-    meetings = stored(sets.select("key", F.explode("parts").alias("part")).select("key", hub.alias("hub"))
-                      .filter("key <> hub").distinct(), "meetings")
+    # The parts are many times as many as the texts, so they are only shuffled, never stored.
+    meetings = stored(set_parts(docs, size, percent).select("key", hub.alias("hub")).filter("key <> hub").distinct(), "meetings")
+    free_shuffles(docs.sparkSession)
     involved = meetings.select("key").union(meetings.select("hub")).distinct()
     first = sets.join(involved, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     full = stored(sets_of(docs, first, size), "full-sets")
+    free_shuffles(docs.sparkSession)
 
     # Bitmaps first: they tell most pairs apart at a fraction of the sets' size.
     light = full.select("key", "bits", "spare", "n")
@@ -218,6 +262,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     close = (possible.join(full.select("key", "set"), "key").join(hubs, "hub").withColumn("both", both)
              .filter(100 * F.col("both") >= percent * (F.size("set") + F.size("hub_set") - F.col("both"))))
     links = stored(close.select(F.col("key").alias("a"), F.col("hub").alias("b")), "hub-links")
+    free_shuffles(docs.sparkSession)
     links = links.union(_links_apart(meetings, full, components(links), percent))
 
     grouped = components(links)

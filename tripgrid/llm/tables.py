@@ -27,6 +27,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete what finished steps have shuffled.
+
+    It does so when the driver's JVM collects garbage, which a driver with much free
+    memory may put off until the executors' disks are full.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def with_row_numbers(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` as a stored table of ``document``, the row as a struct, and ``row``, a number of its own.
 
