@@ -77,14 +77,6 @@ class WordEncoder:
         return self.whole(first) + b"".join(ids)
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
-def _encoder(ranks: bytes) -> WordEncoder:
-    """This worker's encoder for a vocabulary, kept from task to task."""
-    return _encoders.get(hash(ranks)) or _encoders.setdefault(hash(ranks), WordEncoder(ranks))
-
-
 def tokenized_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
     """The pieces to pack: ``doc_id, piece, start, length, ids``.
 
@@ -95,7 +87,8 @@ def tokenized_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACIT
     end = np.array([end_token], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value)
+        # Made anew for each task: kept in the worker, its words would take memory from later jobs.
+        encoder = WordEncoder(ranks.value)
         names = ["doc_id", "piece", "start", "length", "ids"]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
