@@ -20,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripgrid.llm.tables import documents, let
+from tripgrid.llm.tables import documents, let, stored
 from tripgrid.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -80,18 +80,22 @@ def mean_ratio(buckets: Column, ratios: Column) -> Column:
         F.aggregate(buckets, F.lit(0.0), lambda total, i: total + F.get(ratios, i)) / F.size(buckets))
 
 
-def gram_counts(rows: DataFrame, part: Column, parts: int, buckets: int) -> np.ndarray:
-    """How often each bucket occurs in each part of ``rows``; summed in each task before the exchange."""
-    counted = (rows.select(part.alias("part"), F.explode(let(words_of(F.col("text")), lambda words: gram_buckets(words, buckets))).alias("bucket"))
-               .groupBy("part", "bucket").agg(F.count("*").alias("n")))
-    counts = np.zeros((parts, buckets))
-    for at, bucket, n in counted.collect():
-        counts[at, bucket] = n
-    return counts
+def measured(docs: DataFrame, ratios: list[float]) -> DataFrame:
+    """The rule counts of every document and its score."""
+    text, known = F.coalesce("text", F.lit("")), F.lit(np.array(ratios))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return docs.select("doc_id", text.alias("text"), words_of(F.col("text")).alias("words")).select(
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace("text", r"[^#*$%&|<>]++", "")).cast("long").alias("n_symbols"),
+        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
+        let(gram_buckets(F.col("words"), len(ratios)), lambda found: mean_ratio(found, known)).alias("score"))
 
 
 def learn(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> tuple[list[float], float | None]:
-    """The log ratio of every bucket, ``trusted`` against ``docs``, and the lowest score to keep.
+    """The log ratio of every bucket, ``trusted`` documents against all, and the lowest score to keep.
 
     All documents count.  The ratios are ``buckets`` numbers, whatever the corpus size.
     Without trusted documents there is no lowest score.
@@ -100,49 +104,43 @@ def learn(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> tuple[
         # Half a count more in each bucket keeps rare ones near zero.
         return np.log((counts + 0.5) / (counts + 0.5).sum())
 
+    def counted(rows: DataFrame) -> np.ndarray:
+        counts = np.zeros((PARTS, buckets))
+        for at, bucket, n in rows.select("part", F.explode("found").alias("bucket")).groupBy("part", "bucket").agg(F.count("*")).collect():
+            counts[at, bucket] = n
+        return counts
+
     # Copies of a text fall into one part, so none is scored by the counts of another.
-    part = F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int")
-    everywhere = shares(gram_counts(docs, F.lit(0), 1, buckets)[0])
-    of_part = gram_counts(trusted, part, PARTS, buckets)
+    hashed = docs.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int").alias("part"),
+                         let(words_of(F.col("text")), lambda words: gram_buckets(words, buckets)).cast("array<smallint>").alias("found"))
+    # Ratings grow with the corpus, so both sides are always sorted; bucket numbers take less room there than texts.
+    rated = stored(hashed.join(trusted.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "rated")
+    everywhere, of_part = shares(counted(hashed).sum(axis=0)), counted(rated)
     total = of_part.sum(axis=0)
     others = docs.sparkSession.createDataFrame(
         [(i, (shares(total - own) - everywhere).tolist()) for i, own in enumerate(of_part)], "part int, ratios array<double>")
-    scores = (trusted.select(part.alias("part"), let(words_of(F.col("text")), lambda words: gram_buckets(words, buckets)).alias("found"))
-              .join(F.broadcast(others), "part").select(mean_ratio(F.col("found"), F.col("ratios")).alias("score")))
+    scores = rated.join(F.broadcast(others), "part").select(mean_ratio(F.col("found"), F.col("ratios")).alias("score"))
     lowest = scores.agg(F.percentile_approx("score", TRUSTED_BELOW, 10_000)).first()[0]
     return (shares(total) - everywhere).tolist(), lowest
 
 
-def apply_rules(docs: DataFrame, ratios: list[float], lowest: float | None, buckets: int = BUCKETS) -> DataFrame:
-    """Measures and verdict of every document: ``doc_id``, the rule counts, ``score`` and ``kept``.
+def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Measures and verdict of every document: ``doc_id``, the rule counts, ``score``, ``base_failed`` and ``kept``.
 
-    Without a ``lowest`` score, the rules alone decide.
+    ``trusted`` has the ids of the trusted documents.
     """
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    known = F.lit(np.array(ratios))
-    measured = docs.select("doc_id", text.alias("text"), words_of(F.col("text")).alias("words")).select(
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("text", r"[^#*$%&|<>]++", "")).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        let(gram_buckets(F.col("words"), buckets), lambda found: mean_ratio(found, known)).alias("score"))
+    ratios, lowest = learn(docs, trusted)
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     alike = F.lit(True) if lowest is None else F.col("score") >= lowest
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & alike)
+    return measured(docs, ratios).withColumn("base_failed", failed).withColumn("kept", ~failed & alike)
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that raters found good and not toxic."""
-    good = labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The ids of the documents that raters found good and not toxic."""
+    return labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id")
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts, score and verdict of every document of the corpus."""
-    docs = documents(spark, folder).select("doc_id", "text")
-    trusted = trusted_documents(docs, read_table(spark, folder, "labels"))
-    return apply_rules(docs, *learn(docs, trusted)).select(
+    return judge(documents(spark, folder), trusted_documents(read_table(spark, folder, "labels"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
