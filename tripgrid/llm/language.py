@@ -12,7 +12,6 @@ sample held back, turns its scores into calibrated probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ from tripgrid.llm.tables import documents
 DIMS = 1 << 15
 #: Documents of each language that the classifier is fitted on, about.
 SAMPLE = 1_500
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -108,7 +106,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) ->
         for batch in batches:
             found = []
             for text in batch["text"]:
-                if not languages or text is None or not LETTER.search(text):
+                if not languages or text is None or not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.0))
                     continue
                 at, values = features(text, rarity)
