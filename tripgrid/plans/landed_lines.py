@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripgrid.operators import lines as ops
 from tripgrid.operators import uploads as audits
@@ -74,14 +74,16 @@ _REASONS_SQL = (
 def validate_trip_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Validity and failed fields of every landed line.
 
-    Invalid lines, with their raw fields and reasons, replace the quarantine
-    table at ``quarantine`` (a fresh location by default).  The job covers the
-    whole landing folder, so the table is rewritten as a whole.
+    Each line is parsed once: the checked lines are written to ``quarantine`` (a fresh
+    location by default), split by ``valid``, and the result is a read of them.  Those in
+    ``valid=false`` keep their raw fields for review; valid ones leave them empty.  The job
+    covers the whole landing folder, so the table is rewritten as a whole.
     """
-    lines = TripTables(spark, folder).lines()
-    rejected = ops.rejected_lines(lines).select("upload_id", "line_no", *RAW_FIELDS, "reasons")
-    rejected.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "quarantine"))
-    return ops.validate_lines(lines)
+    path = quarantine or scratch_path(spark, "quarantine")
+    raw = [F.when(~F.col("valid"), F.col(name)).alias(name) for name in RAW_FIELDS]
+    checked = ops.with_reasons(TripTables(spark, folder).lines()).select("upload_id", "line_no", *raw, "reasons", "valid")
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("valid").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("upload_id", "line_no", "valid", "reasons")
 
 
 VALIDATE_TRIP_LINES_SQL = f"""
