@@ -20,7 +20,7 @@ off with all below.  Pairs that other links connect already are passed over.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from math import lgamma, log
 
 import numpy as np
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, Window
 from xxhash import xxh3_64_intdigest
 
 from tripgrid.llm.components import components
-from tripgrid.llm.tables import documents, free_shuffles, stored, with_row_numbers
+from tripgrid.llm.tables import PassingTables, documents, free_shuffles, stored, with_row_numbers
 
 #: Members of a hub that one task compares with as many others.
 CHUNK = 512
@@ -199,8 +199,8 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, n_shingles long, key long")
 
 
-def set_parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``key, part``: the hashes of the parts of each set.
+def set_parts(docs: DataFrame, size: int, percent: int, share: int = 0, shares: int = 1) -> DataFrame:
+    """``key, part``: the hashes of the parts of each set that belong to one of ``shares``.
 
     Of equal sets in one task only the first has parts, so copies don't meet in their thousands.
     """
@@ -212,8 +212,9 @@ def set_parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 parts = [cut(s) if key not in seen else s[:0] for key, s in new.items()]
                 seen.update(new)
                 keys = np.repeat(np.fromiter(new, np.int64, len(new)), list(map(len, parts)))
-                values = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values)], names=["key", "part"])
+                values = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.uint64)
+                own = values % np.uint64(shares) == share
+                yield pa.RecordBatch.from_arrays([pa.array(keys[own]), pa.array(values[own].view(np.int64))], names=["key", "part"])
 
     return docs.select("text").mapInArrow(read, "key long, part long")
 
@@ -234,21 +235,44 @@ def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return found.dropDuplicates(["key"])
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, passes: int = 1) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that links lead to, for every row.
 
     Documents link when their shingle sets have a Jaccard similarity of ``percent``
-    hundredths or more.
+    hundredths or more.  With more ``passes`` the texts are read as many times, and each
+    pass shuffles its share of the sets' parts: less disk for more computing.
     """
-    docs = docs.select("doc_id", "text")
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     sets = stored(shingle_sets(docs, size), "shingle-sets")
-    hub = F.min("key").over(Window.partitionBy("part"))
-    # The parts are many times as many as the texts, so they are only shuffled, never stored.
-    meetings = stored(set_parts(docs, size, percent).select("key", hub.alias("hub")).filter("key <> hub").distinct(), "meetings")
-    free_shuffles(docs.sparkSession)
+    with PassingTables(spark) as passing:
+        met = []
+        for share in range(passes):
+            # The parts are many times as many as the texts, so they are only shuffled, never stored.
+            hub = F.min("key").over(Window.partitionBy("part"))
+            parts = set_parts(docs, size, percent, share, passes)
+            met.append(passing.stored(parts.select("key", hub.alias("hub")).filter("key <> hub").distinct(), "meetings"))
+            free_shuffles(spark)
+        meetings = met[0] if passes == 1 else passing.stored(reduce(DataFrame.union, met).distinct(), "all-meetings")
+        links = stored(_links(docs, sets, meetings, size, percent, passing), "links")
+    free_shuffles(spark)
+
+    grouped = components(links)
+    known = sets.filter("n_shingles > 0").select("doc_id", "key").join(grouped, F.col("key") == F.col("node"), "left").select(
+        "doc_id", "key", F.coalesce("component", "key").alias("component"))
+    least = known.groupBy("component").agg(F.min("doc_id").alias("least"))
+    # One row for each set: copies would make this join as uneven as they are many.
+    of_set = grouped.join(least, "component").select(F.col("node").alias("key"), F.col("least").alias("in_group"))
+    copies = sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("in_copies"))
+    return (sets.select("doc_id", "n_shingles", "key").join(copies.join(of_set, "key", "left"), "key", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(
+                F.coalesce("in_group", "in_copies")).alias("component_id")))
+
+
+def _links(docs: DataFrame, sets: DataFrame, meetings: DataFrame, size: int, percent: int, passing: PassingTables) -> DataFrame:
+    """``a, b``: links that connect all similar sets among those that meet."""
     involved = meetings.select("key").union(meetings.select("hub")).distinct()
     first = sets.join(involved, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    full = stored(sets_of(docs, first, size), "full-sets")
+    full = passing.stored(sets_of(docs, first, size), "full-sets")
     free_shuffles(docs.sparkSession)
 
     # Bitmaps first: they tell most pairs apart at a fraction of the sets' size.
@@ -261,23 +285,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     both = F.size(F.array_intersect("set", "hub_set"))
     close = (possible.join(full.select("key", "set"), "key").join(hubs, "hub").withColumn("both", both)
              .filter(100 * F.col("both") >= percent * (F.size("set") + F.size("hub_set") - F.col("both"))))
-    links = stored(close.select(F.col("key").alias("a"), F.col("hub").alias("b")), "hub-links")
+    links = passing.stored(close.select(F.col("key").alias("a"), F.col("hub").alias("b")), "hub-links")
     free_shuffles(docs.sparkSession)
-    links = links.union(_links_apart(meetings, full, components(links), percent))
-
-    grouped = components(links)
-    known = sets.filter("n_shingles > 0").select("doc_id", "key").join(grouped, F.col("key") == F.col("node"), "left").select(
-        "doc_id", "key", F.coalesce("component", "key").alias("component"))
-    least = known.groupBy("component").agg(F.min("doc_id").alias("least"))
-    # One row for each set: copies would make this join as uneven as they are many.
-    of_set = grouped.join(least, "component").select(F.col("node").alias("key"), F.col("least").alias("in_group"))
-    copies = sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("in_copies"))
-    return (sets.select("doc_id", "n_shingles", "key").join(copies.join(of_set, "key", "left"), "key", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(
-                F.coalesce("in_group", "in_copies")).alias("component_id")))
+    return links.union(_links_apart(meetings, full, components(links), percent, passing))
 
 
-def _links_apart(meetings: DataFrame, full: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+def _links_apart(meetings: DataFrame, full: DataFrame, linked: DataFrame, percent: int, passing: PassingTables) -> DataFrame:
     """Links of members that no link to a hub connects with the others at that hub."""
     group = lambda key, name: F.coalesce("component", key).alias(name)
     members = meetings.union(meetings.select(F.col("hub"), F.col("hub")).distinct())
@@ -314,14 +327,14 @@ def _links_apart(meetings: DataFrame, full: DataFrame, linked: DataFrame, percen
     kind = "hub long, key long, group long, i int, j int, apart boolean"
     members = (left.union(right).join(full.select("key", "bits", "spare", "n"), "key").repartition(tasks, "hub", "i", "j")
                .groupBy("hub", "i", "j").applyInPandas(viable, kind))
-    dealt = stored(members, "viable").join(full.select("key", "set"), "key").repartition(tasks, "hub", "i", "j")
-    return stored(dealt.groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long"), "tree-links")
+    dealt = passing.stored(members, "viable").join(full.select("key", "set"), "key").repartition(tasks, "hub", "i", "j")
+    return dealt.groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of similar ones, the one of smallest id; rows without an id come last."""
     rows = with_row_numbers(docs, "near-copies")
-    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), passes=2).select(F.col("doc_id").alias("row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     kept = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
     # What goes is little, so it is sent to the texts.

@@ -16,17 +16,42 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
     """Write ``rows`` to the shared scratch folder and return a read of that table.
 
     This cuts the lineage: a lost executor costs the tasks it ran, not the work
     behind this table.
     """
     path = f"{scratch_path(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.parquet(path)
 
 
+class PassingTables:
+    """Stores tables for the steps inside a ``with`` block and deletes them after it.
+
+    What the block leaves behind must be stored elsewhere by then.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, []
+
+    def __enter__(self) -> PassingTables:
+        return self
+
+    def stored(self, rows: DataFrame, label: str) -> DataFrame:
+        """As the function of this name."""
+        self.paths.append(scratch_path(self.spark, label))
+        rows.write.parquet(f"{self.paths[-1]}/rows")
+        return self.spark.read.parquet(f"{self.paths[-1]}/rows")
+
+    def __exit__(self, *_) -> None:
+        # Only folders that this object made.
+        for path in self.paths:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete what finished steps have shuffled.
 
@@ -41,7 +66,7 @@ def with_row_numbers(rows: DataFrame, label: str) -> DataFrame:
 
     Ids can be missing or shared, so what drops single rows goes by these numbers.
     """
-    return stored(rows.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), label)
+    return stored(rows.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), label, "zstd")
 
 
 def let(value: Column, body) -> Column:
