@@ -231,8 +231,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                                 "set": [s.view(np.int64) for s in sets], "bits": [signature(s) for s in sets],
                                 "spare": [len(s) - int(np.bitwise_count(signature(s).view(np.uint64)).sum()) for s in sets], "n": list(map(len, sets))})
 
-    found = docs.join(wanted, "doc_id", "left_semi").select("text").mapInPandas(read, "key long, set array<long>, bits array<long>, spare long, n long")
-    return found.dropDuplicates(["key"])
+    return docs.join(wanted, "doc_id", "left_semi").select("text").mapInPandas(read, "key long, set array<long>, bits array<long>, spare long, n long")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, passes: int = 1) -> DataFrame:
@@ -270,9 +269,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, passes: in
 
 def _links(docs: DataFrame, sets: DataFrame, meetings: DataFrame, size: int, percent: int, passing: PassingTables) -> DataFrame:
     """``a, b``: links that connect all similar sets among those that meet."""
+    # Lists of ids and keys are stored before they meet texts or sets: Spark then knows their
+    # size, and as long as that is small it moves them instead of the texts.
     involved = meetings.select("key").union(meetings.select("hub")).distinct()
     first = sets.join(involved, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    full = passing.stored(sets_of(docs, first, size), "full-sets")
+    first = passing.stored(first.select("doc_id").distinct(), "first-ids")
+    full = passing.stored(sets_of(docs, first, size).withColumn("at", F.monotonically_increasing_id()), "full-sets")
+    # Rows that repeat an id can bring a set again.
+    again = full.select("key", "at").join(full.groupBy("key").agg(F.min("at").alias("first")), "key").filter("at > first")
+    full = full.join(passing.stored(again.select("at"), "repeated-sets"), "at", "left_anti").drop("at")
     free_shuffles(docs.sparkSession)
 
     # Bitmaps first: they tell most pairs apart at a fraction of the sets' size.
@@ -281,7 +286,8 @@ def _links(docs: DataFrame, sets: DataFrame, meetings: DataFrame, size: int, per
     most = F.aggregate(F.zip_with("bits", "hub_bits", lambda a, b: F.bit_count(a.bitwiseAND(b))), F.lit(0), lambda total, n: total + n)
     possible = (meetings.join(light, "key").join(hub_light, "hub")
                 .filter((100 + percent) * (most + F.least("spare", "hub_spare")) >= percent * (F.col("n") + F.col("hub_n"))).select("key", "hub"))
-    hubs = full.select(F.col("key").alias("hub"), F.col("set").alias("hub_set"))
+    possible = passing.stored(possible, "possible-links")
+    hubs = full.select(F.col("key").alias("hub"), F.col("set").alias("hub_set")).join(possible.select("hub").distinct(), "hub", "left_semi")
     both = F.size(F.array_intersect("set", "hub_set"))
     close = (possible.join(full.select("key", "set"), "key").join(hubs, "hub").withColumn("both", both)
              .filter(100 * F.col("both") >= percent * (F.size("set") + F.size("hub_set") - F.col("both"))))
