@@ -157,7 +157,7 @@ def test_streaming_totals_equal_batch_counts(spark):
     assert {r.region: r.number_of_trips for r in current.collect()} == {"A": 4, "B": 1}
 
 
-def test_hourly_window_counts_drop_only_trips_behind_the_watermark(spark):
+def test_hourly_and_late_counts_hold_every_trip(spark):
     # Spark filters late rows against the watermark of the previous micro-batch,
     # so the late trip arrives in the third file, one file per micro-batch.
     root = tempfile.mkdtemp(prefix="tripgrid-test-")
@@ -166,7 +166,8 @@ def test_hourly_window_counts_drop_only_trips_behind_the_watermark(spark):
     files = {
         "first.csv": ["A;POINT (1 2);POINT (3 4);10/04/2024 10:05;x", "B;POINT (1 2);POINT (3 4);10/04/2024 11:00;x"],
         "second.csv": ["A;POINT (1 2);POINT (3 4);10/04/2024 10:55;x"],
-        "third.csv": ["A;POINT (1 2);POINT (3 4);01/01/2024 10:00;late", "A;POINT (1 2);POINT (3 4);10/04/2024 10:30;x",
+        "third.csv": ["A;POINT (1 2);POINT (3 4);01/01/2024 10:00;late", ";POINT (1 2);POINT (3 4);01/01/2024 10:40;late",
+                      "A;POINT (1 2);POINT (3 4);01/01/2024 10:59;late", "A;POINT (1 2);POINT (3 4);10/04/2024 10:30;x",
                       "A;POINT (1 2);POINT (3 4);05/04/2024 09:00;x"],
     }
     for i, (name, rows) in enumerate(files.items()):
@@ -186,6 +187,9 @@ def test_hourly_window_counts_drop_only_trips_behind_the_watermark(spark):
     got = {(r.region, r.hour_start.isoformat()): r.trips for r in current.collect()}
     assert got == {("A", "2024-04-10T10:00:00"): 3, ("B", "2024-04-10T11:00:00"): 1,
                    ("A", "2024-04-05T09:00:00"): 1}
+    late = {(r.region, r.hour_start.isoformat()): r.trips for r in landing_stream.late_hourly_counts(spark, log, path).collect()}
+    assert late == {("A", "2024-01-01T10:00:00"): 2}
+    assert sum(got.values()) + sum(late.values()) == sinks.read_bronze(spark, store.bronze).count()
 
 
 def reversed_fields(row):

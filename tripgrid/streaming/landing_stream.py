@@ -162,9 +162,10 @@ def hourly_window_counts_stream(spark: SparkSession, trip_log: str, totals_path:
     """Hourly trips per region over event time, with a watermark.
 
     The watermark bounds the aggregation state: trips more than ``watermark``
-    older than the newest trip seen are dropped as too late (Spark compares a
+    older than the newest trip seen are left out as too late (Spark compares a
     micro-batch's rows with the watermark reached by the previous
-    micro-batch), and windows behind it leave the state store.
+    micro-batch), and windows behind it leave the state store.  The trips left
+    out stay in the log; :func:`late_hourly_counts` counts them.
     """
     trips = trip_log_stream(spark, trip_log, max_files_per_trigger)
     ts = F.col("trip_datetime")
@@ -180,7 +181,22 @@ def hourly_window_counts_stream(spark: SparkSession, trip_log: str, totals_path:
     return _keep_totals(counts, totals_path, checkpoint, available_now)
 
 
+def late_hourly_counts(spark: SparkSession, trip_log: str, totals_path: str) -> DataFrame:
+    """``region, hour_start, trips``: the logged trips that came too late for the hourly counts.
+
+    Both tables together count every trip in the log once.  Run it when the counting
+    stream has read the whole log; a trip that it hasn't read yet looks late.
+    """
+    logged = (spark.read.schema(TRIP_LOG_SCHEMA).parquet(trip_log)
+              .groupBy("region", F.date_trunc("hour", "trip_datetime").alias("hour_start")).agg(F.count("*").alias("trips")))
+    counted = totals.read_changed_totals(spark, totals_path, ["region", "hour_start"])
+    # Grouping, unlike a join, keeps trips without a region together.
+    return (logged.unionByName(counted.select("region", "hour_start", (-F.col("trips")).alias("trips")))
+            .groupBy("region", "hour_start").agg(F.sum("trips").alias("trips")).filter("trips > 0"))
+
+
 __all__ = [
     "landed_files_stream", "append_to_trip_log", "ingest_landing_stream", "trip_log_stream",
     "silver_totals_stream", "weekly_counts_stream", "latest_datasource_stream", "hourly_window_counts_stream",
+    "late_hourly_counts",
 ]
