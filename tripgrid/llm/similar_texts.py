@@ -19,9 +19,9 @@ off with all below.  Pairs that other links connect already are passed over.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, reduce
-from math import lgamma, log
+from math import ceil, lgamma, log
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,8 @@ CHUNK = 512
 BITMAP_BITS = 2048
 FANOUT = 8
 LEAF = 64
+#: Sets that may be on the move at once, as a share of all stored ones.
+MOVED = 0.5
 #: Chance that a set needs empty parts.
 UNLIKELY = 1e-7
 
@@ -285,17 +287,38 @@ def _links(docs: DataFrame, sets: DataFrame, meetings: DataFrame, size: int, per
     hub_light = light.select(F.col("key").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in ("bits", "spare", "n")))
     most = F.aggregate(F.zip_with("bits", "hub_bits", lambda a, b: F.bit_count(a.bitwiseAND(b))), F.lit(0), lambda total, n: total + n)
     possible = (meetings.join(light, "key").join(hub_light, "hub")
-                .filter((100 + percent) * (most + F.least("spare", "hub_spare")) >= percent * (F.col("n") + F.col("hub_n"))).select("key", "hub"))
+                .filter((100 + percent) * (most + F.least("spare", "hub_spare")) >= percent * (F.col("n") + F.col("hub_n"))).select("key", "hub", (F.col("n") + F.col("hub_n")).alias("n")))
     possible = passing.stored(possible, "possible-links")
-    hubs = full.select(F.col("key").alias("hub"), F.col("set").alias("hub_set")).join(possible.select("hub").distinct(), "hub", "left_semi")
-    both = F.size(F.array_intersect("set", "hub_set"))
-    close = (possible.join(full.select("key", "set"), "key").join(hubs, "hub").withColumn("both", both)
-             .filter(100 * F.col("both") >= percent * (F.size("set") + F.size("hub_set") - F.col("both"))))
-    links = passing.stored(close.select(F.col("key").alias("a"), F.col("hub").alias("b")), "hub-links")
-    free_shuffles(docs.sparkSession)
+
+    def close(some: DataFrame) -> DataFrame:
+        hubs = full.select(F.col("key").alias("hub"), F.col("set").alias("hub_set")).join(some.select("hub").distinct(), "hub", "left_semi")
+        both = F.size(F.array_intersect("set", "hub_set"))
+        return (some.join(full.select("key", "set"), "key").join(hubs, "hub").withColumn("both", both)
+                .filter(100 * F.col("both") >= percent * (F.size("set") + F.size("hub_set") - F.col("both")))
+                .select(F.col("key").alias("a"), F.col("hub").alias("b")))
+
+    links = in_shares(possible, ["key", "hub"], full, close, passing, "hub-links")
     return links.union(_links_apart(meetings, full, components(links), percent, passing))
 
 
+def in_shares(rows: DataFrame, by: list[str], full: DataFrame, compare: Callable[[DataFrame], DataFrame],
+              passing: PassingTables, label: str) -> DataFrame:
+    """The links that ``compare`` finds in ``rows``, which it joins with the sets in ``full``.
+
+    A set moves once for each row that needs it, and ``n`` is the number of shingles that a
+    row moves.  So that this fits the disks however often sets are needed, the rows are
+    dealt into shares, one after the other.  Rows equal in ``by`` stay together.
+    """
+    moved, held = (table.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] for table in (rows, full))
+    shares = max(1, ceil(moved / (MOVED * max(held, 1))))
+    found = []
+    for share in range(shares):
+        own = rows.filter(F.pmod(F.xxhash64(*by), F.lit(shares)) == share).drop("n")
+        found.append(passing.stored(compare(own), label))
+        free_shuffles(rows.sparkSession)
+    return reduce(DataFrame.union, found)
+
+
 def _links_apart(meetings: DataFrame, full: DataFrame, linked: DataFrame, percent: int, passing: PassingTables) -> DataFrame:
     """Links of members that no link to a hub connects with the others at that hub."""
     group = lambda key, name: F.coalesce("component", key).alias(name)
@@ -319,7 +342,7 @@ def _links_apart(meetings: DataFrame, full: DataFrame, linked: DataFrame, percen
         a, b = np.flatnonzero(~side), np.flatnonzero(side)
         most = bits[a] @ bits[b].T + np.minimum(spare[a][:, None], spare[b])
         can = ((100 + percent) * most >= percent * (n[a][:, None] + n[b])) & (group[a][:, None] != group[b])
-        return batch.iloc[np.concatenate([a[can.any(axis=1)], b[can.any(axis=0)]])][["hub", "key", "group", "i", "j", "apart"]]
+        return batch.iloc[np.concatenate([a[can.any(axis=1)], b[can.any(axis=0)]])][["hub", "key", "group", "i", "j", "apart", "n"]]
 
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
         sets = [np.asarray(s, dtype=np.int64).view(np.uint64) for s in batch["set"]]
@@ -330,11 +353,15 @@ def _links_apart(meetings: DataFrame, full: DataFrame, linked: DataFrame, percen
 
     # A small table of sets can mean much comparing, so its size must not decide how many tasks share it.
     tasks = int(full.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kind = "hub long, key long, group long, i int, j int, apart boolean"
+    kind = "hub long, key long, group long, i int, j int, apart boolean, n long"
     members = (left.union(right).join(full.select("key", "bits", "spare", "n"), "key").repartition(tasks, "hub", "i", "j")
                .groupBy("hub", "i", "j").applyInPandas(viable, kind))
-    dealt = passing.stored(members, "viable").join(full.select("key", "set"), "key").repartition(tasks, "hub", "i", "j")
-    return dealt.groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long")
+
+    def linked_trees(some: DataFrame) -> DataFrame:
+        dealt = some.join(full.select("key", "set"), "key").repartition(tasks, "hub", "i", "j")
+        return dealt.groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long")
+
+    return in_shares(passing.stored(members, "viable"), ["hub", "i", "j"], full, linked_trees, passing, "tree-links")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
@@ -343,8 +370,8 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), passes=2).select(F.col("doc_id").alias("row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     kept = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
-    # What goes is little, so it is sent to the texts.
-    dropped = rows.select("row").join(kept, "row", "left_anti")
+    # Stored, so that Spark knows its size and sends it to the texts if it is small.
+    dropped = stored(rows.select("row").join(kept, "row", "left_anti"), "dropped")
     return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
