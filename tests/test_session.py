@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
-from tripgrid.session import checkpoint_root, scratch_path
+from tripgrid.session import LISTING_TASKS, checkpoint_root, few_listing_tasks, scratch_path
 from tripgrid.sources import sinks
 from tripgrid.streaming.landing_stream import append_to_trip_log
 
@@ -25,3 +25,11 @@ def test_a_replayed_batch_is_logged_once(spark):
     append_to_trip_log(trips, log, 1)
     assert sorted(os.listdir(log)) == ["batch=0", "batch=1"]
     assert spark.read.parquet(log).count() == 2
+
+
+def test_folders_are_listed_in_few_tasks(spark):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    with few_listing_tasks(spark):
+        assert int(spark.conf.get(name)) == LISTING_TASKS < int(before)
+    assert spark.conf.get(name) == before

@@ -11,8 +11,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+#: Tasks that list the folders of a table, or the files of a micro-batch.
+LISTING_TASKS = 64
+
 
 def build_session(master: str | None = None, app_name: str = "tripgrid",
                   shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
@@ -44,6 +50,22 @@ def build_session(master: str | None = None, app_name: str = "tripgrid",
     return builder.getOrCreate()
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let Spark list files in few tasks inside the block.
+
+    By default each folder, and each file of a micro-batch, gets a task of its own, which
+    takes far longer than the listing.  A stream keeps the setting it was started with.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(LISTING_TASKS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

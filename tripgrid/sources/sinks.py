@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from tripgrid.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS
+from tripgrid.session import few_listing_tasks
 
 SILVER_SCHEMA = T.StructType([
     T.StructField("upload_id", T.LongType(), False),
@@ -53,18 +54,26 @@ def by_upload(df: DataFrame) -> DataFrame:
 
 def replace_upload_partitions(df: DataFrame, path: str) -> None:
     """Write ``df`` with one folder per upload, replacing only the uploads it contains."""
+    # Tasks move their own files into Spark's staging folder, else the driver moves them one by
+    # one.  The table changes only afterwards, so a failed run still leaves it as it was.
     (by_upload(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
        .partitionBy("upload_id").parquet(path))
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    with few_listing_tasks(spark):
+        return spark.read.schema(schema).parquet(path)
+
+
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """A bronze table written by tripgrid, with its stored schema."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
+    return _read(spark, path, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """A per-upload silver table written by tripgrid."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+    return _read(spark, path, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +83,7 @@ def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """A quarantine table written by tripgrid."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    return _read(spark, path, QUARANTINE_SCHEMA)
 
 
 # -- JDBC -----------------------------------------------------------------------
