@@ -39,6 +39,13 @@ def file_splits(lines: DataFrame, sep: str = ";") -> DataFrame:
                          F.coalesce(F.sum("_lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("lines_before"))
 
 
+def attach_upload_ids(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """``rows`` with ``upload_id`` in place of ``file_name``; a file that ``uploads`` lacks fails the job."""
+    unknown = F.raise_error(F.concat(F.lit("landed file is not in uploads: "), F.col("file_name"))).cast("long")
+    ids = uploads.select("file_name", F.col("upload_id").alias("_id"))
+    return rows.join(ids, "file_name", "left").select(F.coalesce("_id", unknown).alias("upload_id"), *(c for c in rows.columns if c != "file_name"))
+
+
 def bind_lines(lines: DataFrame, uploads: DataFrame, sep: str = ";", reject: bool = False) -> tuple[DataFrame, DataFrame]:
     """The trip lines of landed files, and the files whose header lacks a field.
 
@@ -48,10 +55,7 @@ def bind_lines(lines: DataFrame, uploads: DataFrame, sep: str = ";", reject: boo
     its trips could not be told from those of other unknown files.  Without ``reject``, so
     does a header that lacks a field.
     """
-    unknown = F.raise_error(F.concat(F.lit("landed file is not in uploads: "), F.col("file_name"))).cast("long")
-    ids = uploads.select("file_name", F.col("upload_id").alias("_id"))
-    files = (file_splits(lines, sep).join(ids, "file_name", "left").withColumn("missing_fields", missing_fields(F.col("places")))
-             .select("file_path", "block_start", "first_row", "lines_before", "places", "missing_fields", F.coalesce("_id", unknown).alias("upload_id")))
+    files = attach_upload_ids(file_splits(lines, sep), uploads).withColumn("missing_fields", missing_fields(F.col("places")))
     complete = F.size("missing_fields") == 0
     if not reject:
         lacking = F.concat(F.lit("landed file lacks header field '"), F.element_at("missing_fields", 1), F.lit("': "), F.col("file_path"))

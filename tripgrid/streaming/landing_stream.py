@@ -12,6 +12,7 @@ from tripgrid.operators import reports, weeks
 from tripgrid.operators.joins import bounded_broadcast
 from tripgrid.plans.ingestion import TripStore, ingest_lines
 from tripgrid.schemas import BRONZE_SCHEMA
+from tripgrid.session import few_listing_tasks
 from tripgrid.sources import landing
 from tripgrid.streaming import totals
 
@@ -43,7 +44,8 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with few_listing_tasks(stream.sparkSession):
+        return writer.start()
 
 
 def append_to_trip_log(trips: DataFrame, log_path: str, batch_id: int) -> None:
@@ -108,7 +110,8 @@ def _keep_totals(aggregated: DataFrame, totals_path: str, checkpoint: str, avail
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with few_listing_tasks(aggregated.sparkSession):
+        return writer.start()
 
 
 def silver_totals_stream(spark: SparkSession, trip_log: str, totals_path: str, checkpoint: str,
