@@ -54,8 +54,7 @@ def build_session(master: str | None = None, app_name: str = "tripgrid",
 def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """Let Spark list files in few tasks inside the block.
 
-    By default each folder, and each file of a micro-batch, gets a task of its own, which
-    takes far longer than the listing.  A stream keeps the setting it was started with.
+    By default each folder gets a task of its own, which takes far longer than the listing.
     """
     name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(name)
@@ -66,6 +65,20 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def file_stream_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` for reading a stream of files, which it lists in few tasks.
+
+    A file source asks the session it was read with at every micro-batch, long after the
+    stream has started, so this setting must last.  ``spark`` itself stays as it is.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(LISTING_TASKS))
+    return own
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

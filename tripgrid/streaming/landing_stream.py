@@ -12,7 +12,7 @@ from tripgrid.operators import reports, weeks
 from tripgrid.operators.joins import bounded_broadcast
 from tripgrid.plans.ingestion import TripStore, ingest_lines
 from tripgrid.schemas import BRONZE_SCHEMA
-from tripgrid.session import few_listing_tasks
+from tripgrid.session import file_stream_session
 from tripgrid.sources import landing
 from tripgrid.streaming import totals
 
@@ -28,7 +28,7 @@ def landed_files_stream(spark: SparkSession, landing_dir: str,
     ``clean_source`` is ``'off'`` (default: landed files stay), ``'archive'``
     (moved to ``archive_dir`` once processed) or ``'delete'``.
     """
-    reader = spark.readStream
+    reader = file_stream_session(spark).readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if clean_source != "off":
@@ -44,8 +44,7 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    with few_listing_tasks(stream.sparkSession):
-        return writer.start()
+    return writer.start()
 
 
 def append_to_trip_log(trips: DataFrame, log_path: str, batch_id: int) -> None:
@@ -96,7 +95,7 @@ def ingest_landing_stream(spark: SparkSession, landing_dir: str, uploads: DataFr
 
 def trip_log_stream(spark: SparkSession, trip_log: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of the trips appended to a trip log."""
-    reader = spark.readStream.schema(TRIP_LOG_SCHEMA)
+    reader = file_stream_session(spark).readStream.schema(TRIP_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(trip_log)
@@ -110,8 +109,7 @@ def _keep_totals(aggregated: DataFrame, totals_path: str, checkpoint: str, avail
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    with few_listing_tasks(aggregated.sparkSession):
-        return writer.start()
+    return writer.start()
 
 
 def silver_totals_stream(spark: SparkSession, trip_log: str, totals_path: str, checkpoint: str,
