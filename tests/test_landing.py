@@ -84,6 +84,17 @@ def test_a_stream_over_mixed_files_equals_one_read_of_the_folder(spark):
     assert found[0] == found[1] and list(map(len, found[0])) == [2, 1, 1]
 
 
+def test_the_result_of_an_ingest_does_not_read_the_landed_files_again(spark):
+    root = tempfile.mkdtemp(prefix="tripgrid-test-")
+    os.makedirs(f"{root}/landing")
+    for name, (header, rows) in MIXED.items():
+        write(f"{root}/landing", name, header, rows)
+    store = TripStore(*(f"{root}/{t}" for t in ("bronze", "silver", "quarantine")), rejected=f"{root}/rejected")
+    written = ingest_files(spark, f"{root}/landing", uploads(spark, list(MIXED)), store, on_invalid="quarantine")
+    assert written.count() == 2
+    assert not [path for path in written.inputFiles() if "/landing/" in path]
+
+
 def test_missing_header_field_fails_the_read(spark):
     d = tempfile.mkdtemp(prefix="tripgrid-test-")
     write(d, "a.csv", "region;origin_coord;destination_coord;when;datasource", ["A;B;C;D;E"])

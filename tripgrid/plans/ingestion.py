@@ -109,7 +109,9 @@ def ingest_batch(lines: DataFrame, store: TripStore, on_invalid: str = "quaranti
             rejected = persisted.filter(~F.col("valid")).select("upload_id").distinct()
             checked = persisted.join(rejected, "upload_id", "left_anti")
         _write_batch(checked, store, quarantine=on_invalid == "quarantine")
-        written = sinks.read_bronze(spark, store.bronze).join(lines.select("upload_id").distinct(), "upload_id", "left_semi")
+        # From the persisted lines: the landed files needn't be read again for the result.
+        ids = day_tables.kept_ids(persisted.select("upload_id").distinct())
+        written = sinks.read_bronze(spark, store.bronze).join(ids, "upload_id", "left_semi")
         return written.select(*BRONZE_COLUMNS)
     finally:
         persisted.unpersist()
@@ -175,7 +177,7 @@ def repair_partial_uploads(lines: DataFrame, store: TripStore) -> DataFrame:
     Returns those uploads' bronze rows after the repair.
     """
     spark = lines.sparkSession
-    stored_ids = sinks.read_bronze(spark, store.bronze).select("upload_id").distinct()
+    stored_ids = day_tables.kept_ids(sinks.read_bronze(spark, store.bronze).select("upload_id").distinct())
     partial = lines.join(stored_ids, "upload_id", "left_semi")
     return ingest_batch(partial, store, on_invalid="quarantine")
 
@@ -249,7 +251,7 @@ def ingest_new_lines(lines: DataFrame, uploads: DataFrame, store: TripStore, cou
     """
     spark, checked = lines.sparkSession, _checked(lines)
     try:
-        ids = day_tables.with_days(lines, store.uploads)
+        ids = day_tables.kept_ids(day_tables.with_days(lines, store.uploads))
         valid = checked.filter("valid").select("upload_id", *RAW_FIELDS)
         earlier = spark.read.parquet(counts_path).drop(day_tables.DAY) if day_tables.path_exists(spark, counts_path) else None
         rows = to_bronze(new_lines(valid, uploads, earlier))

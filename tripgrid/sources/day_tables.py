@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripgrid.functions.times import utc_date
+from tripgrid.session import scratch_path
 
 DAY = "arrival_date"
 #: Name that Spark gives to the folder of rows without a day.
@@ -37,6 +38,17 @@ def with_days(ids: DataFrame, uploads: DataFrame | None) -> DataFrame:
     return found.join(days, "upload_id", "left")
 
 
+def kept_ids(ids: DataFrame) -> DataFrame:
+    """``ids`` as a table in the shared scratch folder, so that they are worked out once.
+
+    Spark knows the size of that table.  As long as it is small, joins send it to the trips
+    instead of shuffling them.
+    """
+    path = f"{scratch_path(ids.sparkSession, 'upload-ids')}/rows"
+    ids.write.parquet(path)
+    return ids.sparkSession.read.schema(ids.schema).parquet(path)
+
+
 def _on(days: list[dt.date | None]) -> Column:
     """Whether a row lies on one of ``days``; Spark reads only their folders."""
     return F.when(F.col(DAY).isNull(), F.lit(None in days)).otherwise(F.col(DAY).isin([day for day in days if day]))
