@@ -68,6 +68,11 @@ def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def chosen(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``values[at]``, for places that need no check."""
+    return values.take(at, mode="clip")
+
+
 def slots_of(contexts: list[np.ndarray], node: np.ndarray, slot_bits: int) -> list[np.ndarray]:
     """Where each context keeps its counts for a node of the code."""
     node = node * np.uint32(0x85EBCA6B)
@@ -101,7 +106,7 @@ def decisions(found: np.ndarray, times: np.ndarray | None = None) -> Iterator[St
     letters = (found & np.uint64(255)).astype(np.uint32)
     for bit in range(8):
         node = (letters >> np.uint32(8 - bit)) | np.uint32(1 << bit)
-        yield slice(None), slots_of(contexts, node, SLOT_BITS), (letters >> np.uint32(7 - bit)) & np.uint32(1), times
+        yield slice(None), slots_of(contexts, node, SLOT_BITS), ((letters >> np.uint32(7 - bit)) & np.uint32(1)).astype(np.intp), times
 
 
 def class_codes(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +141,7 @@ def successions(words: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> Itera
     while len(at):
         left = left - np.uint32(1)
         node = codes >> left
-        yield at, slots_of(contexts, (node >> np.uint32(1)) | np.uint32(1 << bit), TEXT_SLOT_BITS), node & np.uint32(1), None
+        yield at, slots_of(contexts, (node >> np.uint32(1)) | np.uint32(1 << bit), TEXT_SLOT_BITS), (node & np.uint32(1)).astype(np.intp), None
         more, bit = np.flatnonzero(left), bit + 1
         if len(more) < len(at):
             at, codes, left, contexts = at[more], codes[more], left[more], [c[more] for c in contexts]
@@ -172,12 +177,12 @@ def unpacked(data: bytes) -> np.ndarray:
 def count_bits(rows: DataFrame, read: Callable, inputs: int, slot_bits: int) -> np.ndarray:
     """How often each slot of each context saw a 0 and a 1, over all that ``read`` finds in the rows."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((inputs, 2 << slot_bits), dtype=np.int64)
+        counts = np.zeros((inputs, 2 << slot_bits), dtype=np.uint32)
         for batch in batches:
             for steps in read(batch):
                 for _, slots, bits, times in steps:
                     for own, at in zip(counts, slots):
-                        np.add.at(own, 2 * at + bits, np.int64(1) if times is None else times)
+                        np.add.at(own, 2 * at + bits, np.uint32(1) if times is None else times.astype(np.uint32))
         if counts.any():
             yield pd.DataFrame({"part": TaskContext.get().partitionId(), "chunk": range(CHUNKS),
                                 "counts": [packed(part) for part in np.array_split(counts.ravel(), CHUNKS)]})
@@ -239,15 +244,16 @@ class Mixer:
 
     def inputs(self, slots: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
         """The predictions, and the gate: how many contexts were seen."""
-        found = [own.take(at) for own, at in zip(self.table, slots)]
+        found = [chosen(own, at) for own, at in zip(self.table, slots)]
         return found, sum((x != 0).view(np.int8) for x in found).astype(np.intp)
 
     def mixed(self, step: int, inputs: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mixed probability of a 1, and its level of confidence."""
-        total = np.clip(sum(x * own.take(gate) for x, own in zip(inputs, self.weights[step])), -11.5, 11.5)
-        return squash(total), np.clip(np.rint(2 * total) + REFINED // 2, 0, REFINED - 1).astype(np.intp)
+        total = sum(x * chosen(own, gate) for x, own in zip(inputs, self.weights[step]))
+        np.clip(total, np.float32(-11.5), np.float32(11.5), out=total)
+        return squash(total), np.clip(np.rint(total * np.float32(2)).astype(np.intp) + REFINED // 2, 0, REFINED - 1)
 
-    def learn(self, steps: Iterator[Step], rate: float = 0.02, at_once: int = 2048) -> int:
+    def learn(self, steps: Iterator[Step], rate: float = 0.01, at_once: int = 8192) -> int:
         """Learn from the decisions of a code, and return how many first ones there were."""
         first = 0
         for step, (_, slots, all_bits, all_times) in enumerate(steps):
@@ -258,7 +264,7 @@ class Mixer:
                 x, gate, bits, times = [own[part] for own in inputs], gates[part], all_bits[part], None if all_times is None else all_times[part]
                 p, level = self.mixed(step, x, gate)
                 n = np.bincount(gate, minlength=len(inputs) + 1)
-                errors = (bits - p) * (rate / np.sqrt(np.maximum(n, 1))).take(gate)
+                errors = (bits - p) * chosen(rate / np.sqrt(np.maximum(n, 1)), gate)
                 if times is not None:
                     errors *= times / times.mean()
                 for own, column in zip(self.weights[step], x):
@@ -268,14 +274,15 @@ class Mixer:
 
     def log(self, steps: Iterator[Step], codes: int) -> np.ndarray:
         """The log probability of each of so many codes."""
-        total = np.zeros(codes)
+        total = np.ones(codes)
         for step, (at, slots, bits, _) in enumerate(steps):
             p, level = self.mixed(step, *self.inputs(slots))
             # Moved towards what was observed at this level of confidence.
-            seen = self.seen[step]
-            p = (seen[:, 1] / (seen.sum(axis=1) + 20)).take(level) + (20 / (seen.sum(axis=1) + 20)).take(level) * p
-            total[at] += np.log(np.where(bits == 1, p, 1 - p))
-        return total
+            weight = 1 / (self.seen[step].sum(axis=1) + 20)
+            p = chosen(self.seen[step][:, 1] * weight, level) + chosen(20 * weight, level) * p
+            # The probability of a 1 or a 0, whichever the bit is.
+            total[at] *= np.abs(1 - bits - p)
+        return np.log(total)
 
 
 def trained_mixer(rows: DataFrame, read: Callable, inputs: int, slot_bits: int, steps: int) -> Mixer:
