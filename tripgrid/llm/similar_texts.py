@@ -1,9 +1,11 @@
 """Group documents whose sets of word shingles are similar, losing no link.
 
-Two sets of Jaccard similarity ``t`` or more differ in few shingles.  The hash range is
-cut into more parts than that, so the two agree on a whole part at least.  Documents
-that agree on a part meet at the smallest of them, their hub; whoever is similar to
-another meets it at some hub.
+Two sets of Jaccard similarity ``t`` or more share most of their shingles.  With all
+shingles in one order, the first that they share stands near the start of both.  So only
+the start of each set is looked at, and documents that share a shingle there meet at the
+smallest of them, their hub; whoever is similar to another meets it at some hub.  Any
+order will do.  Here common shingles come last, so that a phrase found in many texts
+doesn't bring them together.
 
 Most members of a group of near copies are linked by comparing each with the hub alone.
 Where members stay apart, their sets are arranged in signature trees: a node holds the
@@ -20,8 +22,9 @@ off with all below.  Pairs that other links connect already are passed over.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache, reduce
-from math import ceil, lgamma, log
+from functools import reduce
+from itertools import product
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -36,12 +39,14 @@ from tripgrid.llm.tables import PassingTables, documents, free_shuffles, stored,
 CHUNK = 512
 #: Bits of a node's bitmap, children of a node, and sets in a leaf.
 BITMAP_BITS = 2048
+#: Most bits of a set's own bitmap; up to this, it has two or more for each shingle.
+MOST_BITS = 1 << 15
 FANOUT = 8
 LEAF = 64
 #: Sets that may be on the move at once, as a share of all stored ones.
 MOVED = 0.5
-#: Chance that a set needs empty parts.
-UNLIKELY = 1e-7
+#: Buckets in which shingles are counted to tell common ones from rare ones.
+BUCKETS = 1 << 22
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -62,60 +67,14 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs)
 
 
-class Parts:
-    """Cuts shingle sets into parts so that similar sets agree on one.
+def starting_shingles(found: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles at the start of a sorted set, of which similar sets share one at least.
 
-    Set sizes fall into classes, each ending at the largest size that can be similar to
-    its first.  A set is cut for its own class and for the next, where larger partners are.
+    The order is by the level of a shingle's bucket, then by its hash.
     """
-
-    def __init__(self, percent: int):
-        self.percent, self.ends = percent, [0]
-
-    def class_of(self, n: int) -> int:
-        while self.ends[-1] < n:
-            self.ends.append((self.ends[-1] + 1) * 100 // self.percent)
-        return int(np.searchsorted(self.ends, n))
-
-    def __call__(self, found: np.ndarray) -> np.ndarray:
-        if not len(found):
-            return found
-        own = self.class_of(len(found))
-        self.class_of(self.ends[own] + 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(found), dtype=np.uint64)])
-        return np.concatenate([self.cut(found, sums, c) for c in (own, own + 1)])
-
-    @cache
-    def counts(self, size_class: int) -> tuple[int, int]:
-        """How many shingles similar sets of a class can differ in, and the number of parts.
-
-        All sets share the empty parts, so these are only used for a set that fills no more
-        parts than it may differ in.  There are enough parts to make that all but impossible.
-        """
-        smallest, largest = self.ends[size_class - 1] + 1, self.ends[size_class]
-        differences = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        # A set of the class before is cut too, and may be smaller still.
-        smallest = smallest * self.percent // 100
-
-        def chance(n: int) -> float:
-            """A bound for the logarithm of the chance that a set fills only ``differences`` of ``n`` parts."""
-            ways = lgamma(n + 1) - lgamma(differences + 1) - lgamma(n - differences + 1)
-            return ways + smallest * log(differences / n)
-
-        n = differences + 1
-        while differences and chance(n) > log(UNLIKELY) and n < 4 * differences + 8:
-            n += 1
-        return differences, n
-
-    def cut(self, found: np.ndarray, sums: np.ndarray, size_class: int) -> np.ndarray:
-        differences, n = self.counts(size_class)
-        edges = np.searchsorted(found, (np.arange(1, n) * (2.0 ** 64 / n)).astype(np.uint64))
-        edges = np.concatenate([[0], edges, [len(found)]])
-        keys = _mix(sums[edges[1:]] - sums[edges[:-1]] + np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                    + np.uint64(size_class * 0xC2B2AE3D27D4EB4F % 2 ** 64))
-        # With more filled parts than differences, similar sets agree on a filled one.
-        full = edges[1:] > edges[:-1]
-        return keys[full] if full.sum() > differences else keys
+    # A similar set holds at least ``percent`` hundredths of these, so one of the others or the next.
+    n = len(found) + 1 - -(-percent * len(found) // 100)
+    return found[np.argsort(levels[found % np.uint64(len(levels))], kind="stable")[:n]] if len(found) else found
 
 
 class Node:
@@ -179,9 +138,13 @@ def tree_links(sets: list[np.ndarray], left: list[int], right: list[int], groups
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """The bitmap of a shingle set as 64-bit numbers."""
-    bits = np.zeros(BITMAP_BITS, dtype=bool)
-    bits[found % np.uint64(BITMAP_BITS)] = True
+    """The bitmap of a shingle set as 64-bit numbers.
+
+    Large sets have wider bitmaps, as a full one would tell nothing.  Widths are powers of
+    two, so a narrow bitmap, repeated, can be laid over a wide one.
+    """
+    bits = np.zeros(min(max(BITMAP_BITS, 1 << (2 * len(found)).bit_length()), MOST_BITS), dtype=bool)
+    bits[found % np.uint64(len(bits))] = True
     return np.packbits(bits).view(np.int64)
 
 
@@ -191,34 +154,56 @@ def set_key(found: np.ndarray) -> int:
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, key``: the size and the hash of each document's set."""
+    """``doc_id, n_shingles, key``: the size and the hash of each document's set.
+
+    Further rows have a ``bucket``, and how many shingles of one task's sets fall into it.
+    Only buckets well above a task's average are listed.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(ids: pa.Array, *numbers: np.ndarray | None) -> pa.RecordBatch:
+            columns = [pa.nulls(len(ids), pa.int64()) if n is None else pa.array(n, pa.int64()) for n in numbers]
+            return pa.RecordBatch.from_arrays([ids, *columns], names=["doc_id", "n_shingles", "key", "bucket", "held"])
+
+        counts = np.zeros(BUCKETS, dtype=np.int32)
         for batch in batches:
-            sets = [shingles(text.as_py(), size) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64())],
-                                             names=["doc_id", "n_shingles", "key"])
+            for first in range(0, len(batch), 1000):
+                some = batch.slice(first, 1000)
+                sets = [shingles(text.as_py(), size) for text in some.column(1)]
+                np.add.at(counts, (np.concatenate(sets) % np.uint64(BUCKETS)).astype(np.int64), 1)
+                yield rows(some.column(0), np.array(list(map(len, sets))), np.array(list(map(set_key, sets))), None, None)
+        # More than chance puts into a bucket.
+        common = np.flatnonzero(counts > counts.mean() + 4 * np.sqrt(counts.mean()) + 2)
+        yield rows(pa.nulls(len(common), pa.int64()), None, None, common, counts[common])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, n_shingles long, key long, bucket long, held long")
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, n_shingles long, key long")
+def bucket_levels(counted: DataFrame) -> np.ndarray:
+    """How common the shingles of each bucket are, by powers of two; ``counted`` is from :func:`shingle_sets`."""
+    common = counted.filter("bucket is not null").groupBy("bucket").agg(F.ceil(F.log2(F.sum("held"))).cast("int").alias("level")).toPandas()
+    levels = np.zeros(BUCKETS, dtype=np.uint8)
+    levels[common["bucket"].to_numpy(dtype=np.int64)] = common["level"]
+    return levels
 
 
-def set_parts(docs: DataFrame, size: int, percent: int, share: int = 0, shares: int = 1) -> DataFrame:
-    """``key, part``: the hashes of the parts of each set that belong to one of ``shares``.
+def set_starts(docs: DataFrame, size: int, percent: int, levels: np.ndarray, share: int = 0, shares: int = 1) -> DataFrame:
+    """``key, shingle``: the :func:`starting_shingles` of each set that belong to one of ``shares``.
 
-    Of equal sets in one task only the first has parts, so copies don't meet in their thousands.
+    Of equal sets in one task only the first has any, so copies don't meet in their thousands.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut, seen = Parts(percent), set()
+        seen = set()
         for batch in batches:
             for first in range(0, len(batch), 500):
-                new = {set_key(s): s for text in batch.column(0).slice(first, 500) if len(s := shingles(text.as_py(), size))}
-                parts = [cut(s) if key not in seen else s[:0] for key, s in new.items()]
+                sets = {set_key(s): s for text in batch.column(0).slice(first, 500) if len(s := shingles(text.as_py(), size))}
+                new = {key: starting_shingles(s, levels, percent) for key, s in sets.items() if key not in seen}
                 seen.update(new)
-                keys = np.repeat(np.fromiter(new, np.int64, len(new)), list(map(len, parts)))
-                values = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.uint64)
+                keys = np.repeat(np.fromiter(new, np.int64, len(new)), list(map(len, new.values())))
+                values = np.concatenate([np.empty(0, np.uint64), *new.values()])
                 own = values % np.uint64(shares) == share
-                yield pa.RecordBatch.from_arrays([pa.array(keys[own]), pa.array(values[own].view(np.int64))], names=["key", "part"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[own]), pa.array(values[own].view(np.int64))], names=["key", "shingle"])
 
-    return docs.select("text").mapInArrow(read, "key long, part long")
+    return docs.select("text").mapInArrow(read, "key long, shingle long")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -229,9 +214,10 @@ def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, size) for text in batch["text"]]
+            bits = list(map(signature, sets))
             yield pd.DataFrame({"key": np.array([_mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
-                                "set": [s.view(np.int64) for s in sets], "bits": [signature(s) for s in sets],
-                                "spare": [len(s) - int(np.bitwise_count(signature(s).view(np.uint64)).sum()) for s in sets], "n": list(map(len, sets))})
+                                "set": [s.view(np.int64) for s in sets], "bits": bits,
+                                "spare": [len(s) - int(np.bitwise_count(b.view(np.uint64)).sum()) for s, b in zip(sets, bits)], "n": list(map(len, sets))})
 
     return docs.join(wanted, "doc_id", "left_semi").select("text").mapInPandas(read, "key long, set array<long>, bits array<long>, spare long, n long")
 
@@ -241,17 +227,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, passes: in
 
     Documents link when their shingle sets have a Jaccard similarity of ``percent``
     hundredths or more.  With more ``passes`` the texts are read as many times, and each
-    pass shuffles its share of the sets' parts: less disk for more computing.
+    pass shuffles its share of the shingles: less disk for more computing.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    sets = stored(shingle_sets(docs, size), "shingle-sets")
+    counted = stored(shingle_sets(docs, size), "shingle-sets")
+    sets, levels = counted.filter("bucket is null").select("doc_id", "n_shingles", "key"), bucket_levels(counted)
     with PassingTables(spark) as passing:
         met = []
         for share in range(passes):
-            # The parts are many times as many as the texts, so they are only shuffled, never stored.
-            hub = F.min("key").over(Window.partitionBy("part"))
-            parts = set_parts(docs, size, percent, share, passes)
-            met.append(passing.stored(parts.select("key", hub.alias("hub")).filter("key <> hub").distinct(), "meetings"))
+            # The shingles are many times as many as the texts, so they are only shuffled, never stored.
+            hub = F.min("key").over(Window.partitionBy("shingle"))
+            starts = set_starts(docs, size, percent, levels, share, passes)
+            met.append(passing.stored(starts.select("key", hub.alias("hub")).filter("key <> hub").distinct(), "meetings"))
             free_shuffles(spark)
         meetings = met[0] if passes == 1 else passing.stored(reduce(DataFrame.union, met).distinct(), "all-meetings")
         links = stored(_links(docs, sets, meetings, size, percent, passing), "links")
@@ -285,9 +272,14 @@ def _links(docs: DataFrame, sets: DataFrame, meetings: DataFrame, size: int, per
     # Bitmaps first: they tell most pairs apart at a fraction of the sets' size.
     light = full.select("key", "bits", "spare", "n")
     hub_light = light.select(F.col("key").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in ("bits", "spare", "n")))
-    most = F.aggregate(F.zip_with("bits", "hub_bits", lambda a, b: F.bit_count(a.bitwiseAND(b))), F.lit(0), lambda total, n: total + n)
-    possible = (meetings.join(light, "key").join(hub_light, "hub")
-                .filter((100 + percent) * (most + F.least("spare", "hub_spare")) >= percent * (F.col("n") + F.col("hub_n"))).select("key", "hub", (F.col("n") + F.col("hub_n")).alias("n")))
+    shared = lambda wide, narrow: F.aggregate(F.transform(wide, lambda x, i: F.bit_count(x.bitwiseAND(F.get(narrow, i % F.size(narrow))))),
+                                              F.lit(0), lambda total, n: total + n)
+    wider = F.size("bits") - F.size("hub_bits")
+    most = (F.when(wider >= 0, shared("bits", "hub_bits")).otherwise(shared("hub_bits", "bits"))
+            + F.when(wider > 0, F.col("spare")).when(wider < 0, F.col("hub_spare")).otherwise(F.least("spare", "hub_spare")))
+    both = F.col("n") + F.col("hub_n")
+    possible = (meetings.join(light, "key").join(hub_light, "hub").filter(100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
+                .filter((100 + percent) * most >= percent * both).select("key", "hub", both.alias("n")))
     possible = passing.stored(possible, "possible-links")
 
     def close(some: DataFrame) -> DataFrame:
@@ -337,12 +329,19 @@ def _links_apart(meetings: DataFrame, full: DataFrame, linked: DataFrame, percen
 
     def viable(batch: pd.DataFrame) -> pd.DataFrame:
         """The members whose bitmap allows a link with some member of another group."""
-        bits = np.unpackbits(np.stack(batch["bits"].to_numpy()).astype(np.int64).view(np.uint8), axis=1).astype(np.float32)
         n, spare, group, side = (batch[c].to_numpy() for c in ("n", "spare", "group", "apart"))
-        a, b = np.flatnonzero(~side), np.flatnonzero(side)
-        most = bits[a] @ bits[b].T + np.minimum(spare[a][:, None], spare[b])
-        can = ((100 + percent) * most >= percent * (n[a][:, None] + n[b])) & (group[a][:, None] != group[b])
-        return batch.iloc[np.concatenate([a[can.any(axis=1)], b[can.any(axis=0)]])][["hub", "key", "group", "i", "j", "apart", "n"]]
+        width, can = batch["bits"].map(len).to_numpy(), np.zeros(len(batch), dtype=bool)
+        for of_a, of_b in product(np.unique(width), repeat=2):
+            a, b, wide = np.flatnonzero(~side & (width == of_a)), np.flatnonzero(side & (width == of_b)), max(of_a, of_b)
+            if not len(a) or not len(b) or 100 * n[a].max() < percent * n[b].min() or 100 * n[b].max() < percent * n[a].min():
+                continue
+            x, y = (np.tile(np.unpackbits(np.stack(batch["bits"].iloc[rows].to_numpy()).astype(np.int64).view(np.uint8), axis=1).astype(np.float32),
+                            wide // own) for rows, own in ((a, of_a), (b, of_b)))
+            most = x @ y.T + (np.minimum(spare[a][:, None], spare[b]) if of_a == of_b else spare[a][:, None] if of_a > of_b else spare[b])
+            near = (((100 + percent) * most >= percent * (n[a][:, None] + n[b])) & (group[a][:, None] != group[b])
+                    & (100 * np.minimum(n[a][:, None], n[b]) >= percent * np.maximum(n[a][:, None], n[b])))
+            can[a[near.any(axis=1)]] = can[b[near.any(axis=0)]] = True
+        return batch[can][["hub", "key", "group", "i", "j", "apart", "n"]]
 
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
         sets = [np.asarray(s, dtype=np.int64).view(np.uint64) for s in batch["set"]]
